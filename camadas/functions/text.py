@@ -87,3 +87,13 @@ def plain_key(c: Column) -> Column:
 def blank_to_null(c: Column) -> Column:
     """NULL for values that are empty after trimming white space."""
     return F.when(F.trim(F.regexp_replace(c, r"\s+", " ")) == "", F.lit(None)).otherwise(c)
+
+
+def trim_ws(c: Column) -> Column:
+    """Remove leading and trailing white space of any kind."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+def nfc_trim_lower(c: Column) -> Column:
+    """NFC, trimmed and lower-cased, inner spacing kept."""
+    return trim_ws(nfc_lower(c))
