@@ -20,6 +20,10 @@ from camadas.operators.merge import merge_batches, merge_latest, state_suffix
 from camadas.operators.projection import select_aliased
 from camadas.operators.sinks import materialize_table
 from camadas.plans import schemas as S
+from camadas.plans.reference_sql import CURRENT_APPOINTMENTS_SQL as _CUR
+from camadas.plans.reference_sql import CURRENT_DOCTORS_SQL as _DOCS
+from camadas.plans.reference_sql import name_key_sql as _nk
+from camadas.plans.reference_sql import trim_ws_sql as _tw
 from camadas.sources.bronze import read_source
 
 CURRENT_COLUMNS = ["id", "price", "description", "nome_medico", "data_agendada", "created_at", "_loaded_at"]
@@ -362,3 +366,127 @@ def doctors_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     tag = state_suffix(data_dir)
     src = read_source(spark, data_dir, S.DOCTORS).select("id", "nome", "area_atuacao", "created_at", "_loaded_at")
     return merge_latest(src, f"current.cadastro_profissional_{tag}", ["id"], "_loaded_at")
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the test suite.
+
+APPOINTMENTS_LATE_ARRIVALS_SQL = """
+SELECT _batch_id AS batch_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(_loaded_at) - epoch_us(created_at) > 172800000000) AS n_late,
+       CAST(floor(max(epoch_us(_loaded_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM bronze_agenda_medica GROUP BY _batch_id
+"""
+
+APPOINTMENTS_DAILY_REVENUE_SQL = f"""
+SELECT data_agendada, count(*) AS n_appointments, coalesce(sum(price), 0.0) AS revenue,
+       count(*) FILTER (WHERE price IS NULL) AS n_unpriced
+FROM ({_CUR}) c GROUP BY data_agendada
+"""
+
+APPOINTMENTS_BY_DOCTOR_SQL = f"""
+SELECT {_nk('nome_medico')} AS doctor_key, count(*) AS n_appointments,
+       coalesce(sum(price), 0.0) AS revenue, min(data_agendada) AS first_day, max(data_agendada) AS last_day
+FROM ({_CUR}) c GROUP BY 1
+"""
+
+REVENUE_BY_SPECIALTY_SQL = f"""
+WITH spec AS (
+  SELECT {_nk('nome')} AS doctor_key,
+         count(DISTINCT coalesce({_nk('area_atuacao')}, chr(0))) AS n_specs,
+         max({_nk('area_atuacao')}) AS spec
+  FROM ({_DOCS}) d GROUP BY 1
+), a AS (SELECT {_nk('nome_medico')} AS doctor_key, price FROM ({_CUR}) c)
+SELECT CASE WHEN s.n_specs IS NULL THEN 'unmatched' WHEN s.n_specs > 1 THEN 'ambiguous'
+            WHEN s.spec IS NULL THEN 'unknown' ELSE s.spec END AS specialty,
+       count(*) AS n_appointments, sum(price) AS revenue
+FROM a LEFT JOIN spec s ON a.doctor_key = s.doctor_key GROUP BY 1
+"""
+
+UNMATCHED_DOCTOR_NAMES_SQL = f"""
+SELECT {_nk('nome_medico')} AS doctor_key, count(*) AS n_rows, min(nome_medico) AS example
+FROM bronze_agenda_medica
+WHERE nome_medico IS NOT NULL
+  AND {_nk('nome_medico')} NOT IN (SELECT {_nk('nome')} FROM bronze_cadastro_profissional)
+GROUP BY 1
+"""
+
+_PER_DOCTOR_DAY = f"""
+SELECT {_nk('nome_medico')} AS doctor_key, data_agendada, count(*) AS n_appointments,
+       coalesce(sum(price), 0.0) AS day_revenue
+FROM ({_CUR}) c WHERE nome_medico IS NOT NULL AND data_agendada IS NOT NULL GROUP BY 1, 2
+"""
+
+DOCTOR_RUNNING_REVENUE_SQL = f"""
+SELECT doctor_key, data_agendada, n_appointments, day_revenue,
+       sum(day_revenue) OVER (PARTITION BY doctor_key ORDER BY data_agendada
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_revenue
+FROM ({_PER_DOCTOR_DAY}) d
+"""
+
+DOCTOR_BUSIEST_DAYS_SQL = f"""
+SELECT doctor_key, rank, data_agendada, n_appointments FROM (
+  SELECT doctor_key, data_agendada, n_appointments,
+         CAST(row_number() OVER (PARTITION BY doctor_key ORDER BY n_appointments DESC, data_agendada) AS INTEGER) AS rank
+  FROM ({_PER_DOCTOR_DAY}) d) r
+WHERE rank <= 3
+"""
+
+APPOINTMENTS_WEEKDAY_HOUR_SQL = f"""
+SELECT CAST(isodow(created_at AT TIME ZONE 'UTC') AS INTEGER) AS weekday,
+       CAST(hour(created_at AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS n_appointments
+FROM ({_CUR}) c GROUP BY 1, 2
+"""
+
+APPOINTMENT_LEAD_TIME_STATS_SQL = f"""
+SELECT {_nk('description')} AS procedure, count(*) AS n,
+       avg(data_agendada - CAST(created_at AT TIME ZONE 'UTC' AS DATE)) AS mean_lead_days,
+       CAST(min(data_agendada - CAST(created_at AT TIME ZONE 'UTC' AS DATE)) AS BIGINT) AS min_lead_days,
+       CAST(max(data_agendada - CAST(created_at AT TIME ZONE 'UTC' AS DATE)) AS BIGINT) AS max_lead_days
+FROM ({_CUR}) c WHERE data_agendada IS NOT NULL AND description IS NOT NULL GROUP BY 1
+"""
+
+APPOINTMENT_PRICE_OUTLIERS_SQL = f"""
+WITH p AS (SELECT id, {_nk('description')} AS procedure, price FROM ({_CUR}) c
+           WHERE description IS NOT NULL AND price IS NOT NULL),
+b AS (SELECT procedure, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3 FROM p GROUP BY 1)
+SELECT p.id, p.procedure, p.price, b.q1 - 3 * (b.q3 - b.q1) AS low, b.q3 + 3 * (b.q3 - b.q1) AS high
+FROM p JOIN b USING (procedure)
+WHERE p.price < b.q1 - 3 * (b.q3 - b.q1) OR p.price > b.q3 + 3 * (b.q3 - b.q1)
+"""
+
+APPOINTMENT_VALIDATION_SQL = f"""
+SELECT id, loaded_at, reasons FROM (
+  SELECT id, _loaded_at AS loaded_at, list_filter([
+      CASE WHEN id IS NULL THEN 'null_id' END,
+      CASE WHEN price IS NULL THEN 'null_price' END,
+      CASE WHEN price < 0 THEN 'negative_price' END,
+      CASE WHEN nome_medico IS NULL OR {_tw('nome_medico')} = '' THEN 'null_doctor' END,
+      CASE WHEN data_agendada IS NULL THEN 'null_date' END,
+      CASE WHEN data_agendada < CAST(created_at AT TIME ZONE 'UTC' AS DATE) THEN 'before_booking' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM bronze_agenda_medica) v
+WHERE len(reasons) > 0
+"""
+
+DOCTOR_ACTIVITY_SUMMARY_SQL = f"""
+WITH a AS (SELECT {_nk('nome_medico')} AS doctor_key, count(*) AS n, sum(price) AS revenue FROM ({_CUR}) c GROUP BY 1)
+SELECT d.id, d.nome, d.area_atuacao, coalesce(a.n, 0) AS n_appointments, coalesce(a.revenue, 0.0) AS revenue
+FROM ({_DOCS}) d LEFT JOIN a ON {_nk('d.nome')} = a.doctor_key
+"""
+
+GOLD_APPOINTMENTS_CURRENT_SQL = f"""
+SELECT id, price AS preco, description AS descricao, nome_medico AS nome_do_medico,
+       data_agendada AS data_do_agendamento, created_at AS criado_em
+FROM ({_CUR}) c
+"""
+
+APPOINTMENTS_UPSERT_MERGE_SQL = _CUR
+
+DOCTORS_UPSERT_MERGE_SQL = _DOCS
+
+DOCTOR_HEAVY_HITTERS_SQL = f"""
+WITH k AS (SELECT {_nk('nome_medico')} AS doctor_key FROM bronze_agenda_medica),
+c AS (SELECT doctor_key, count(*) AS est_rows FROM k GROUP BY 1)
+SELECT doctor_key, est_rows FROM c
+WHERE doctor_key IS NOT NULL AND est_rows >= 0.05 * (SELECT count(*) FROM k)
+"""

@@ -31,6 +31,9 @@ from camadas.operators.quality import check_contract
 from camadas.operators.similarity import similar_pairs
 from camadas.operators.sinks import materialize_table
 from camadas.plans import schemas as S
+from camadas.plans.reference_sql import CURRENT_PATIENTS_SQL as _CUR
+from camadas.plans.reference_sql import name_key_sql as _nk
+from camadas.plans.reference_sql import trim_ws_sql as _tw
 from camadas.sources.bronze import read_source
 
 # Brazilian states: accent-free upper-case name -> two-letter code.
@@ -235,3 +238,120 @@ def gold_patients_current(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_patients(patients(spark, data_dir))
     df = check_contract(select_aliased(cur, S.GOLD_PATIENTS), S.PATIENTS_CONTRACT)
     return materialize_table(df, GOLD_CURRENT_TABLE)
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the test suite.
+_STRIPPED = "regexp_replace(cpf, '[.\\- ]', '', 'g')"
+_DIGITS = (
+    f"CASE WHEN NOT (cpf IS NULL OR trim(cpf) = '') AND regexp_full_match({_STRIPPED}, '[0-9]{{9,11}}') "
+    f"THEN lpad({_STRIPPED}, 11, '0') END"
+)
+
+
+def _check_sql(d: str, n: int) -> str:
+    terms = " + ".join(f"CAST(substr({d}, {i}, 1) AS INTEGER) * {n + 2 - i}" for i in range(1, n + 1))
+    return f"((({terms}) * 10) % 11) % 10"
+
+
+_ALL_EQUAL = ", ".join(f"'{d * 11}'" for d in "0123456789")
+_VALID = (
+    f"({_check_sql('d', 9)} = CAST(substr(d, 10, 1) AS INTEGER) AND "
+    f"{_check_sql('d', 10)} = CAST(substr(d, 11, 1) AS INTEGER) AND d NOT IN ({_ALL_EQUAL}))"
+)
+
+CPF_VALIDATION_SQL = f"""
+SELECT id, CASE WHEN status IN ('valid', 'invalid') THEN d END AS cpf_digits, status FROM (
+  SELECT id, d, CASE WHEN cpf IS NULL OR trim(cpf) = '' THEN 'missing'
+                     WHEN d IS NULL THEN 'malformed'
+                     WHEN {_VALID} THEN 'valid' ELSE 'invalid' END AS status
+  FROM (SELECT id, cpf, {_DIGITS} AS d FROM ({_CUR}) c) x) y
+"""
+
+PATIENTS_DUPLICATE_PEOPLE_SQL = f"""
+SELECT d AS cpf_digits, count(DISTINCT id) AS n_ids, list_sort(list(DISTINCT id)) AS ids
+FROM (SELECT id, {_DIGITS} AS d FROM ({_CUR}) c) x
+WHERE d IS NOT NULL AND {_VALID}
+GROUP BY d HAVING count(DISTINCT id) >= 2
+"""
+
+_EMAIL = "lower(trim(email))"
+_EMAIL_OK = f"coalesce(regexp_full_match({_EMAIL}, '[^@\\s]+@[^@\\s]+'), false)"
+
+PATIENT_EMAIL_DOMAINS_SQL = f"""
+SELECT CASE WHEN {_EMAIL} IS NULL OR {_EMAIL} = '' THEN '(missing)'
+            WHEN {_EMAIL_OK} THEN split_part({_EMAIL}, '@', 2) ELSE '(invalid)' END AS domain,
+       count(*) AS n_patients
+FROM ({_CUR}) c GROUP BY 1
+"""
+
+_PHONE = "regexp_replace(telefone, '[^0-9]', '', 'g')"
+
+PATIENTS_PII_MASKED_SQL = f"""
+SELECT id, nome,
+  CASE WHEN {_DIGITS} IS NOT NULL THEN '***.' || substr({_DIGITS}, 4, 3) || '.' || substr({_DIGITS}, 7, 3) || '-**' END AS cpf_masked,
+  CASE WHEN {_EMAIL_OK} THEN substr({_EMAIL}, 1, 1) || '***@' || split_part({_EMAIL}, '@', 2) END AS email_masked,
+  CASE WHEN length({_PHONE}) >= 8 THEN '***' || right({_PHONE}, 4) END AS telefone_masked
+FROM ({_CUR}) c
+"""
+
+PATIENTS_NEW_PER_MONTH_SQL = """
+WITH f AS (SELECT id, min(created_at) AS first_at FROM bronze_cadastro_cliente GROUP BY id),
+m AS (SELECT CAST(date_trunc('month', first_at AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS n_new FROM f GROUP BY 1)
+SELECT month, n_new, sum(n_new) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_total FROM m
+"""
+
+PATIENT_CONTACT_COMPLETENESS_SQL = f"""
+SELECT CASE WHEN {_nk('cidade')} = '' THEN NULL ELSE {_nk('cidade')} END AS city,
+       count(*) AS n_patients,
+       count(*) FILTER (WHERE {_EMAIL_OK}) AS n_email,
+       count(*) FILTER (WHERE length({_PHONE}) >= 10) AS n_phone,
+       count(*) FILTER (WHERE d IS NOT NULL AND {_VALID}) AS n_cpf
+FROM (SELECT *, {_DIGITS} AS d FROM ({_CUR}) c) x GROUP BY 1
+"""
+
+PATIENTS_AGE_BANDS_SQL = f"""
+SELECT band, count(*) AS n_patients FROM (
+  SELECT CASE WHEN data_nascimento IS NULL OR data_nascimento = DATE '1900-01-01' OR data_nascimento > DATE '2025-01-01' THEN 'unknown'
+              WHEN date_sub('year', data_nascimento, DATE '2025-01-01') < 18 THEN '0-17'
+              WHEN date_sub('year', data_nascimento, DATE '2025-01-01') < 40 THEN '18-39'
+              WHEN date_sub('year', data_nascimento, DATE '2025-01-01') < 60 THEN '40-59'
+              ELSE '60+' END AS band
+  FROM ({_CUR}) c) b GROUP BY band
+"""
+
+PATIENTS_BY_STATE_SQL = f"""
+WITH s AS (SELECT upper({_tw('strip_accents(uf)')}) AS cleaned FROM ({_CUR}) c),
+names(name, code) AS (VALUES {", ".join(f"('{k}', '{v}')" for k, v in STATE_CODES.items())})
+SELECT CASE WHEN cleaned IS NULL OR cleaned = '' THEN NULL ELSE coalesce(n.code, cleaned) END AS uf, count(*) AS n_patients
+FROM s LEFT JOIN names n ON regexp_replace(trim(s.cleaned), '\\s+', ' ', 'g') = n.name GROUP BY 1
+"""
+
+PATIENTS_FUZZY_DUPLICATES_SQL = f"""
+WITH k AS (SELECT id, lower(trim(regexp_replace(strip_accents(nome), '\\s+', ' ', 'g'))) AS name_key, data_nascimento
+           FROM ({_CUR}) c WHERE data_nascimento IS NOT NULL AND data_nascimento <> DATE '1900-01-01')
+SELECT a.id AS id_a, b.id AS id_b, CAST(levenshtein(a.name_key, b.name_key) AS INTEGER) AS distance
+FROM k a JOIN k b ON a.data_nascimento = b.data_nascimento AND a.id < b.id
+WHERE levenshtein(a.name_key, b.name_key) <= 2
+"""
+
+PATIENTS_UPSERT_MERGE_SQL = _CUR
+
+GOLD_PATIENTS_CURRENT_SQL = f"""
+SELECT id, nome, data_nascimento, cpf, telefone, email, rua, numero, bairro, cidade, uf, created_at AS criado_em
+FROM ({_CUR}) c
+"""
+
+PATIENTS_HISTORY_SNAPSHOT_SQL = """
+WITH r AS (SELECT DISTINCT id, _loaded_at, uf, cpf, rua, nome, email, bairro, cidade, numero, telefone, created_at, data_nascimento
+           FROM bronze_cadastro_cliente),
+o AS (SELECT *, lag(struct_pack(uf, cpf, rua, nome, email, bairro, cidade, numero, telefone, created_at, data_nascimento))
+        OVER (PARTITION BY id ORDER BY _loaded_at, uf NULLS FIRST, cpf NULLS FIRST, rua NULLS FIRST, nome NULLS FIRST,
+              email NULLS FIRST, bairro NULLS FIRST, cidade NULLS FIRST, numero NULLS FIRST, telefone NULLS FIRST,
+              created_at NULLS FIRST, data_nascimento NULLS FIRST) AS prev
+      FROM r),
+v AS (SELECT * FROM o WHERE prev IS NULL OR prev IS DISTINCT FROM
+        struct_pack(uf, cpf, rua, nome, email, bairro, cidade, numero, telefone, created_at, data_nascimento))
+SELECT id, _loaded_at AS valid_from, lead(_loaded_at) OVER (PARTITION BY id ORDER BY _loaded_at) AS valid_to,
+       lead(_loaded_at) OVER (PARTITION BY id ORDER BY _loaded_at) IS NULL AS is_current, nome, email, telefone, rua
+FROM v
+"""

@@ -19,6 +19,10 @@ from camadas.operators.quality import check_contract
 from camadas.operators.sinks import materialize_table
 from camadas.plans import schemas as S
 from camadas.plans.appointments import with_total
+from camadas.plans.reference_sql import LATEST_POSTINGS_SQL as _LAT
+from camadas.plans.reference_sql import day_first_sql as _d1
+from camadas.plans.reference_sql import name_key_sql as _nk
+from camadas.plans.reference_sql import trim_ws_sql as _tw
 from camadas.sources.bronze import read_source
 
 SILVER = S.SILVER_COLUMNS[S.POSTINGS]
@@ -199,3 +203,72 @@ def gold_job_postings_current(spark: SparkSession, data_dir: str) -> DataFrame:
     lat = latest_postings(postings(spark, data_dir)).select(*SILVER)
     gold = check_contract(lat.withColumn("data_publicada", parse_day_first(F.col("data_publicada"))), S.POSTINGS_CONTRACT)
     return materialize_table(gold, GOLD_CURRENT_TABLE)
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the test suite.
+_SILVER_LIST = ", ".join(SILVER)
+
+JOB_POSTINGS_LATEST_SQL = f"SELECT {_SILVER_LIST} FROM ({_LAT}) l"
+
+JOB_POSTINGS_LISTING_SPANS_SQL = """
+SELECT id, min(created_at) AS first_seen, max(created_at) AS last_seen, count(DISTINCT _scrape_run) AS scrape_days,
+       min(quantidade_vagas) AS min_openings, max(quantidade_vagas) AS max_openings
+FROM bronze_scraping_empregos_jgua GROUP BY id
+"""
+
+JOB_POSTINGS_DAILY_CHANGES_SQL = """
+WITH s AS (SELECT DISTINCT id, _scrape_run AS scrape_run FROM bronze_scraping_empregos_jgua),
+d AS (SELECT scrape_run, lag(scrape_run) OVER (ORDER BY scrape_run) AS prev_run FROM (SELECT DISTINCT scrape_run FROM s) x),
+f AS (SELECT id, min(scrape_run) AS first_run FROM s GROUP BY id)
+SELECT d.scrape_run,
+       (SELECT count(*) FROM s WHERE s.scrape_run = d.scrape_run) AS n_listed,
+       (SELECT count(*) FROM f WHERE f.first_run = d.scrape_run) AS n_new,
+       (SELECT count(*) FROM s p WHERE p.scrape_run = d.prev_run
+          AND NOT EXISTS (SELECT 1 FROM s c WHERE c.scrape_run = d.scrape_run AND c.id = p.id)) AS n_gone
+FROM d
+"""
+
+JOB_POSTINGS_BY_AREA_MONTH_SQL = f"""
+SELECT {_nk('area_de_atuacao')} AS area, CAST(date_trunc('month', {_d1('data_publicada')}) AS DATE) AS month,
+       count(*) AS n_postings, coalesce(sum(quantidade_vagas), 0) AS openings
+FROM ({_LAT}) l GROUP BY 1, 2
+"""
+
+TOP_HIRING_COMPANIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY openings DESC, company) AS INTEGER) AS rank, company, openings, n_postings
+FROM (SELECT {_nk('nome_da_empresa')} AS company, coalesce(sum(quantidade_vagas), 0) AS openings, count(*) AS n_postings
+      FROM ({_LAT}) l GROUP BY 1) c
+ORDER BY openings DESC, company LIMIT 20
+"""
+
+VACANCY_TEXT_MISMATCH_SQL = f"""
+SELECT id, numero_de_vagas, parsed, quantidade_vagas,
+       CASE WHEN parsed IS NULL AND quantidade_vagas IS NULL THEN 'both_missing'
+            WHEN parsed IS NULL THEN 'text_not_numeric'
+            WHEN quantidade_vagas IS NULL THEN 'number_missing' ELSE 'mismatch' END AS reason
+FROM (SELECT id, numero_de_vagas, quantidade_vagas,
+             TRY_CAST(NULLIF(regexp_extract({_tw('numero_de_vagas')}, '^([0-9]+)', 1), '') AS BIGINT) AS parsed
+      FROM ({_LAT}) l) x
+WHERE parsed IS NULL OR quantidade_vagas IS NULL OR parsed <> quantidade_vagas
+"""
+
+JOB_TITLE_COUNTS_SQL = f"""
+SELECT {_nk('nome_da_vaga')} AS title, count(*) AS n_postings, count(DISTINCT {_nk('nome_da_empresa')}) AS n_companies
+FROM ({_LAT}) l GROUP BY 1
+"""
+
+WORK_MODE_SHARE_SQL = f"""
+SELECT mode, count(*) AS n_postings, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT lower({_tw('strip_accents(formato_disponibilidade)')}) AS mode FROM ({_LAT}) l) x GROUP BY 1
+"""
+
+GOLD_JOB_POSTINGS_LENIENT_SQL = f"""
+SELECT id, nome_da_vaga, {_d1('data_publicada')} AS data_publicada, quantidade_vagas, created_at
+FROM bronze_scraping_empregos_jgua
+"""
+
+GOLD_JOB_POSTINGS_CURRENT_SQL = f"""
+SELECT id, nome_da_vaga, nome_da_empresa, {_d1('data_publicada')} AS data_publicada, numero_de_vagas, quantidade_vagas,
+       senioridade, formato_disponibilidade, area_de_atuacao, cidade, regiao, logo_da_empresa, saber_mais, created_at
+FROM ({_LAT}) l
+"""
