@@ -272,3 +272,17 @@ def employees_tenure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(
         F.col("computed_days").isNull() | F.col("stated_days").isNull() | (F.col("computed_days") != F.col("stated_days"))
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the test suite.
+_OK = (
+    "status_code = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'"
+)
+
+API_RESPONSE_TRIAGE_SQL = f"""
+SELECT response_id, run_id, status_code,
+  CASE WHEN status_code IS NULL THEN 'request_error' WHEN status_code <> 200 THEN 'http_error'
+       WHEN {_OK} THEN 'ok' ELSE 'json_error' END AS outcome,
+  CASE WHEN {_OK} THEN CAST(json_array_length(body) AS BIGINT) END AS n_records
+FROM api_responses
+"""

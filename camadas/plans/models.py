@@ -121,3 +121,15 @@ def starter_filtered(spark: SparkSession, database: str = DEFAULT_DATABASE) -> D
         "view", default_schema=database,
     )
     return filter_equals(spark.table(name), "id", 1)
+
+
+# Reference SQL (DuckDB) for the models above, used by the test suite.
+SILVER_APPOINTMENTS_SQL = f"SELECT {', '.join(S.SILVER_COLUMNS[S.APPOINTMENTS])} FROM bronze_agenda_medica"
+SILVER_PATIENTS_SQL = f"SELECT {', '.join(S.SILVER_COLUMNS[S.PATIENTS])} FROM bronze_cadastro_cliente"
+SILVER_DOCTORS_SQL = f"SELECT {', '.join(S.SILVER_COLUMNS[S.DOCTORS])} FROM bronze_cadastro_profissional"
+SILVER_JOB_POSTINGS_SQL = f"SELECT {', '.join(S.SILVER_COLUMNS[S.POSTINGS])} FROM bronze_scraping_empregos_jgua"
+GOLD_APPOINTMENTS_SQL = (
+    "SELECT " + ", ".join(f"{a} AS {b}" for a, b in S.GOLD_APPOINTMENTS) + " FROM bronze_agenda_medica"
+)
+GOLD_PATIENTS_SQL = "SELECT " + ", ".join(f"{a} AS {b}" for a, b in S.GOLD_PATIENTS) + " FROM bronze_cadastro_cliente"
+GOLD_DOCTORS_SQL = "SELECT " + ", ".join(f"{a} AS {b}" for a, b in S.GOLD_DOCTORS) + " FROM bronze_cadastro_profissional"

@@ -244,3 +244,57 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the test suite.
+LAYER_ROUTING_SQL = """
+SELECT node_id,
+  CASE WHEN resource_type = 'seed' THEN trim(custom_schema)
+       WHEN contains(path, 'ouro') THEN 'ouro'
+       WHEN contains(path, 'silver') THEN 'silver'
+       WHEN contains(path, 'gold') THEN 'gold'
+       WHEN custom_schema IS NULL THEN default_schema
+       WHEN target_name = 'prod' THEN default_schema || '_' || trim(custom_schema)
+       ELSE default_schema END AS database,
+  CAST(CASE WHEN resource_type = 'seed' THEN 1 WHEN contains(path, 'ouro') THEN 2
+       WHEN contains(path, 'silver') THEN 3 WHEN contains(path, 'gold') THEN 4
+       WHEN custom_schema IS NULL THEN 5 WHEN target_name = 'prod' THEN 6 ELSE 7 END AS INTEGER) AS rule
+FROM model_nodes
+"""
+
+TYPED_TABLE_LOAD_SQL = """
+SELECT id, CAST(price AS DECIMAL(12, 2)) AS price, description, nome_medico, data_agendada, created_at,
+       CAST(_batch_id AS INTEGER) AS _batch_id, _loaded_at
+FROM bronze_agenda_medica
+"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH m AS (
+  SELECT 'bronze_agenda_medica' AS source, max(_loaded_at) AS max_loaded_at FROM bronze_agenda_medica
+  UNION ALL SELECT 'bronze_cadastro_cliente', max(_loaded_at) FROM bronze_cadastro_cliente
+  UNION ALL SELECT 'bronze_cadastro_profissional', max(_loaded_at) FROM bronze_cadastro_profissional
+  UNION ALL SELECT 'bronze_scraping_empregos_jgua', max(created_at) FROM bronze_scraping_empregos_jgua)
+SELECT source, max_loaded_at, age AS age_seconds,
+       CASE WHEN max_loaded_at IS NULL OR age > 172800 THEN 'error' WHEN age > 86400 THEN 'warn' ELSE 'pass' END AS status
+FROM (SELECT *, CAST(floor((epoch_us(TIMESTAMPTZ '2025-01-02 00:00:00+00') - epoch_us(max_loaded_at)) / 1000000) AS BIGINT) AS age
+      FROM m) x
+"""
+
+NULL_KEY_ROWS_SQL = (
+    "SELECT id, price, description, nome_medico, data_agendada, created_at FROM bronze_agenda_medica WHERE id IS NULL"
+)
+NULL_KEY_FILTER_SQL = (
+    "SELECT id, price, description, nome_medico, data_agendada, created_at FROM bronze_agenda_medica WHERE id IS NOT NULL"
+)
+
+REPEATED_KEY_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, id, count(*) AS n_records FROM {t} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"
+    for t in S.BRONZE_SOURCES
+)
+
+PRIMARY_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{rel}' AS relation, id, count(*) AS n_records, "
+    f"CASE WHEN id IS NULL THEN 'null' ELSE 'duplicate' END AS violation "
+    f"FROM {src} GROUP BY id HAVING id IS NULL OR count(*) > 1"
+    for rel, src in PK_RELATIONS
+)
