@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from camadas.operators.dedup import latest_per_key
-from camadas.storage import replace_table, table_kind
+from camadas.storage import read_table, replace_table, table_kind
 
 
 def state_suffix(data_dir: str) -> str:
@@ -28,7 +28,7 @@ def merge_latest(updates: DataFrame, table: str, keys: list[str], order_by: str)
     """Upsert ``updates`` into ``table`` (created when absent); returns it."""
     spark = updates.sparkSession
     if table_kind(spark, table) == "table":
-        current = spark.table(table)
+        current = read_table(spark, table)
         merged = latest_per_key(current.unionByName(updates.select(*current.columns)), keys, order_by)
     else:
         merged = latest_per_key(updates, keys, order_by)
@@ -37,7 +37,7 @@ def merge_latest(updates: DataFrame, table: str, keys: list[str], order_by: str)
 
 def _replace_union(spark: SparkSession, table: str, rows: DataFrame, drop_where=None) -> None:
     if table_kind(spark, table) == "table":
-        old = spark.table(table)
+        old = read_table(spark, table)
         if drop_where is not None:
             old = old.where(~drop_where)
         rows = old.unionByName(rows.select(*old.columns))
@@ -67,7 +67,7 @@ def merge_batches(
     log = f"{table}_log"
     merged = set()
     if table_kind(spark, log) == "table":
-        merged = {r[0] for r in spark.table(log).collect()}
+        merged = {r[0] for r in read_table(spark, log).collect()}
     pending = sorted(
         r[0] for r in source.select(batch_col).distinct().collect() if r[0] not in merged
     )
@@ -92,7 +92,7 @@ def merge_batches(
             break
     if table_kind(spark, table) != "table":
         replace_table(spark.createDataFrame([], source.select(*columns).schema), table)
-    return spark.table(table)
+    return read_table(spark, table)
 
 
 def scd2_versions(rows: DataFrame, key: str, ts: str, tracked: list[str]) -> DataFrame:
@@ -122,7 +122,7 @@ def scd2_merge(rows: DataFrame, table: str, key: str, ts: str, tracked: list[str
     spark = rows.sparkSession
     new_rows = rows.select(key, ts, *tracked)
     if table_kind(spark, table) == "table":
-        old = spark.table(table).select(key, F.col("valid_from").alias(ts), *tracked)
+        old = read_table(spark, table).select(key, F.col("valid_from").alias(ts), *tracked)
         new_rows = old.unionByName(new_rows)
     versions = scd2_versions(new_rows, key, ts, tracked)
     return replace_table(versions.select(key, "valid_from", "valid_to", "is_current", *tracked), table)

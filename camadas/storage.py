@@ -145,3 +145,13 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     path = write_version(df, table)
     point_table_at(spark, table, path, schema_ddl(df))
     return spark.table(table)
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read ``table`` after dropping any relation this session cached for it.
+
+    A stream's batches run in a cloned session, so the catalog pointer may
+    have moved since this session last read the table.
+    """
+    spark.sql(f"REFRESH TABLE {quote(table)}")
+    return spark.table(table)

@@ -6,13 +6,13 @@ import pytest
 
 from reference import assert_same
 
-MODULES = ["models", "warehouse", "employees", "appointments", "patients", "postings"]
+MODULES = ["models", "warehouse", "employees", "appointments", "patients", "postings", "camadas.streaming.ingest"]
 
 
 def _pairs():
     out = []
     for name in MODULES:
-        mod = importlib.import_module(f"camadas.plans.{name}")
+        mod = importlib.import_module(name if "." in name else f"camadas.plans.{name}")
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 fn = getattr(mod, attr[: -len("_SQL")].lower(), None)
