@@ -104,3 +104,16 @@ def parse_date_dmy(df: DataFrame, column: str, strict: bool = True) -> DataFrame
     c = F.col(column)
     v = parse_day_first_strict(c, column) if strict else parse_day_first(c)
     return df.withColumn(column, v)
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame (a global aggregate) to every row.
+
+    The one-row side is broadcast and joined on a constant key, so no task
+    ever gathers the rows of ``df``.
+    """
+    return (
+        df.withColumn("_one", F.lit(1))
+        .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
+        .drop("_one")
+    )

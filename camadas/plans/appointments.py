@@ -17,7 +17,7 @@ from camadas.functions.dates import utc_date, utc_hour, utc_weekday
 from camadas.functions.text import name_key, trim_ws
 from camadas.operators.dedup import latest_per_key
 from camadas.operators.merge import merge_batches, merge_latest, state_suffix
-from camadas.operators.projection import select_aliased
+from camadas.operators.projection import select_aliased, with_scalars
 from camadas.operators.sinks import materialize_table
 from camadas.plans import schemas as S
 from camadas.plans.reference_sql import CURRENT_APPOINTMENTS_SQL as _CUR
@@ -262,13 +262,9 @@ def doctor_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.05
 
 
 def with_total(df: DataFrame, column: str, alias: str) -> DataFrame:
-    """Attach the grand total of ``column`` to every row.
-
-    The total is a global aggregate, so exactly one row: it is broadcast
-    and joined on a constant key, and no partition ever holds all rows.
-    """
-    total = df.agg(F.sum(column).alias(alias)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    """Attach the grand total of ``column`` to every row (a one-row
+    broadcast joined on a constant key)."""
+    return with_scalars(df, df.agg(F.sum(column).alias(alias)))
 
 
 RULES = ["null_id", "null_price", "negative_price", "null_doctor", "null_date", "before_booking"]

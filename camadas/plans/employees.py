@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from camadas.functions.dates import parse_month_first, utc_date
-from camadas.functions.text import blank_to_null, nfc_trim_lower, trim_ws
+from camadas.functions.text import blank_to_null, name_key, nfc_trim_lower, trim_ws
+from camadas.operators.graph import chain_depth, descendant_counts
 from camadas.operators.quality import check_contract
 from camadas.operators.sinks import (
     append_by_name,
@@ -274,6 +275,38 @@ def employees_tenure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def _name_links(latest: DataFrame, label: str) -> DataFrame:
+    """(node, parent): each latest employee and the employee its ``label``
+    names, when exactly one latest employee has that name key and it is not
+    the employee itself."""
+    people = latest.select("row_id", name_key(F.try_element_at("rec", F.lit("Nome"))).alias("k"))
+    unique = (
+        people.where(F.col("k").isNotNull() & (F.col("k") != ""))
+        .groupBy("k")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("target"))
+        .where(F.col("n") == 1)
+        .select("k", "target")
+    )
+    refs = latest.select("row_id", name_key(F.try_element_at("rec", F.lit(label))).alias("k"))
+    return refs.join(unique, "k", "left").select(
+        F.col("row_id").alias("node"),
+        F.when(F.col("target") != F.col("row_id"), F.col("target")).alias("parent"),
+    )
+
+
+def employees_management_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth of each employee under its chain of managers, and the top."""
+    links = _name_links(latest_employees(responses(spark, data_dir)), "Gerente")
+    return chain_depth(links).select(F.col("node").alias("row_id"), "depth", F.col("top").alias("top_row_id"))
+
+
+def employees_referral_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colleagues each employee referred directly and through referral chains."""
+    links = _name_links(latest_employees(responses(spark, data_dir)), "Indicado Por")
+    return descendant_counts(links).select(F.col("node").alias("row_id"), "direct", "total")
+
+
 # Reference SQL (DuckDB) for the jobs above, used by the test suite.
 _OK = (
     "status_code = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'"

@@ -272,3 +272,41 @@ SELECT id, nome_da_vaga, nome_da_empresa, {_d1('data_publicada')} AS data_public
        senioridade, formato_disponibilidade, area_de_atuacao, cidade, regiao, logo_da_empresa, saber_mais, created_at
 FROM ({_LAT}) l
 """
+
+
+def role_key(title):
+    """Title without accents, case and spacing, and without a trailing
+    ' - note' appended to the role."""
+    from camadas.functions.text import plain_key
+
+    return plain_key(F.regexp_replace(title, r"\s+-\s+.*$", ""))
+
+
+def job_title_clusters(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Clusters of near-identical job titles.
+
+    Titles reduce to a role key (accents, case, spacing and appended notes
+    removed); role keys within ``max_distance`` edits are linked by the
+    pigeonhole pairing and joined into connected components. Output: each
+    title key, its cluster (the smallest role key of the component) and its
+    number of scraped rows.
+    """
+    from camadas.functions.text import plain_key
+    from camadas.operators.graph import connected_components
+    from camadas.operators.similarity import similar_pairs
+
+    titles = (
+        postings(spark, data_dir)
+        .select(plain_key(F.col("nome_da_vaga")).alias("title"), role_key(F.col("nome_da_vaga")).alias("role"))
+        .groupBy("title", "role")
+        .agg(F.count(F.lit(1)).alias("n_postings"))
+    )
+    roles = titles.select(F.col("role").alias("node")).distinct()
+    pairs = similar_pairs(
+        roles.select(F.col("node").alias("role"), F.lit(1).alias("block")).withColumn("rid", F.col("role")),
+        "rid", "role", "block", max_distance,
+    ).select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
+    comps = connected_components(roles, pairs)
+    return titles.join(comps, titles["role"] == comps["node"]).select(
+        "title", F.col("component").alias("cluster"), "n_postings"
+    )

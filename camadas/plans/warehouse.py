@@ -298,3 +298,44 @@ PRIMARY_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
     f"FROM {src} GROUP BY id HAVING id IS NULL OR count(*) > 1"
     for rel, src in PK_RELATIONS
 )
+
+
+def warehouse_daily_run(spark: SparkSession, data_dir: str, as_of: str = FRESHNESS_AS_OF, database: str = M.DEFAULT_DATABASE) -> DataFrame:
+    """Scheduled run: freshness, employee load, build, then data tests.
+
+    Stage policy: a freshness *check* that cannot run stops the day (nothing
+    is built on unknown inputs); stale sources are reported and the build
+    continues, since gold keeps the previous tables when a model fails. The
+    employee load is independent of the models: its failure is reported
+    and the run continues. Data tests always run after the build, and a
+    failing test changes no data. Output: one row per stage with its status
+    ('ok', 'warn', 'failed' or 'skipped') and a short detail.
+    """
+    from camadas.plans import employees
+
+    stages: list[tuple[str, str, str]] = []
+    try:
+        grades = {r.source: r.status for r in source_freshness(spark, data_dir, as_of).collect()}
+        worst = "error" if "error" in grades.values() else "warn" if "warn" in grades.values() else "pass"
+        detail = ", ".join(f"{k}={v}" for k, v in sorted(grades.items()))
+        stages.append(("freshness", {"pass": "ok", "warn": "warn", "error": "warn"}[worst], detail))
+    except Exception as exc:
+        stages.append(("freshness", "failed", str(exc)[:200]))
+        for name in ("employees_load", "build", "tests"):
+            stages.append((name, "skipped", "freshness check failed"))
+        return spark.createDataFrame(stages, "stage string, status string, detail string")
+
+    try:
+        n = employees.employees_bronze_reload(spark, data_dir).count()
+        stages.append(("employees_load", "ok", f"{n} rows loaded"))
+    except Exception as exc:
+        stages.append(("employees_load", "failed", str(exc).splitlines()[0][:200]))
+
+    built = build_warehouse(spark, data_dir, database)
+    failed = [f"{db}.{alias}" for db, alias, _, ok in built if not ok]
+    stages.append(("build", "ok" if not failed else "warn", f"{len(built) - len(failed)} built; failed: {', '.join(failed) or 'none'}"))
+
+    results = run_data_tests(spark, database).collect()
+    bad = [f"{r.test_type}({r.relation})={r.status}" for r in results if r.status != "pass"]
+    stages.append(("tests", "ok" if not bad else "warn", f"{len(results) - len(bad)} passed; " + ("; ".join(bad) or "none failed")))
+    return spark.createDataFrame(stages, "stage string, status string, detail string")
