@@ -5,12 +5,14 @@ doubled spaces and accent forms (precomposed or decomposed). A *name key* is
 the text after Unicode NFC, trimming, collapsing white-space runs to one
 space and lower-casing.
 
-Spark has no Unicode normalization function, so NFC is done for the Latin
-letters with one combining mark: each decomposed pair is replaced by its
-precomposed letter. The pairs are derived from the Unicode database for the
-Latin-1 Supplement and Latin Extended-A blocks, and the replacement only runs
-on values that hold a combining mark (a ``CASE`` branch), so plain text pays
-one regex test.
+Spark SQL has no normalization function, so NFC is done for the accented
+Latin-1 letters, those of Portuguese, Spanish, French and German text: each
+decomposed pair (base letter + one combining mark) is replaced by its
+precomposed letter. The pairs are derived from the Unicode database. The
+replacement only runs on values that hold a combining mark (a ``CASE``
+branch), so plain text pays one regex test. It stays a deterministic
+built-in expression, so Catalyst can still push filters through it and use
+it inside aggregates; calling a JVM normalizer through ``reflect`` would not.
 """
 
 from __future__ import annotations
@@ -22,14 +24,16 @@ from pyspark.sql import functions as F
 
 # Combining diacritical marks block.
 COMBINING_MARKS = "[\\u0300-\\u036f]"
-# Latin letters considered for composition and accent removal.
+# Latin letters considered for accent removal (Latin-1 Supplement and
+# Latin Extended-A) and for composition (Latin-1 Supplement).
 _LATIN_RANGE = range(0x00C0, 0x0180)
+_COMPOSE_RANGE = range(0x00C0, 0x0100)
 
 
 def _single_mark_pairs() -> list[tuple[str, str]]:
-    """(decomposed, precomposed) for lower-case Latin letters with one mark."""
+    """(decomposed, precomposed) for lower-case Latin-1 letters with one mark."""
     pairs = []
-    for cp in _LATIN_RANGE:
+    for cp in _COMPOSE_RANGE:
         ch = chr(cp)
         if ch != ch.lower():
             continue
@@ -56,7 +60,7 @@ _ACCENT_SRC, _ACCENT_DST = _accent_table()
 
 
 def nfc_lower(c: Column) -> Column:
-    """Lower-case, then compose decomposed accents (NFC for Latin letters)."""
+    """Lower-case, then compose decomposed accents (NFC for Latin-1 letters)."""
     low = F.lower(c)
     composed = low
     for decomposed, precomposed in _PAIRS:

@@ -216,19 +216,19 @@ def employees_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     order = Window.partitionBy("row_id").orderBy("run_id")
     paired = states.withColumn("prev", F.lag("rec").over(order)).where(F.col("prev").isNotNull())
-    changes = F.array(*[
-        F.struct(
-            F.lit(label).alias("label"),
-            api.label_value(label, F.col("prev")).alias("old_value"),
-            api.label_value(label, F.col("rec")).alias("new_value"),
-        )
-        for label in S.KNOWN_LABELS
-    ])
-    return (
-        paired.select("row_id", "run_id", F.explode(changes).alias("c"))
-        .where(~F.col("c.old_value").eqNullSafe(F.col("c.new_value")))
-        .select("row_id", "run_id", "c.label", "c.old_value", "c.new_value")
+    labels = F.array(*[F.lit(label) for label in S.KNOWN_LABELS])
+    compared = paired.select("row_id", "run_id", "prev", "rec", F.explode(labels).alias("label")).select(
+        "row_id",
+        "run_id",
+        "label",
+        _blank_null(F.try_element_at("prev", F.col("label"))).alias("old_value"),
+        _blank_null(F.try_element_at("rec", F.col("label"))).alias("new_value"),
     )
+    return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def _blank_null(v: Column) -> Column:
+    return F.when(v != "", v)
 
 
 def _has_left(rec_fim: Column, status: Column) -> Column:
