@@ -5,8 +5,10 @@ segments. If ``levenshtein(s, t) <= k``, the ``k`` edits touch at most ``k``
 segments of ``s``, so at least one segment of ``s`` appears unchanged in
 ``t``, shifted by at most ``k`` positions. Each row therefore emits its
 ``k + 1`` segments (the index side) and, for every length ``L`` within ``k``
-of its own, the substrings at those segment positions shifted by up to
-``k`` (the probe side). An equi-join on (block, L, segment number, text)
+of its own, the substrings at those segment positions (the probe side).
+Shifts are bounded position-aware as in Pass-Join (Li et al., VLDB 2011):
+for segment ``i`` and length difference ``d``, only shifts in
+``[max(-i, d - (k - i)), min(i, d + (k - i))]`` can hold the match. An equi-join on (block, L, segment number, text)
 yields every pair within distance ``k`` plus some false candidates, which
 the exact ``levenshtein`` check removes. Rows of one block are never paired
 blindly, so a large block costs only the pairs that share a segment.
@@ -44,7 +46,7 @@ def similar_pairs(df: DataFrame, id_col: str, key_col: str, block_col: str, k: i
     base = df.select(
         F.col(id_col).alias("_id"), F.col(key_col).alias("_key"), F.col(block_col).alias("_block")
     ).where(F.col("_key").isNotNull() & F.col("_block").isNotNull())
-    base = base.withColumn("_len", F.length("_key"))
+    base = base.withColumn("_len", F.length("_key")).checkpoint()
 
     index = base.select("_id", "_key", "_block", "_len", F.explode(_segments(F.col("_len"), k)).alias("s")).select(
         F.col("_id").alias("id_s"),
@@ -57,12 +59,18 @@ def similar_pairs(df: DataFrame, id_col: str, key_col: str, block_col: str, k: i
 
     shifts = F.array(*[F.lit(d) for d in range(-k, k + 1)])
     lengths = F.array(*[F.lit(d) for d in range(-k, k + 1)])
+    seg = F.col("s.seg")
+    delta = F.col("_len") - F.col("len_s")
     probe = (
         base.select("_id", "_key", "_block", "_len", F.explode(lengths).alias("dl"))
         .withColumn("len_s", F.col("_len") + F.col("dl"))
         .where(F.col("len_s") >= 0)
-        .select("_id", "_key", "_block", "len_s", F.explode(_segments(F.col("len_s"), k)).alias("s"))
-        .select("_id", "_key", "_block", "len_s", "s", F.explode(shifts).alias("shift"))
+        .select("_id", "_key", "_block", "_len", "len_s", F.explode(_segments(F.col("len_s"), k)).alias("s"))
+        .select("_id", "_key", "_block", "_len", "len_s", "s", F.explode(shifts).alias("shift"))
+        .where(
+            (F.col("shift") >= F.greatest(-seg, delta - (F.lit(k) - seg)))
+            & (F.col("shift") <= F.least(seg, delta + (F.lit(k) - seg)))
+        )
         .withColumn("pos", F.col("s.start") + F.col("shift"))
         .where((F.col("pos") >= 1) & (F.col("pos") + F.col("s.len") - 1 <= F.length("_key")))
         .select(

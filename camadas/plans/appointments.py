@@ -213,10 +213,12 @@ def appointment_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments priced beyond three interquartile ranges of their procedure.
 
     Quartiles are exact (linear interpolation between order statistics).
+    The current (id, procedure, price) rows are checkpointed once, so the
+    fact table is deduplicated once for both the bounds and the join back.
     The per-procedure bounds are one row per procedure; the join back is
     planned by AQE, which broadcasts them once their size is known.
     """
-    priced = _priced_procedures(spark, data_dir)
+    priced = _priced_procedures(spark, data_dir).checkpoint()
     bounds = priced.groupBy("procedure").agg(
         F.percentile("price", F.lit(0.25)).alias("q1"), F.percentile("price", F.lit(0.75)).alias("q3")
     ).select(

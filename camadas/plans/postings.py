@@ -60,37 +60,44 @@ def job_postings_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scrape day: postings listed, newly appeared and gone since the
     previous scrape day.
 
-    Scrape days are numbered with a window over the distinct days only; the
-    per-posting windows hold one row per day the posting was listed.
+    Scrape days are numbered with a window over the distinct days only. One
+    window per posting (its days in order) turns each (posting, day) into
+    events: listed on the day, new on its first day, gone on the next day
+    when it is not listed then; one aggregation by day counts them all.
     """
     seen = postings(spark, data_dir).select("id", F.col("_scrape_run").alias("scrape_run")).distinct()
     days = seen.select("scrape_run").distinct().withColumn(
         "day_no", F.row_number().over(Window.orderBy("scrape_run"))
     )
-    numbered = seen.join(days, "scrape_run")
     per_id = Window.partitionBy("id").orderBy("day_no")
-    marked = numbered.withColumn("next_no", F.lead("day_no").over(per_id)).withColumn(
-        "first_no", F.min("day_no").over(Window.partitionBy("id"))
+    marked = (
+        seen.join(F.broadcast(days), "scrape_run")
+        .withColumn("prev_no", F.lag("day_no").over(per_id))
+        .withColumn("next_no", F.lead("day_no").over(per_id))
     )
-    listed = marked.groupBy("day_no").agg(
-        F.count(F.lit(1)).alias("n_listed"),
-        F.count_if(F.col("day_no") == F.col("first_no")).alias("n_new"),
+    gone_next = F.col("next_no").isNull() | (F.col("next_no") != F.col("day_no") + 1)
+    events = marked.select(F.explode(F.array(
+        F.struct(
+            F.col("day_no").alias("d"),
+            F.lit(1).alias("listed"),
+            F.col("prev_no").isNull().cast("int").alias("new"),
+            F.lit(0).alias("gone"),
+        ),
+        F.struct(
+            (F.col("day_no") + 1).alias("d"),
+            F.lit(0).alias("listed"),
+            F.lit(0).alias("new"),
+            gone_next.cast("int").alias("gone"),
+        ),
+    )).alias("e")).select("e.*")
+    counts = events.groupBy("d").agg(
+        F.sum("listed").alias("n_listed"), F.sum("new").alias("n_new"), F.sum("gone").alias("n_gone")
     )
-    gone = (
-        marked.where(F.col("next_no").isNull() | (F.col("next_no") != F.col("day_no") + 1))
-        .select((F.col("day_no") + 1).alias("day_no"))
-        .groupBy("day_no")
-        .agg(F.count(F.lit(1)).alias("n_gone"))
-    )
-    return (
-        days.join(listed, "day_no", "left")
-        .join(gone, "day_no", "left")
-        .select(
-            "scrape_run",
-            F.coalesce("n_listed", F.lit(0).cast("bigint")).alias("n_listed"),
-            F.coalesce("n_new", F.lit(0).cast("bigint")).alias("n_new"),
-            F.coalesce("n_gone", F.lit(0).cast("bigint")).alias("n_gone"),
-        )
+    return days.join(counts, days["day_no"] == counts["d"], "left").select(
+        "scrape_run",
+        F.coalesce("n_listed", F.lit(0)).cast("bigint").alias("n_listed"),
+        F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"),
+        F.coalesce("n_gone", F.lit(0)).cast("bigint").alias("n_gone"),
     )
 
 
