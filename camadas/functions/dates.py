@@ -59,3 +59,32 @@ def parse_day_first_strict(c: Column, what: str = "date") -> Column:
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unreadable {what}: '"), c, F.lit("'"))),
     ).otherwise(parsed)
+
+
+def utc_iso(ts: Column) -> Column:
+    """ISO-8601 UTC text of a timestamp, e.g. 2024-10-24T06:14:44.817953Z.
+
+    Built from the epoch microseconds, so the session time zone never
+    changes the text.
+    """
+    micros = F.unix_micros(ts)
+    of_day = F.pmod(micros, F.lit(_MICROS_PER_DAY))
+
+    def part(n, width):
+        return F.lpad(n.cast("string"), width, "0")
+
+    return F.when(
+        ts.isNotNull(),
+        F.concat(
+            F.date_format(utc_date(ts), "yyyy-MM-dd"),
+            F.lit("T"),
+            part(F.floor(of_day / F.lit(_MICROS_PER_HOUR)), 2),
+            F.lit(":"),
+            part(F.floor(F.pmod(of_day, F.lit(_MICROS_PER_HOUR)) / F.lit(60_000_000)), 2),
+            F.lit(":"),
+            part(F.floor(F.pmod(of_day, F.lit(60_000_000)) / F.lit(1_000_000)), 2),
+            F.lit("."),
+            part(F.pmod(of_day, F.lit(1_000_000)), 6),
+            F.lit("Z"),
+        ),
+    )

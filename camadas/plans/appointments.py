@@ -366,6 +366,64 @@ def doctors_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_latest(src, f"current.cadastro_profissional_{tag}", ["id"], "_loaded_at")
 
 
+
+def appointments_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered appointments whose price or description changed.
+
+    Deliveries of an id are ordered by ``_loaded_at`` (exact copies once);
+    each delivery that differs from the previous one in price or
+    description (NULL-safe) gives a row with both states. A window per id
+    holds only that id's few deliveries.
+    """
+    rows = (
+        appointments(spark, data_dir)
+        .where(F.col("id").isNotNull())
+        .select("id", "_loaded_at", "price", "description")
+        .distinct()
+    )
+    w = Window.partitionBy("id").orderBy("_loaded_at", F.col("price").asc_nulls_first(), F.col("description").asc_nulls_first())
+    paired = rows.select(
+        "id",
+        F.lag("_loaded_at").over(w).alias("loaded_at_before"),
+        F.col("_loaded_at").alias("loaded_at_after"),
+        F.lag("price").over(w).alias("price_before"),
+        F.col("price").alias("price_after"),
+        F.lag("description").over(w).alias("description_before"),
+        F.col("description").alias("description_after"),
+    )
+    return paired.where(
+        F.col("loaded_at_before").isNotNull()
+        & (
+            ~F.col("price_before").eqNullSafe(F.col("price_after"))
+            | ~F.col("description_before").eqNullSafe(F.col("description_after"))
+        )
+    )
+
+
+def doctor_specialty_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doctor ids whose specialty changed between consecutive loads.
+
+    Specialties compare by name key, so a re-typed spelling is no change.
+    """
+    rows = (
+        read_source(spark, data_dir, S.DOCTORS)
+        .select("id", "nome", "_loaded_at", name_key(F.col("area_atuacao")).alias("specialty"))
+        .distinct()
+    )
+    w = Window.partitionBy("id").orderBy("_loaded_at", F.col("specialty").asc_nulls_first(), F.col("nome").asc_nulls_first())
+    paired = rows.select(
+        "id",
+        "nome",
+        F.col("_loaded_at").alias("changed_at"),
+        F.lag("specialty").over(w).alias("old_specialty"),
+        F.col("specialty").alias("new_specialty"),
+        F.lag("_loaded_at").over(w).alias("_prev_at"),
+    )
+    return paired.where(
+        F.col("_prev_at").isNotNull() & ~F.col("old_specialty").eqNullSafe(F.col("new_specialty"))
+    ).drop("_prev_at")
+
+
 # Reference SQL (DuckDB) for the jobs above, used by the test suite.
 
 APPOINTMENTS_LATE_ARRIVALS_SQL = """
@@ -488,3 +546,23 @@ c AS (SELECT doctor_key, count(*) AS est_rows FROM k GROUP BY 1)
 SELECT doctor_key, est_rows FROM c
 WHERE doctor_key IS NOT NULL AND est_rows >= 0.05 * (SELECT count(*) FROM k)
 """
+
+APPOINTMENTS_PRICE_REVISIONS_SQL = """
+WITH r AS (SELECT DISTINCT id, _loaded_at, price, description FROM bronze_agenda_medica WHERE id IS NOT NULL),
+p AS (SELECT id,
+        lag(_loaded_at) OVER w AS loaded_at_before, _loaded_at AS loaded_at_after,
+        lag(price) OVER w AS price_before, price AS price_after,
+        lag(description) OVER w AS description_before, description AS description_after
+      FROM r WINDOW w AS (PARTITION BY id ORDER BY _loaded_at, price NULLS FIRST, description NULLS FIRST))
+SELECT * FROM p WHERE loaded_at_before IS NOT NULL
+  AND (price_before IS DISTINCT FROM price_after OR description_before IS DISTINCT FROM description_after)
+"""
+
+DOCTOR_SPECIALTY_CHANGES_SQL = f"""
+WITH r AS (SELECT DISTINCT id, nome, _loaded_at, {_nk('area_atuacao')} AS specialty FROM bronze_cadastro_profissional),
+p AS (SELECT id, nome, _loaded_at AS changed_at, lag(specialty) OVER w AS old_specialty, specialty AS new_specialty,
+             lag(_loaded_at) OVER w AS prev_at
+      FROM r WINDOW w AS (PARTITION BY id ORDER BY _loaded_at, specialty NULLS FIRST, nome NULLS FIRST))
+SELECT id, nome, changed_at, old_specialty, new_specialty FROM p
+WHERE prev_at IS NOT NULL AND old_specialty IS DISTINCT FROM new_specialty
+"""

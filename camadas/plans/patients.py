@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from camadas.functions.dates import utc_month
+from camadas.functions.dates import utc_iso, utc_month
 from camadas.functions.identity import (
     cpf_digits,
     cpf_status,
@@ -240,6 +240,34 @@ def gold_patients_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_table(df, GOLD_CURRENT_TABLE)
 
 
+
+def patients_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient id, the fields that changed between consecutive deliveries.
+
+    Deliveries are ordered by ``_loaded_at`` (exact copies once); values
+    compare exactly, NULL equal to NULL. One row per changed field, values
+    as text (timestamps in ISO-8601 UTC).
+    """
+    fields = PATIENT_COLUMNS[1:]
+    rows = patients(spark, data_dir).select("id", "_loaded_at", *fields).distinct()
+    w = Window.partitionBy("id").orderBy("_loaded_at", *[F.col(c).asc_nulls_first() for c in fields])
+    types = dict(rows.dtypes)
+    state = F.struct(*[
+        (utc_iso(F.col(c)) if types[c] == "timestamp" else F.col(c).cast("string")).alias(c) for c in fields
+    ])
+    paired = rows.select("id", "_loaded_at", state.alias("cur"), F.lag(state).over(w).alias("prev"))
+    changes = F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(f"prev.{c}").alias("old_value"), F.col(f"cur.{c}").alias("new_value"))
+        for c in fields
+    ])
+    return (
+        paired.where(F.col("prev").isNotNull())
+        .select("id", F.col("_loaded_at").alias("loaded_at"), F.explode(changes).alias("c"))
+        .where(~F.col("c.old_value").eqNullSafe(F.col("c.new_value")))
+        .select("id", "loaded_at", "c.field", "c.old_value", "c.new_value")
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, used by the test suite.
 _STRIPPED = "regexp_replace(cpf, '[.\\- ]', '', 'g')"
 _DIGITS = (
@@ -355,3 +383,23 @@ SELECT id, _loaded_at AS valid_from, lead(_loaded_at) OVER (PARTITION BY id ORDE
        lead(_loaded_at) OVER (PARTITION BY id ORDER BY _loaded_at) IS NULL AS is_current, nome, email, telefone, rua
 FROM v
 """
+
+def _txt(c: str) -> str:
+    if c.endswith("created_at"):
+        return f"strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')"
+    return f"CAST({c} AS VARCHAR)"
+
+
+_PATIENT_FIELDS = ["uf", "cpf", "rua", "nome", "email", "bairro", "cidade", "numero", "telefone", "created_at", "data_nascimento"]
+
+PATIENTS_FIELD_CHANGES_SQL = (
+    "WITH r AS (SELECT DISTINCT id, _loaded_at, " + ", ".join(_PATIENT_FIELDS) + " FROM bronze_cadastro_cliente), "
+    "p AS (SELECT *, " + ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in _PATIENT_FIELDS)
+    + ", lag(_loaded_at) OVER w AS prev_at FROM r WINDOW w AS (PARTITION BY id ORDER BY _loaded_at, "
+    + ", ".join(f"{c} NULLS FIRST" for c in _PATIENT_FIELDS) + ")) "
+    + " UNION ALL ".join(
+        f"SELECT id, _loaded_at AS loaded_at, '{c}' AS field, {_txt('prev_' + c)} AS old_value, "
+        f"{_txt(c)} AS new_value FROM p WHERE prev_at IS NOT NULL AND prev_{c} IS DISTINCT FROM {c}"
+        for c in _PATIENT_FIELDS
+    )
+)
