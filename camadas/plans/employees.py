@@ -26,6 +26,8 @@ from camadas.operators.sinks import (
     truncate_reload,
 )
 from camadas.plans import schemas as S
+from camadas.plans.reference_sql import name_key_sql as _nk
+from camadas.plans.reference_sql import trim_ws_sql as _tw
 from camadas.sources import api
 from camadas.sources.bronze import read_source
 from camadas.storage import storage_root
@@ -319,3 +321,106 @@ SELECT response_id, run_id, status_code,
   CASE WHEN {_OK} THEN CAST(json_array_length(body) AS BIGINT) END AS n_records
 FROM api_responses
 """
+
+_RECORDS = f"""
+SELECT response_id, run_id, requested_at, CAST(i + 1 AS BIGINT) AS record_no,
+       json_extract(body, '$[' || i || ']') AS rec
+FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM api_responses WHERE {_OK}) x
+"""
+
+_FIELDS = f"""
+SELECT response_id, run_id, requested_at, record_no, label,
+       json_extract_string(rec, '$."' || replace(label, '"', '\\"') || '"') AS value
+FROM (SELECT *, unnest(json_keys(rec)) AS label FROM ({_RECORDS}) r) f
+"""
+
+API_RECORDS_DECODE_SQL = f"SELECT response_id, record_no, label, value FROM ({_FIELDS}) f"
+
+API_FIELD_DISCOVERY_SQL = f"""
+SELECT label, count(*) AS n_records, count(DISTINCT response_id) AS n_responses, min(requested_at) AS first_seen
+FROM ({_FIELDS}) f GROUP BY label
+"""
+
+_KNOWN = ", ".join("'" + x.replace("'", "''") + "'" for x in S.KNOWN_LABELS)
+_MAPPED = ", ".join("'" + x.replace("'", "''") + "'" for x in S.EMPLOYEE_LABELS)
+
+API_UNKNOWN_LABELS_SQL = f"""
+SELECT label, count(*) AS n_records, min(requested_at) AS first_seen
+FROM ({_FIELDS}) f WHERE label NOT IN ({_KNOWN}) GROUP BY label
+"""
+
+API_MISSING_LABELS_SQL = f"""
+SELECT response_id, record_no, json_extract_string(rec, '$."Row ID"') AS row_id, m.label
+FROM ({_RECORDS}) r, (SELECT unnest([{_MAPPED}]) AS label) m
+WHERE NOT list_contains(json_keys(rec), m.label)
+"""
+
+
+def _label(label: str, rec: str = "rec") -> str:
+    return f"json_extract_string({rec}, '$.\"{label}\"')"
+
+
+_LATEST = f"""
+SELECT * FROM (
+  SELECT *, {_label('Row ID')} AS row_id,
+         row_number() OVER (PARTITION BY {_label('Row ID')} ORDER BY requested_at DESC, response_id DESC, record_no DESC) AS _rn
+  FROM ({_RECORDS}) r) x
+WHERE _rn = 1 AND row_id IS NOT NULL
+"""
+
+EMPLOYEES_LATEST_STATE_SQL = f"""
+SELECT row_id, run_id, requested_at, nullif({_label('Nome')}, '') AS nome, nullif({_label('Área')}, '') AS area,
+       nullif({_label('Status')}, '') AS status, nullif({_label('Fim da Jornada')}, '') AS fim_da_jornada
+FROM ({_LATEST}) l
+"""
+
+_AREA = f"nullif({_tw('lower(nfc_normalize(' + _label('Área') + '))')}, '')"
+_FIM = _tw(_label("Fim da Jornada"))
+_LEFT = f"(coalesce({_FIM}, '') <> '' OR coalesce(lower({_tw(_label('Status'))}) = 'desligado', false))"
+
+EMPLOYEES_HEADCOUNT_BY_AREA_SQL = f"""
+SELECT {_AREA} AS area, count(*) FILTER (WHERE NOT {_LEFT}) AS n_active, count(*) FILTER (WHERE {_LEFT}) AS n_left
+FROM ({_LATEST}) l GROUP BY 1
+"""
+
+
+def _mdy(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN CAST(try_strptime({x}, '%m/%d/%Y') AS DATE) END"
+    )
+
+
+EMPLOYEES_MONTHLY_EXITS_SQL = f"""
+SELECT CAST(date_trunc('month', {_mdy(_FIM)}) AS DATE) AS month, count(*) AS n_exits
+FROM ({_LATEST}) l WHERE coalesce({_FIM}, '') <> '' GROUP BY 1
+"""
+
+EMPLOYEES_TENURE_CHECK_SQL = f"""
+SELECT row_id, stated_days, computed_days FROM (
+  SELECT row_id,
+    CAST(trunc(TRY_CAST(trim(nullif({_label('QuantidadeDias')}, '')) AS DECIMAL(38, 9))) AS BIGINT) AS stated_days,
+    CAST(CASE WHEN coalesce({_FIM}, '') = '' THEN CAST(requested_at AT TIME ZONE 'UTC' AS DATE)
+              WHEN {_mdy(_FIM)} IS NOT NULL THEN least({_mdy(_FIM)}, CAST(requested_at AT TIME ZONE 'UTC' AS DATE)) END
+         - {_mdy(_tw(_label('Início da Jornada')))} AS BIGINT) AS computed_days
+  FROM ({_LATEST}) l) x
+WHERE computed_days IS NULL OR stated_days IS NULL OR computed_days <> stated_days
+"""
+
+_STATES = f"""
+SELECT row_id, run_id, rec FROM (
+  SELECT *, {_label('Row ID')} AS row_id,
+         row_number() OVER (PARTITION BY {_label('Row ID')}, run_id
+                            ORDER BY requested_at DESC, response_id DESC, record_no DESC) AS _rn
+  FROM ({_RECORDS}) r) x
+WHERE _rn = 1 AND row_id IS NOT NULL
+"""
+
+EMPLOYEES_FIELD_CHANGES_SQL = f"""
+WITH p AS (SELECT row_id, run_id, rec, lag(rec) OVER (PARTITION BY row_id ORDER BY run_id) AS prev FROM ({_STATES}) s),
+c AS (SELECT row_id, run_id, k.label,
+             nullif(json_extract_string(prev, '$."' || replace(k.label, '"', '\\"') || '"'), '') AS old_value,
+             nullif(json_extract_string(rec, '$."' || replace(k.label, '"', '\\"') || '"'), '') AS new_value
+      FROM p, (SELECT unnest([{_KNOWN}]) AS label) k WHERE prev IS NOT NULL)
+SELECT row_id, run_id, label, old_value, new_value FROM c WHERE old_value IS DISTINCT FROM new_value
+"""
