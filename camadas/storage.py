@@ -9,6 +9,7 @@ one metadata step. A failed write therefore never touches the readable table.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Reads the session setting first and then the context's checkpoint folder.
-    Raises when neither is set, since a machine-local fallback would lose
-    data on a cluster.
+    Reads the session setting first and then the context's checkpoint
+    folder. When neither is set, a local-mode session (one machine, as in
+    tests) gets a scratch checkpoint folder; on a cluster the job refuses to
+    run, since a machine-local folder would lose data with its executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "before running jobs that write tables"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="camadas-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that write tables"
-        )
     return root.rstrip("/")
 
 
