@@ -12,15 +12,18 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from camadas.functions.dates import parse_month_first, utc_date
 from camadas.functions.text import blank_to_null, name_key, nfc_trim_lower, trim_ws
 from camadas.operators.graph import chain_depth, descendant_counts
+from camadas.operators.projection import cast_to_string, drop_columns, fill_null_cast_int, rename_columns
 from camadas.operators.quality import check_contract
 from camadas.operators.sinks import (
     append_by_name,
     create_table_if_absent,
     csv_scan,
+    conform_to_table,
     csv_stage_write,
     materialize_table,
     truncate_reload,
@@ -111,6 +114,28 @@ def _validate_batch(resp: DataFrame, recs: DataFrame) -> None:
         raise LoadRejected("the batch holds no records")
 
 
+TEXT_COLUMNS = ["telefone_2", "data_de_nascimento", "data_aceite", "inicio_da_jornada", "fim_da_jornada"]
+
+
+def employee_table_frame(recs: DataFrame) -> DataFrame:
+    """Records shaped into the typed bronze employee table, step by step.
+
+    One column per known label (blank and absent as NULL), renamed by the
+    explicit label map, history and badge labels dropped, phone and dates
+    forced to text (never parsed), ``quantos`` NULL as 0, whole numbers
+    parsed, then matched to the table's 44 columns by name (``cat_pag``,
+    which no label feeds, is NULL).
+    """
+    wide = recs.select(*[api.label_value(label).alias(label) for label in S.KNOWN_LABELS])
+    named = rename_columns(wide, S.EMPLOYEE_LABELS)
+    kept = drop_columns(named, S.EMPLOYEE_DROPPED_LABELS + [S.STAGED_INDEX_COLUMN])
+    texted = cast_to_string(kept, TEXT_COLUMNS)
+    counted = fill_null_cast_int(texted, "quantos")
+    numbers = {c: api.whole_number(F.col(c)) for c, t in S.EMPLOYEE_COLUMNS if t == "bigint" and c != "quantos"}
+    schema = StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in S.EMPLOYEE_COLUMNS))
+    return conform_to_table(counted.withColumns(numbers), schema)
+
+
 def load_employees(resp: DataFrame, table: str = S.EMPLOYEE_TABLE) -> DataFrame:
     """Full refresh of the bronze employee table from one batch of responses.
 
@@ -122,7 +147,7 @@ def load_employees(resp: DataFrame, table: str = S.EMPLOYEE_TABLE) -> DataFrame:
     recs = api.records(resp)
     _validate_batch(resp, recs)
     create_table_if_absent(spark, table, S.EMPLOYEE_COLUMNS)
-    return truncate_reload(api.employee_columns(recs), table)
+    return truncate_reload(employee_table_frame(recs), table)
 
 
 def employees_bronze_reload(spark: SparkSession, data_dir: str) -> DataFrame:

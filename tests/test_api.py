@@ -86,3 +86,12 @@ def test_latest_state_picks_newest_response(spark):
     new = json.dumps([_record("r1", Status="Desligado")])
     latest = employees.latest_employees(_responses(spark, [(2, 200, new), (1, 200, old)]))
     assert latest.select(api.label_value("Status").alias("s")).first().s == "Desligado"
+
+
+def test_operator_chain_equals_direct_mapping(spark, odd, sf001):
+    for data in (odd, sf001):
+        recs = api.records(spark.read.parquet(f"{data}/api_responses.parquet"))
+        chained = employees.employee_table_frame(recs)
+        direct = api.employee_columns(recs)
+        assert chained.schema.simpleString() == direct.schema.simpleString()
+        assert chained.exceptAll(direct).count() == 0 and direct.exceptAll(chained).count() == 0
