@@ -18,7 +18,6 @@ from camadas.functions.dates import parse_month_first, utc_date
 from camadas.functions.text import blank_to_null, name_key, nfc_trim_lower, trim_ws
 from camadas.operators.graph import chain_depth, descendant_counts
 from camadas.operators.projection import cast_to_string, drop_columns, fill_null_cast_int, rename_columns
-from camadas.operators.quality import check_contract
 from camadas.operators.sinks import (
     append_by_name,
     create_table_if_absent,
@@ -29,7 +28,6 @@ from camadas.operators.sinks import (
     truncate_reload,
 )
 from camadas.plans import schemas as S
-from camadas.plans.reference_sql import name_key_sql as _nk
 from camadas.plans.reference_sql import trim_ws_sql as _tw
 from camadas.sources import api
 from camadas.sources.bronze import read_source

@@ -339,3 +339,35 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str, as_of: str = FRESHNE
     bad = [f"{r.test_type}({r.relation})={r.status}" for r in results if r.status != "pass"]
     stages.append(("tests", "ok" if not bad else "warn", f"{len(results) - len(bad)} passed; " + ("; ".join(bad) or "none failed")))
     return spark.createDataFrame(stages, "stage string, status string, detail string")
+
+
+def _profile_sql(table: str, columns: list[tuple[str, bool]]) -> str:
+    parts = []
+    for name, is_text in columns:
+        blank = f"count(*) FILTER (WHERE trim(regexp_replace({name}, '\\s+', ' ', 'g')) = '')" if is_text else "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows, "
+            f"count(*) FILTER (WHERE {name} IS NULL) AS n_null, CAST({blank} AS BIGINT) AS n_blank FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+_TEXT_COLUMNS = {
+    S.APPOINTMENTS: ["description", "nome_medico"],
+    S.PATIENTS: ["uf", "cpf", "rua", "nome", "email", "bairro", "cidade", "numero", "telefone"],
+    S.DOCTORS: ["nome", "area_atuacao"],
+    S.POSTINGS: [
+        "nome_da_vaga", "nome_da_empresa", "data_publicada", "numero_de_vagas", "senioridade",
+        "formato_disponibilidade", "area_de_atuacao", "cidade", "regiao", "logo_da_empresa", "saber_mais",
+    ],
+}
+_ALL_COLUMNS = {
+    S.APPOINTMENTS: S.SILVER_COLUMNS[S.APPOINTMENTS] + ["_batch_id", "_loaded_at"],
+    S.PATIENTS: S.SILVER_COLUMNS[S.PATIENTS] + ["_loaded_at"],
+    S.DOCTORS: S.SILVER_COLUMNS[S.DOCTORS] + ["_loaded_at"],
+    S.POSTINGS: S.SILVER_COLUMNS[S.POSTINGS] + ["_scrape_run"],
+}
+
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    _profile_sql(t, [(c, c in _TEXT_COLUMNS[t]) for c in _ALL_COLUMNS[t]]) for t in S.BRONZE_SOURCES
+)

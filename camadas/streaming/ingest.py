@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camadas.functions.text import trim_ws
 from camadas.operators.merge import merge_latest, state_suffix
 from camadas.plans import schemas as S
 from camadas.plans.appointments import CURRENT_COLUMNS
@@ -17,8 +16,7 @@ from camadas.sources import api
 from camadas.sources.bronze import source_path
 from camadas.storage import ensure_database, read_table, replace_table, storage_root, table_kind
 
-_HOUR_MICROS = 3_600_000_000
-_LATENESS_MICROS = 48 * _HOUR_MICROS
+_LATENESS_MICROS = 48 * 3_600_000_000
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -173,13 +171,14 @@ def api_responses_stream_decode(spark: SparkSession, data_dir: str, max_files_pe
 
 
 def hourly_window_rows(batch: DataFrame) -> DataFrame:
-    """Window start/end of each row and whether it arrived too late."""
-    start_micros = F.floor(F.unix_micros("created_at") / F.lit(_HOUR_MICROS)) * F.lit(_HOUR_MICROS)
-    return batch.select(
+    """Tumbling one-hour event-time window of each row (``created_at``) and
+    whether the row arrived (``_loaded_at``) over 48 hours after it closed."""
+    w = F.window("created_at", "1 hour")
+    return batch.select("id", "_loaded_at", w.alias("w")).select(
         "id",
-        F.timestamp_micros(start_micros).alias("window_start"),
-        F.timestamp_micros(start_micros + F.lit(_HOUR_MICROS)).alias("window_end"),
-        (F.unix_micros("_loaded_at") > start_micros + F.lit(_HOUR_MICROS + _LATENESS_MICROS)).alias("late"),
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        (F.unix_micros("_loaded_at") > F.unix_micros("w.end") + F.lit(_LATENESS_MICROS)).alias("late"),
     )
 
 

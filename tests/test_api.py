@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from camadas.plans import employees
 from camadas.plans import schemas as S
