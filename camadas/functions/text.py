@@ -8,7 +8,9 @@ space and lower-casing.
 Spark SQL has no normalization function, so NFC is done for the accented
 Latin-1 letters, those of Portuguese, Spanish, French and German text: each
 decomposed pair (base letter + one combining mark) is replaced by its
-precomposed letter. The pairs are derived from the Unicode database. The
+precomposed letter. The pairs are derived from the Unicode database. A
+letter carrying two marks, or composing outside Latin-1 (such as e with a
+tilde), stays decomposed, which Portuguese text never needs. The
 replacement only runs on values that hold a combining mark (a ``CASE``
 branch), so plain text pays one regex test. It stays a deterministic
 built-in expression, so Catalyst can still push filters through it and use

@@ -118,3 +118,25 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     csv_stage_write(df.repartition(3), path)
     back = csv_scan(spark, path).collect()
     assert [tuple(r) for r in back] == rows
+
+
+@pytest.mark.parametrize(
+    "kind,path,custom,target,db",
+    [
+        ("seed", "seeds/codes.csv", " bronze ", "dev", "bronze"),
+        ("model", "gold/logradouro.sql", None, "dev", "ouro"),
+        ("model", "gold/silver_x.sql", None, "dev", "silver"),
+        ("model", "gold/x.sql", "mart", "prod", "gold"),
+        ("model", "example/x.sql", None, "prod", "dw"),
+        ("model", "example/x.sql", "mart", "prod", "dw_mart"),
+        ("model", "example/x.sql", "mart", "dev", "dw"),
+    ],
+)
+def test_routed_publish_reads_back(spark, kind, path, custom, target, db):
+    from camadas.operators.sinks import layer_routed_publish
+
+    df = spark.createDataFrame([(1, "x")], "id bigint, v string")
+    name = layer_routed_publish(spark, df, "routed_probe", path, "table", target_name=target,
+                                default_schema="dw", custom_schema=custom, resource_type=kind)
+    assert name == f"{db}.routed_probe"
+    assert [tuple(r) for r in spark.table(name).collect()] == [(1, "x")]
