@@ -26,10 +26,13 @@ def _python_plain_key(s):
 def _in_scope(v, i):
     if not unicodedata.combining(v[i]):
         return True
-    if i > 0 and unicodedata.combining(v[i - 1]):
+    if i == 0:
+        return True
+    prev = v[i - 1]
+    if len(unicodedata.normalize("NFD", prev)) > 1:
         return False
-    composed = unicodedata.normalize("NFC", v[i - 1] + v[i]) if i > 0 else v[i]
-    return len(composed) == 2 or 0xC0 <= ord(composed) <= 0xFF
+    composed = unicodedata.normalize("NFC", prev + v[i])
+    return composed == prev + v[i] or (len(composed) == 1 and 0xC0 <= ord(composed) <= 0xFF)
 
 
 @settings(max_examples=25, deadline=None)
