@@ -19,6 +19,7 @@ from camadas.operators.dedup import latest_per_key
 from camadas.operators.merge import merge_batches, merge_latest, state_suffix
 from camadas.operators.projection import select_aliased, with_scalars
 from camadas.operators.sinks import materialize_table
+from camadas.storage import read_table, split_publish
 from camadas.plans import schemas as S
 from camadas.plans.reference_sql import CURRENT_APPOINTMENTS_SQL as _CUR
 from camadas.plans.reference_sql import CURRENT_DOCTORS_SQL as _DOCS
@@ -290,12 +291,18 @@ def validation_reasons(df: DataFrame) -> DataFrame:
 
 def appointment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw appointment rows: failing rows go to a quarantine table,
-    passing rows are published unchanged; returns the failures."""
-    checked = validation_reasons(appointments(spark, data_dir))
-    failing = checked.where(F.size("reasons") > 0)
-    materialize_table(failing, QUARANTINE_TABLE)
-    materialize_table(checked.where(F.size("reasons") == 0).drop("reasons"), VALIDATED_TABLE)
-    return spark.table(QUARANTINE_TABLE).select("id", F.col("_loaded_at").alias("loaded_at"), "reasons")
+    passing rows are published unchanged; returns the failures.
+
+    The rules are evaluated once: a single job writes both sides,
+    partitioned by outcome, and each side becomes its own table.
+    """
+    src = appointments(spark, data_dir)
+    checked = validation_reasons(src).withColumn("failed", F.size("reasons") > 0)
+    split_publish(checked, "failed", {
+        True: (QUARANTINE_TABLE, src.columns + ["reasons"]),
+        False: (VALIDATED_TABLE, src.columns),
+    })
+    return read_table(spark, QUARANTINE_TABLE).select("id", F.col("_loaded_at").alias("loaded_at"), "reasons")
 
 
 def doctor_appointments_lookup(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:

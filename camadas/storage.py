@@ -158,3 +158,23 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     """
     spark.sql(f"REFRESH TABLE {quote(table)}")
     return spark.table(table)
+
+
+def split_publish(df: DataFrame, flag: str, tables: dict[bool, tuple[str, list[str]]]) -> None:
+    """Write ``df`` once, partitioned by boolean ``flag``, and publish each
+    side as its own table: ``tables[value] = (table, columns)``.
+
+    One job computes and writes both sides, so an expensive input is read
+    and checked once. A side with no rows still gets an empty table.
+    """
+    spark = df.sparkSession
+    path = write_version(df, next(iter(tables.values()))[0], partition_by=[flag])
+    for value, (table, columns) in tables.items():
+        part = f"{path}/{flag}={str(value).lower()}"
+        schema = df.select(*columns).schema
+        try:
+            spark.read.parquet(part).limit(0).collect()
+        except Exception:
+            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(part)
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        point_table_at(spark, table, part, ddl)

@@ -140,3 +140,22 @@ def test_routed_publish_reads_back(spark, kind, path, custom, target, db):
                                 default_schema="dw", custom_schema=custom, resource_type=kind)
     assert name == f"{db}.routed_probe"
     assert [tuple(r) for r in spark.table(name).collect()] == [(1, "x")]
+
+
+def test_validation_splits_every_row_once(spark, odd):
+    from camadas.plans import appointments
+
+    failing = appointments.appointment_validation(spark, odd).count()
+    passed = spark.table(appointments.VALIDATED_TABLE)
+    total = spark.read.parquet(f"{odd}/bronze_agenda_medica.parquet").count()
+    assert failing + passed.count() == total
+    assert passed.columns == spark.read.parquet(f"{odd}/bronze_agenda_medica.parquet").columns
+
+
+def test_split_publish_handles_an_empty_side(spark):
+    from camadas.storage import split_publish
+
+    df = spark.createDataFrame([(1, False), (2, False)], "id bigint, bad boolean")
+    split_publish(df, "bad", {True: ("t_sinks.bad_rows", ["id"]), False: ("t_sinks.good_rows", ["id"])})
+    assert spark.table("t_sinks.bad_rows").count() == 0
+    assert sorted(r.id for r in spark.table("t_sinks.good_rows").collect()) == [1, 2]
