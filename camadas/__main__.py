@@ -1,4 +1,5 @@
-"""Run one job: ``spark-submit -m camadas JOB DATA_DIR [--out PATH] [--show N]``.
+"""Run one job: ``python -m camadas JOB DATA_DIR [--out PATH] [--show N]``
+(or this file through ``spark-submit`` with the package on the Python path).
 
 Without ``--out`` the first rows are shown; with it the result is written as
 Parquet to PATH (which must not exist yet).
