@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from camadas.operators.dedup import latest_per_key
-from camadas.storage import read_table, replace_table, table_kind
+from camadas.storage import read_table, replace_bucketed_table, replace_table, table_kind
 
 
 def state_suffix(data_dir: str) -> str:
@@ -24,15 +24,43 @@ def state_suffix(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
 
 
-def merge_latest(updates: DataFrame, table: str, keys: list[str], order_by: str) -> DataFrame:
-    """Upsert ``updates`` into ``table`` (created when absent); returns it."""
+def merge_latest(
+    updates: DataFrame,
+    table: str,
+    keys: list[str],
+    order_by: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Upsert ``updates`` into ``table`` (created when absent); returns it.
+
+    The current table is kept bucketed by the keys, so the merge is a full
+    outer join in which only the (deduplicated) updates are shuffled; the
+    large current side is read bucket by bucket in place. Per key the row
+    greatest in (order_by, other columns) wins, the same total order that
+    :func:`latest_per_key` uses, so merging in any grouping of batches gives
+    one answer. ``buckets`` defaults to ``spark.sql.shuffle.partitions``, the
+    partition count the cluster is tuned for, so the updates are shuffled
+    straight into the table's buckets; a table keeps its bucket count once
+    created.
+    """
     spark = updates.sparkSession
-    if table_kind(spark, table) == "table":
-        current = read_table(spark, table)
-        merged = latest_per_key(current.unionByName(updates.select(*current.columns)), keys, order_by)
-    else:
-        merged = latest_per_key(updates, keys, order_by)
-    return replace_table(merged, table)
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if table_kind(spark, table) != "table":
+        return replace_bucketed_table(latest_per_key(updates, keys, order_by), table, keys, buckets)
+    current = read_table(spark, table)
+    columns = current.columns
+    upd = latest_per_key(updates.select(*columns), keys, order_by)
+    rank = [order_by] + [c for c in columns if c not in keys and c != order_by]
+    cur_rank = F.struct(*[current[c] for c in rank])
+    upd_rank = F.struct(*[upd[c] for c in rank])
+    joined = current.join(upd, [current[k] == upd[k] for k in keys], "full_outer")
+    take_update = current[keys[0]].isNull() | (upd[keys[0]].isNotNull() & (upd_rank > cur_rank))
+    merged = joined.select(*[
+        (F.coalesce(current[c], upd[c]) if c in keys else F.when(take_update, upd[c]).otherwise(current[c])).alias(c)
+        for c in columns
+    ])
+    return replace_bucketed_table(merged, table, keys, buckets)
 
 
 def _replace_union(spark: SparkSession, table: str, rows: DataFrame, drop_where=None) -> None:

@@ -178,3 +178,35 @@ def split_publish(df: DataFrame, flag: str, tables: dict[bool, tuple[str, list[s
             spark.createDataFrame([], schema).write.mode("errorifexists").parquet(part)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         point_table_at(spark, table, part, ddl)
+
+
+def replace_bucketed_table(df: DataFrame, table: str, keys: list[str], buckets: int) -> DataFrame:
+    """Atomically replace ``table`` with ``df`` stored bucketed and sorted by
+    ``keys``, so later joins on the keys read it without a shuffle.
+
+    The files are written in full under a fresh version folder (through a
+    short-lived catalog entry, since Spark writes bucketed files only via a
+    table), then the table's location moves to them.
+    """
+    spark = df.sparkSession
+    db, _ = split_name(table)
+    ensure_database(spark, db)
+    path = new_version_path(spark, table)
+    staging = f"{table}__staged_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).format("parquet").saveAsTable(staging)
+    spark.sql(f"DROP TABLE {quote(staging)}")
+    kind = table_kind(spark, table)
+    if kind == "table" and spark.table(table).schema.simpleString() == df.schema.simpleString():
+        spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {quote(table)}")
+    else:
+        if kind == "view":
+            spark.sql(f"DROP VIEW {quote(table)}")
+        elif kind == "table":
+            spark.sql(f"DROP TABLE {quote(table)}")
+        key_list = ", ".join(f"`{k}`" for k in keys)
+        spark.sql(
+            f"CREATE TABLE {quote(table)} ({schema_ddl(df)}) USING parquet "
+            f"CLUSTERED BY ({key_list}) SORTED BY ({key_list}) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+    return spark.table(table)
