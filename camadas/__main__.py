@@ -24,7 +24,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"camadas-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"camadas-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

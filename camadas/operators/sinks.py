@@ -34,12 +34,14 @@ CSV_OPTIONS = {
 
 
 def csv_stage_write(df: DataFrame, path: str) -> None:
-    """Overwrite a staging CSV folder with a header row.
+    """Stage ``df`` as a headered CSV folder at ``path``, a new folder.
 
-    Quotes are doubled, and leading and trailing spaces are kept. Each task
-    writes its own file, so large stages stay parallel.
+    A stage replaces the previous one by living in a fresh folder, never by
+    deleting files: an existing ``path`` is refused. Quotes are doubled, and
+    leading and trailing spaces are kept. Each task writes its own file, so
+    large stages stay parallel.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, infer: bool = False) -> DataFrame:

@@ -173,7 +173,7 @@ def split_publish(df: DataFrame, flag: str, tables: dict[bool, tuple[str, list[s
         part = f"{path}/{flag}={str(value).lower()}"
         schema = df.select(*columns).schema
         try:
-            spark.read.parquet(part).limit(0).collect()
+            spark.read.parquet(part).schema
         except Exception:
             spark.createDataFrame([], schema).write.mode("errorifexists").parquet(part)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -108,7 +108,8 @@ def appointments_stream_ingest(spark: SparkSession, data_dir: str, max_files_per
         checkpoint_path(spark, "appointments_ingest", data_dir),
     )
     if table_kind(spark, current) != "table":
-        replace_table(spark.read.parquet(source_path(data_dir, S.APPOINTMENTS)).select(*CURRENT_COLUMNS).limit(0), current)
+        schema = spark.read.parquet(source_path(data_dir, S.APPOINTMENTS)).select(*CURRENT_COLUMNS).schema
+        replace_table(spark.createDataFrame([], schema), current)
     return read_table(spark, current)
 
 
@@ -129,7 +130,8 @@ def job_postings_stream_ingest(spark: SparkSession, data_dir: str, max_files_per
         checkpoint_path(spark, "postings_ingest", data_dir),
     )
     if table_kind(spark, table) != "table":
-        replace_table(spark.read.parquet(source_path(data_dir, S.POSTINGS)).select(*POSTING_COLUMNS).limit(0), table)
+        schema = spark.read.parquet(source_path(data_dir, S.POSTINGS)).select(*POSTING_COLUMNS).schema
+        replace_table(spark.createDataFrame([], schema), table)
     return read_table(spark, table).select("id", "nome_da_vaga", "quantidade_vagas", "data_publicada", "created_at", "_scrape_run")
 
 
@@ -165,8 +167,8 @@ def api_responses_stream_decode(spark: SparkSession, data_dir: str, max_files_pe
         checkpoint_path(spark, "api_decode", data_dir),
     )
     if table_kind(spark, records_table) != "table":
-        empty = decoded_records(spark.read.parquet(source_path(data_dir, S.API_RESPONSES))).limit(0)
-        replace_table(empty, records_table)
+        schema = decoded_records(spark.read.parquet(source_path(data_dir, S.API_RESPONSES))).schema
+        replace_table(spark.createDataFrame([], schema), records_table)
     return read_table(spark, records_table)
 
 
