@@ -99,6 +99,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "appointments_price_revisions": appointments.appointments_price_revisions,
     "doctor_specialty_changes": appointments.doctor_specialty_changes,
     "patients_field_changes": patients.patients_field_changes,
+    "doctor_homonyms": appointments.doctor_homonyms,
 }
 
 

@@ -431,6 +431,21 @@ def doctor_specialty_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("_prev_at")
 
 
+
+def doctor_homonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current doctors whose name key is shared with another doctor id.
+
+    Appointments carry only a doctor's name, so these are the doctors whose
+    appointments cannot be told apart. One row per doctor id: its name key,
+    name and specialty as loaded, and how many ids share the key. Counts
+    are grouped first and joined back, so no name gathers its rows in one
+    task.
+    """
+    docs = current_doctors(read_source(spark, data_dir, S.DOCTORS)).withColumn("doctor_key", name_key(F.col("nome")))
+    shared = docs.groupBy("doctor_key").agg(F.count(F.lit(1)).alias("n_sharing")).where(F.col("n_sharing") > 1)
+    return docs.join(shared, "doctor_key").select("doctor_key", "id", "nome", "area_atuacao", "n_sharing")
+
+
 # Reference SQL (DuckDB) for the jobs above, used by the test suite.
 
 APPOINTMENTS_LATE_ARRIVALS_SQL = """
@@ -573,3 +588,9 @@ p AS (SELECT id, nome, _loaded_at AS changed_at, lag(specialty) OVER w AS old_sp
 SELECT id, nome, changed_at, old_specialty, new_specialty FROM p
 WHERE prev_at IS NOT NULL AND old_specialty IS DISTINCT FROM new_specialty
 """
+
+DOCTOR_HOMONYMS_SQL = f"""
+WITH d AS (SELECT *, {_nk('nome')} AS doctor_key FROM ({_DOCS}) c),
+s AS (SELECT doctor_key, count(*) AS n_sharing FROM d GROUP BY 1 HAVING count(*) > 1)
+SELECT d.doctor_key, d.id, d.nome, d.area_atuacao, s.n_sharing FROM d JOIN s USING (doctor_key)
+"""
