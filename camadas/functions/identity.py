@@ -76,6 +76,12 @@ def email_is_valid(email: Column) -> Column:
     return F.coalesce(email_clean(email).rlike(_EMAIL_SHAPE), F.lit(False))
 
 
+def email_has_one_at(email: Column) -> Column:
+    """Trimmed, lower-cased e-mail with one '@' and text on both sides
+    (inner spaces allowed)."""
+    return F.coalesce(email_clean(email).rlike(r"^[^@]+@[^@]+$"), F.lit(False))
+
+
 def email_domain(email: Column) -> Column:
     """Domain of a valid e-mail, '(invalid)' or '(missing)'."""
     e = email_clean(email)

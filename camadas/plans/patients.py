@@ -20,6 +20,7 @@ from camadas.functions.identity import (
     cpf_valid_digits,
     email_clean,
     email_domain,
+    email_has_one_at,
     email_is_valid,
     phone_digits,
 )
@@ -147,7 +148,12 @@ def patient_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patients_pii_masked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shareable extract with CPF, e-mail and phone masked."""
+    """Shareable extract with CPF, e-mail and phone masked.
+
+    An e-mail is masked when, trimmed and lower-cased, it holds one '@' with
+    text on both sides; the domain is kept, the local part reduced to its
+    first character.
+    """
     cur = current_patients(patients(spark, data_dir))
     d = cpf_digits(F.col("cpf"))
     e = email_clean(F.col("email"))
@@ -156,7 +162,7 @@ def patients_pii_masked(spark: SparkSession, data_dir: str) -> DataFrame:
         "id",
         "nome",
         F.when(d.isNotNull(), F.concat(F.lit("***."), F.substring(d, 4, 3), F.lit("."), F.substring(d, 7, 3), F.lit("-**"))).alias("cpf_masked"),
-        F.when(email_is_valid(F.col("email")), F.concat(F.substring(e, 1, 1), F.lit("***@"), F.substring_index(e, "@", -1))).alias("email_masked"),
+        F.when(email_has_one_at(F.col("email")), F.concat(F.substring(e, 1, 1), F.lit("***@"), F.substring_index(e, "@", -1))).alias("email_masked"),
         F.when(F.length(p) >= 8, F.concat(F.lit("***"), F.substring(p, -4, 4))).alias("telefone_masked"),
     )
 
@@ -317,7 +323,8 @@ _PHONE = "regexp_replace(telefone, '[^0-9]', '', 'g')"
 PATIENTS_PII_MASKED_SQL = f"""
 SELECT id, nome,
   CASE WHEN {_DIGITS} IS NOT NULL THEN '***.' || substr({_DIGITS}, 4, 3) || '.' || substr({_DIGITS}, 7, 3) || '-**' END AS cpf_masked,
-  CASE WHEN {_EMAIL_OK} THEN substr({_EMAIL}, 1, 1) || '***@' || split_part({_EMAIL}, '@', 2) END AS email_masked,
+  CASE WHEN coalesce(regexp_full_match({_EMAIL}, '[^@]+@[^@]+'), false)
+       THEN substr({_EMAIL}, 1, 1) || '***@' || split_part({_EMAIL}, '@', 2) END AS email_masked,
   CASE WHEN length({_PHONE}) >= 8 THEN '***' || right({_PHONE}, 4) END AS telefone_masked
 FROM ({_CUR}) c
 """
