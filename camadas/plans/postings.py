@@ -120,15 +120,21 @@ def job_postings_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_hiring_companies(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The ``n`` companies offering the most openings in their latest postings."""
+    """The ``n`` companies offering the most openings in their latest postings.
+
+    Openings sum the non-NULL counts (NULL when a company states none, which
+    ranks last); ties go to the smaller company key. A top-k sort keeps ``n``
+    rows per task before the final merge.
+    """
     lat = latest_postings(postings(spark, data_dir))
     per_company = (
         lat.select(name_key(F.col("nome_da_empresa")).alias("company"), "quantidade_vagas")
         .groupBy("company")
-        .agg(_openings(), F.count(F.lit(1)).alias("n_postings"))
+        .agg(F.sum("quantidade_vagas").alias("openings"), F.count(F.lit(1)).alias("n_postings"))
     )
-    top = per_company.orderBy(F.col("openings").desc(), F.col("company").asc()).limit(n)
-    w = Window.orderBy(F.col("openings").desc(), F.col("company").asc())
+    order = [F.col("openings").desc_nulls_last(), F.col("company").asc_nulls_last()]
+    top = per_company.orderBy(*order).limit(n)
+    w = Window.orderBy(*order)
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "company", "openings", "n_postings")
 
 
@@ -242,10 +248,11 @@ FROM ({_LAT}) l GROUP BY 1, 2
 """
 
 TOP_HIRING_COMPANIES_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY openings DESC, company) AS INTEGER) AS rank, company, openings, n_postings
-FROM (SELECT {_nk('nome_da_empresa')} AS company, coalesce(sum(quantidade_vagas), 0) AS openings, count(*) AS n_postings
+SELECT CAST(row_number() OVER (ORDER BY openings DESC NULLS LAST, company NULLS LAST) AS INTEGER) AS rank,
+       company, openings, n_postings
+FROM (SELECT {_nk('nome_da_empresa')} AS company, sum(quantidade_vagas) AS openings, count(*) AS n_postings
       FROM ({_LAT}) l GROUP BY 1) c
-ORDER BY openings DESC, company LIMIT 20
+ORDER BY openings DESC NULLS LAST, company NULLS LAST LIMIT 20
 """
 
 VACANCY_TEXT_MISMATCH_SQL = f"""
