@@ -14,7 +14,7 @@ from camadas.plans.appointments import CURRENT_COLUMNS
 from camadas.plans.reference_sql import CURRENT_APPOINTMENTS_SQL
 from camadas.sources import api
 from camadas.sources.bronze import source_path
-from camadas.storage import ensure_database, read_table, replace_table, storage_root, table_kind
+from camadas.storage import ensure_database, read_table, replace_bucketed_table, replace_table, storage_root, table_kind
 
 _LATENESS_MICROS = 48 * 3_600_000_000
 
@@ -56,21 +56,30 @@ def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> C
     return cond
 
 
-def append_new_rows(batch: DataFrame, table: str, columns: list[str]) -> None:
+def append_new_rows(batch: DataFrame, table: str, columns: list[str], key: str) -> None:
     """Append rows of ``batch`` not already in ``table`` (all columns equal).
 
-    Copies inside the batch collapse first; the NULL-safe anti-join against
-    the table makes a replayed batch append nothing.
+    Copies inside the batch collapse first; a replayed batch then appends
+    nothing, because each row is anti-joined with the table. The table is
+    kept bucketed by ``key``, and the anti-join matches on ``key`` with the
+    other columns compared NULL-safe as a residual condition, so only the
+    batch is shuffled while the table is read bucket by bucket in place.
+    ``key`` must never be NULL.
     """
     spark = batch.sparkSession
     rows = batch.select(*columns).dropDuplicates()
     if table_kind(spark, table) != "table":
-        db = table.split(".")[0]
-        ensure_database(spark, db)
-        replace_table(rows, table)
+        replace_bucketed_table(rows, table, [key], int(spark.conf.get("spark.sql.shuffle.partitions")))
         return
     current = read_table(spark, table)
-    fresh = rows.join(current, _null_safe_match(rows, current, columns), "left_anti")
+    others = [c for c in columns if c != key]
+    # Written with coalesce so Catalyst keeps them as a residual condition;
+    # as NULL-safe equalities they would become join keys and force the
+    # table side to be shuffled.
+    cond = [rows[key] == current[key]] + [
+        F.coalesce(rows[c] == current[c], rows[c].isNull() & current[c].isNull()) for c in others
+    ]
+    fresh = rows.join(current, cond, "left_anti")
     fresh.write.insertInto(table)
     spark.sql(f"REFRESH TABLE {table}")
 
@@ -121,7 +130,7 @@ def job_postings_stream_ingest(spark: SparkSession, data_dir: str, max_files_per
     table = f"stream.empregos_jaragua_do_sul_{state_suffix(data_dir)}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(batch, table, POSTING_COLUMNS)
+        append_new_rows(batch, table, POSTING_COLUMNS, "id")
 
     ensure_database(spark, "stream")
     run_available(
@@ -156,9 +165,9 @@ def api_responses_stream_decode(spark: SparkSession, data_dir: str, max_files_pe
     def handle(batch: DataFrame, batch_id: int) -> None:
         reason = api.outcome(F.col("status_code"), F.col("body"))
         append_new_rows(batch.where(reason != "ok").select("response_id", reason.alias("outcome")), quarantine,
-                        ["response_id", "outcome"])
+                        ["response_id", "outcome"], "response_id")
         append_new_rows(decoded_records(batch), records_table,
-                        ["response_id", "record_no", "run_id", "row_id", "nome", "status"])
+                        ["response_id", "record_no", "run_id", "row_id", "nome", "status"], "response_id")
 
     ensure_database(spark, "stream")
     run_available(
@@ -199,7 +208,8 @@ def appointments_hourly_windows(spark: SparkSession, data_dir: str, max_files_pe
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = hourly_window_rows(batch)
-        append_new_rows(rows.where(~F.col("late") & F.col("id").isNotNull()), pairs, ["window_start", "window_end", "id"])
+        append_new_rows(rows.where(~F.col("late") & F.col("id").isNotNull()), pairs,
+                        ["window_start", "window_end", "id"], "window_start")
         replace_batch_rows(
             rows.groupBy("window_start", "window_end").agg(
                 F.count(F.lit(1)).alias("n_rows"), F.count_if("late").alias("n_late")
