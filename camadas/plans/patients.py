@@ -332,7 +332,7 @@ FROM ({_CUR}) c
 PATIENTS_NEW_PER_MONTH_SQL = """
 WITH f AS (SELECT id, min(created_at) AS first_at FROM bronze_cadastro_cliente GROUP BY id),
 m AS (SELECT CAST(date_trunc('month', first_at AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS n_new FROM f GROUP BY 1)
-SELECT month, n_new, sum(n_new) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_total FROM m
+SELECT month, n_new, CAST(sum(n_new) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS n_total FROM m
 """
 
 PATIENT_CONTACT_COMPLETENESS_SQL = f"""

@@ -243,14 +243,14 @@ FROM d
 
 JOB_POSTINGS_BY_AREA_MONTH_SQL = f"""
 SELECT {_nk('area_de_atuacao')} AS area, CAST(date_trunc('month', {_d1('data_publicada')}) AS DATE) AS month,
-       count(*) AS n_postings, coalesce(sum(quantidade_vagas), 0) AS openings
+       count(*) AS n_postings, CAST(coalesce(sum(quantidade_vagas), 0) AS BIGINT) AS openings
 FROM ({_LAT}) l GROUP BY 1, 2
 """
 
 TOP_HIRING_COMPANIES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY openings DESC NULLS LAST, company NULLS LAST) AS INTEGER) AS rank,
        company, openings, n_postings
-FROM (SELECT {_nk('nome_da_empresa')} AS company, sum(quantidade_vagas) AS openings, count(*) AS n_postings
+FROM (SELECT {_nk('nome_da_empresa')} AS company, CAST(sum(quantidade_vagas) AS BIGINT) AS openings, count(*) AS n_postings
       FROM ({_LAT}) l GROUP BY 1) c
 ORDER BY openings DESC NULLS LAST, company NULLS LAST LIMIT 20
 """
