@@ -3,6 +3,7 @@ hourly booking windows."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +34,27 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, max_files_per_t
     return reader.parquet(path[:-1] + f"[{path[-1]}]")
 
 
-def checkpoint_path(spark: SparkSession, job: str, data_dir: str) -> str:
-    return f"{storage_root(spark)}/streams/{job}_{state_suffix(data_dir)}"
+CHECKPOINT_PROPERTY = "camadas.stream.checkpoint"
+
+
+def checkpoint_for(spark: SparkSession, table: str, job: str, data_dir: str) -> str:
+    """The checkpoint a stream feeding ``table`` resumes from.
+
+    A stream resumes only from the checkpoint recorded on its table. When
+    the table is absent (say, a new catalog), a fresh checkpoint starts and
+    every file is read again; batch functions are idempotent, so this can
+    never skip data that the table lacks.
+    """
+    if table_kind(spark, table) == "table":
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+        if CHECKPOINT_PROPERTY in props:
+            return props[CHECKPOINT_PROPERTY]
+    return f"{storage_root(spark)}/streams/{job}_{state_suffix(data_dir)}/{uuid.uuid4().hex}"
+
+
+def remember_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
+    if table_kind(spark, table) == "table":
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')")
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -111,11 +131,9 @@ def appointments_stream_ingest(spark: SparkSession, data_dir: str, max_files_per
         merge_latest(batch.where(F.col("id").isNotNull()).select(*CURRENT_COLUMNS), current, ["id"], "_loaded_at")
 
     ensure_database(spark, "stream")
-    run_available(
-        stream_source(spark, data_dir, S.APPOINTMENTS, max_files_per_trigger),
-        handle,
-        checkpoint_path(spark, "appointments_ingest", data_dir),
-    )
+    checkpoint = checkpoint_for(spark, current, "appointments_ingest", data_dir)
+    run_available(stream_source(spark, data_dir, S.APPOINTMENTS, max_files_per_trigger), handle, checkpoint)
+    remember_checkpoint(spark, current, checkpoint)
     if table_kind(spark, current) != "table":
         schema = spark.read.parquet(source_path(data_dir, S.APPOINTMENTS)).select(*CURRENT_COLUMNS).schema
         replace_table(spark.createDataFrame([], schema), current)
@@ -133,11 +151,9 @@ def job_postings_stream_ingest(spark: SparkSession, data_dir: str, max_files_per
         append_new_rows(batch, table, POSTING_COLUMNS, "id")
 
     ensure_database(spark, "stream")
-    run_available(
-        stream_source(spark, data_dir, S.POSTINGS, max_files_per_trigger),
-        handle,
-        checkpoint_path(spark, "postings_ingest", data_dir),
-    )
+    checkpoint = checkpoint_for(spark, table, "postings_ingest", data_dir)
+    run_available(stream_source(spark, data_dir, S.POSTINGS, max_files_per_trigger), handle, checkpoint)
+    remember_checkpoint(spark, table, checkpoint)
     if table_kind(spark, table) != "table":
         schema = spark.read.parquet(source_path(data_dir, S.POSTINGS)).select(*POSTING_COLUMNS).schema
         replace_table(spark.createDataFrame([], schema), table)
@@ -170,11 +186,9 @@ def api_responses_stream_decode(spark: SparkSession, data_dir: str, max_files_pe
                         ["response_id", "record_no", "run_id", "row_id", "nome", "status"], "response_id")
 
     ensure_database(spark, "stream")
-    run_available(
-        stream_source(spark, data_dir, S.API_RESPONSES, max_files_per_trigger),
-        handle,
-        checkpoint_path(spark, "api_decode", data_dir),
-    )
+    checkpoint = checkpoint_for(spark, records_table, "api_decode", data_dir)
+    run_available(stream_source(spark, data_dir, S.API_RESPONSES, max_files_per_trigger), handle, checkpoint)
+    remember_checkpoint(spark, records_table, checkpoint)
     if table_kind(spark, records_table) != "table":
         schema = decoded_records(spark.read.parquet(source_path(data_dir, S.API_RESPONSES))).schema
         replace_table(spark.createDataFrame([], schema), records_table)
@@ -219,11 +233,9 @@ def appointments_hourly_windows(spark: SparkSession, data_dir: str, max_files_pe
         )
 
     ensure_database(spark, "stream")
-    run_available(
-        stream_source(spark, data_dir, S.APPOINTMENTS, max_files_per_trigger),
-        handle,
-        checkpoint_path(spark, "hourly_windows", data_dir),
-    )
+    checkpoint = checkpoint_for(spark, tallies, "hourly_windows", data_dir)
+    run_available(stream_source(spark, data_dir, S.APPOINTMENTS, max_files_per_trigger), handle, checkpoint)
+    remember_checkpoint(spark, tallies, checkpoint)
     if table_kind(spark, tallies) != "table":
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, n_appointments bigint, n_late bigint")
     counts = read_table(spark, tallies).groupBy("window_start", "window_end").agg(F.sum("n_late").alias("n_late"))

@@ -71,3 +71,13 @@ def test_api_stream_quarantine(spark, odd):
     n_bad = raw.where("status_code IS NULL OR status_code <> 200").count()
     assert quarantine.count() >= n_bad
     assert records.select("response_id", "record_no").distinct().count() == records.count()
+
+
+def test_stream_rebuilds_when_catalog_forgets_its_table(spark, odd, tmp_path):
+    files, staged = _split_copy(spark, odd, S.APPOINTMENTS, str(tmp_path), 3)
+    data_dir = str(tmp_path / "landing")
+    _land(staged, files, data_dir, S.APPOINTMENTS)
+    first = _rows(ingest.appointments_stream_ingest(spark, data_dir))
+    spark.sql(f"DROP TABLE stream.agenda_medica_{ingest.state_suffix(data_dir)}")
+    again = _rows(ingest.appointments_stream_ingest(spark, data_dir))
+    assert again == first
