@@ -70,34 +70,43 @@ def gold_job_postings_frame(silver: DataFrame, strict: bool = True) -> DataFrame
     return check_contract(parse_date_dmy(silver, "data_publicada", strict=strict), S.POSTINGS_CONTRACT)
 
 
-def gold_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table gold.agenda_medica: silver appointments with Portuguese names."""
-    silver_appointments(spark, data_dir)
+def gold_appointments(spark: SparkSession, data_dir: str, rebuild_silver: bool = True) -> DataFrame:
+    """Table gold.agenda_medica: silver appointments with Portuguese names.
+
+    Reads through the silver view, published first unless
+    ``rebuild_silver`` is False (a warehouse build publishes all silver
+    views before any gold table).
+    """
+    if rebuild_silver:
+        silver_appointments(spark, data_dir)
     df = gold_appointments_frame(model_scan(spark, "silver.silver_agenda_medica"))
     return materialize_table(df, S.GOLD_TABLES["agenda_medica"])
 
 
-def gold_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_patients(spark: SparkSession, data_dir: str, rebuild_silver: bool = True) -> DataFrame:
     """Contract-checked table gold.cadastro_cliente."""
-    silver_patients(spark, data_dir)
+    if rebuild_silver:
+        silver_patients(spark, data_dir)
     df = gold_patients_frame(model_scan(spark, "silver.silver_cadastro_cliente"))
     return materialize_table(df, S.GOLD_TABLES["cadastro_cliente"])
 
 
-def gold_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_doctors(spark: SparkSession, data_dir: str, rebuild_silver: bool = True) -> DataFrame:
     """Contract-checked table gold.cadastro_medicos."""
-    silver_doctors(spark, data_dir)
+    if rebuild_silver:
+        silver_doctors(spark, data_dir)
     df = gold_doctors_frame(model_scan(spark, "silver.silver_cadastro_medico"))
     return materialize_table(df, S.GOLD_TABLES["cadastro_medicos"])
 
 
-def gold_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_job_postings(spark: SparkSession, data_dir: str, rebuild_silver: bool = True) -> DataFrame:
     """Contract-checked table gold.empregos_jaragua_do_sul.
 
     The publication date is parsed strictly: one unreadable non-NULL value
     fails the build and the previous table stays as it was.
     """
-    silver_job_postings(spark, data_dir)
+    if rebuild_silver:
+        silver_job_postings(spark, data_dir)
     df = gold_job_postings_frame(model_scan(spark, "silver.silver_empregos_jaragua_do_sul"))
     return materialize_table(df, S.GOLD_TABLES["empregos_jaragua"])
 

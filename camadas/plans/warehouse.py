@@ -43,12 +43,14 @@ TEST_SCHEMA = "relation string, column_name string, test_type string, failures b
 
 
 def _build_one(spark: SparkSession, data_dir: str, model, database: str) -> bool:
-    name, _, _, _, builder = model
+    name, db, _, _, builder = model
     try:
         if name == "my_first_dbt_model":
             M.starter_first(spark, database)
         elif name == "my_second_dbt_model":
             M.starter_filtered(spark, database)
+        elif db == "gold":
+            builder(spark, data_dir, rebuild_silver=False)
         else:
             builder(spark, data_dir)
         return True
