@@ -447,3 +447,32 @@ c AS (SELECT row_id, run_id, k.label,
       FROM p, (SELECT unnest([{_KNOWN}]) AS label) k WHERE prev IS NOT NULL)
 SELECT row_id, run_id, label, old_value, new_value FROM c WHERE old_value IS DISTINCT FROM new_value
 """
+
+
+def _employee_select_sql(as_text: bool = False, rename: dict[str, str] | None = None) -> str:
+    by_column = {col: label for label, col in S.EMPLOYEE_LABELS.items()}
+    rename = rename or {}
+    parts = []
+    for name, dtype in S.EMPLOYEE_COLUMNS:
+        label = by_column.get(name)
+        value = f"nullif({_label(label)}, '')" if label else "CAST(NULL AS VARCHAR)"
+        if dtype == "bigint":
+            value = f"CAST(trunc(TRY_CAST(trim({value}) AS DECIMAL(38, 9))) AS BIGINT)"
+            if name == "quantos":
+                value = f"coalesce({value}, 0)"
+            if as_text:
+                value = f"CAST({value} AS VARCHAR)"
+        parts.append(f'{value} AS "{rename.get(name, name)}"')
+    return ", ".join(parts)
+
+
+EMPLOYEES_BRONZE_LOAD_QUARANTINE_SQL = f"SELECT response_id, {_employee_select_sql()} FROM ({_RECORDS}) r"
+
+EMPLOYEES_CSV_STAGE_SQL = (
+    f"SELECT CAST(response_id AS VARCHAR) AS response_id, {_employee_select_sql(as_text=True)} FROM ({_RECORDS}) r"
+)
+
+EMPLOYEES_HISTORY_APPEND_SQL = f"""
+SELECT run_id, requested_at, row_id, nome, status, fim_da_jornada, quantos FROM (
+  SELECT run_id, requested_at, {_employee_select_sql(rename={"id": "row_id"})} FROM ({_RECORDS}) r) x
+"""
