@@ -594,3 +594,10 @@ WITH d AS (SELECT *, {_nk('nome')} AS doctor_key FROM ({_DOCS}) c),
 s AS (SELECT doctor_key, count(*) AS n_sharing FROM d GROUP BY 1 HAVING count(*) > 1)
 SELECT d.doctor_key, d.id, d.nome, d.area_atuacao, s.n_sharing FROM d JOIN s USING (doctor_key)
 """
+
+DOCTOR_APPOINTMENTS_LOOKUP_SQL = f"""
+WITH k AS (SELECT id, price, description, nome_medico, data_agendada, created_at, {_nk('nome_medico')} AS doctor_key
+           FROM bronze_agenda_medica),
+top AS (SELECT doctor_key FROM k WHERE doctor_key IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, doctor_key LIMIT 1)
+SELECT id, price, description, nome_medico, data_agendada, created_at FROM k JOIN top USING (doctor_key)
+"""

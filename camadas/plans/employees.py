@@ -345,7 +345,7 @@ SELECT response_id, run_id, status_code,
 FROM api_responses
 """
 
-_RECORDS = f"""
+API_RECORDS_SQL = f"""
 SELECT response_id, run_id, requested_at, CAST(i + 1 AS BIGINT) AS record_no,
        json_extract(body, '$[' || i || ']') AS rec
 FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM api_responses WHERE {_OK}) x
@@ -354,7 +354,7 @@ FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM
 _FIELDS = f"""
 SELECT response_id, run_id, requested_at, record_no, label,
        json_extract_string(rec, '$."' || replace(label, '"', '\\"') || '"') AS value
-FROM (SELECT *, unnest(json_keys(rec)) AS label FROM ({_RECORDS}) r) f
+FROM (SELECT *, unnest(json_keys(rec)) AS label FROM ({API_RECORDS_SQL}) r) f
 """
 
 API_RECORDS_DECODE_SQL = f"SELECT response_id, record_no, label, value FROM ({_FIELDS}) f"
@@ -374,32 +374,33 @@ FROM ({_FIELDS}) f WHERE label NOT IN ({_KNOWN}) GROUP BY label
 
 API_MISSING_LABELS_SQL = f"""
 SELECT response_id, record_no, json_extract_string(rec, '$."Row ID"') AS row_id, m.label
-FROM ({_RECORDS}) r, (SELECT unnest([{_MAPPED}]) AS label) m
+FROM ({API_RECORDS_SQL}) r, (SELECT unnest([{_MAPPED}]) AS label) m
 WHERE NOT list_contains(json_keys(rec), m.label)
 """
 
 
-def _label(label: str, rec: str = "rec") -> str:
+def json_label_sql(label: str, rec: str = "rec") -> str:
+    """DuckDB text of a record's value under ``label`` (NULL when absent)."""
     return f"json_extract_string({rec}, '$.\"{label}\"')"
 
 
 _LATEST = f"""
 SELECT * FROM (
-  SELECT *, {_label('Row ID')} AS row_id,
-         row_number() OVER (PARTITION BY {_label('Row ID')} ORDER BY requested_at DESC, response_id DESC, record_no DESC) AS _rn
-  FROM ({_RECORDS}) r) x
+  SELECT *, {json_label_sql('Row ID')} AS row_id,
+         row_number() OVER (PARTITION BY {json_label_sql('Row ID')} ORDER BY requested_at DESC, response_id DESC, record_no DESC) AS _rn
+  FROM ({API_RECORDS_SQL}) r) x
 WHERE _rn = 1 AND row_id IS NOT NULL
 """
 
 EMPLOYEES_LATEST_STATE_SQL = f"""
-SELECT row_id, run_id, requested_at, nullif({_label('Nome')}, '') AS nome, nullif({_label('Área')}, '') AS area,
-       nullif({_label('Status')}, '') AS status, nullif({_label('Fim da Jornada')}, '') AS fim_da_jornada
+SELECT row_id, run_id, requested_at, nullif({json_label_sql('Nome')}, '') AS nome, nullif({json_label_sql('Área')}, '') AS area,
+       nullif({json_label_sql('Status')}, '') AS status, nullif({json_label_sql('Fim da Jornada')}, '') AS fim_da_jornada
 FROM ({_LATEST}) l
 """
 
-_AREA = f"nullif({_tw('lower(nfc_normalize(' + _label('Área') + '))')}, '')"
-_FIM = _tw(_label("Fim da Jornada"))
-_LEFT = f"(coalesce({_FIM}, '') <> '' OR coalesce(lower({_tw(_label('Status'))}) = 'desligado', false))"
+_AREA = f"nullif({_tw('lower(nfc_normalize(' + json_label_sql('Área') + '))')}, '')"
+_FIM = _tw(json_label_sql("Fim da Jornada"))
+_LEFT = f"(coalesce({_FIM}, '') <> '' OR coalesce(lower({_tw(json_label_sql('Status'))}) = 'desligado', false))"
 
 EMPLOYEES_HEADCOUNT_BY_AREA_SQL = f"""
 SELECT {_AREA} AS area, count(*) FILTER (WHERE NOT {_LEFT}) AS n_active, count(*) FILTER (WHERE {_LEFT}) AS n_left
@@ -422,20 +423,20 @@ FROM ({_LATEST}) l WHERE coalesce({_FIM}, '') <> '' GROUP BY 1
 EMPLOYEES_TENURE_CHECK_SQL = f"""
 SELECT row_id, stated_days, computed_days FROM (
   SELECT row_id,
-    CAST(trunc(TRY_CAST(trim(nullif({_label('QuantidadeDias')}, '')) AS DECIMAL(38, 9))) AS BIGINT) AS stated_days,
+    CAST(trunc(TRY_CAST(trim(nullif({json_label_sql('QuantidadeDias')}, '')) AS DECIMAL(38, 9))) AS BIGINT) AS stated_days,
     CAST(CASE WHEN coalesce({_FIM}, '') = '' THEN CAST(requested_at AT TIME ZONE 'UTC' AS DATE)
               WHEN {_mdy(_FIM)} IS NOT NULL THEN least({_mdy(_FIM)}, CAST(requested_at AT TIME ZONE 'UTC' AS DATE)) END
-         - {_mdy(_tw(_label('Início da Jornada')))} AS BIGINT) AS computed_days
+         - {_mdy(_tw(json_label_sql('Início da Jornada')))} AS BIGINT) AS computed_days
   FROM ({_LATEST}) l) x
 WHERE computed_days IS NULL OR stated_days IS NULL OR computed_days <> stated_days
 """
 
 _STATES = f"""
 SELECT row_id, run_id, rec FROM (
-  SELECT *, {_label('Row ID')} AS row_id,
-         row_number() OVER (PARTITION BY {_label('Row ID')}, run_id
+  SELECT *, {json_label_sql('Row ID')} AS row_id,
+         row_number() OVER (PARTITION BY {json_label_sql('Row ID')}, run_id
                             ORDER BY requested_at DESC, response_id DESC, record_no DESC) AS _rn
-  FROM ({_RECORDS}) r) x
+  FROM ({API_RECORDS_SQL}) r) x
 WHERE _rn = 1 AND row_id IS NOT NULL
 """
 
@@ -455,7 +456,7 @@ def _employee_select_sql(as_text: bool = False, rename: dict[str, str] | None =
     parts = []
     for name, dtype in S.EMPLOYEE_COLUMNS:
         label = by_column.get(name)
-        value = f"nullif({_label(label)}, '')" if label else "CAST(NULL AS VARCHAR)"
+        value = f"nullif({json_label_sql(label)}, '')" if label else "CAST(NULL AS VARCHAR)"
         if dtype == "bigint":
             value = f"CAST(trunc(TRY_CAST(trim({value}) AS DECIMAL(38, 9))) AS BIGINT)"
             if name == "quantos":
@@ -466,13 +467,13 @@ def _employee_select_sql(as_text: bool = False, rename: dict[str, str] | None =
     return ", ".join(parts)
 
 
-EMPLOYEES_BRONZE_LOAD_QUARANTINE_SQL = f"SELECT response_id, {_employee_select_sql()} FROM ({_RECORDS}) r"
+EMPLOYEES_BRONZE_LOAD_QUARANTINE_SQL = f"SELECT response_id, {_employee_select_sql()} FROM ({API_RECORDS_SQL}) r"
 
 EMPLOYEES_CSV_STAGE_SQL = (
-    f"SELECT CAST(response_id AS VARCHAR) AS response_id, {_employee_select_sql(as_text=True)} FROM ({_RECORDS}) r"
+    f"SELECT CAST(response_id AS VARCHAR) AS response_id, {_employee_select_sql(as_text=True)} FROM ({API_RECORDS_SQL}) r"
 )
 
 EMPLOYEES_HISTORY_APPEND_SQL = f"""
 SELECT run_id, requested_at, row_id, nome, status, fim_da_jornada, quantos FROM (
-  SELECT run_id, requested_at, {_employee_select_sql(rename={"id": "row_id"})} FROM ({_RECORDS}) r) x
+  SELECT run_id, requested_at, {_employee_select_sql(rename={"id": "row_id"})} FROM ({API_RECORDS_SQL}) r) x
 """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from camadas.operators.merge import merge_latest, state_suffix
 from camadas.plans import schemas as S
 from camadas.plans.appointments import CURRENT_COLUMNS
+from camadas.plans.employees import API_RECORDS_SQL, json_label_sql
 from camadas.plans.reference_sql import CURRENT_APPOINTMENTS_SQL
 from camadas.sources import api
 from camadas.sources.bronze import source_path
@@ -271,3 +272,9 @@ SELECT make_timestamptz(s) AS window_start, make_timestamptz(s + 3600000000) AS
        count(DISTINCT id) FILTER (WHERE NOT late) AS n_appointments, count(*) FILTER (WHERE late) AS n_late
 FROM r GROUP BY s
 """
+
+API_RESPONSES_STREAM_DECODE_SQL = f"""
+SELECT response_id, record_no, run_id, nullif({json_label_sql('Row ID')}, '') AS row_id,
+       nullif({json_label_sql('Nome')}, '') AS nome, nullif({json_label_sql('Status')}, '') AS status
+FROM ({API_RECORDS_SQL}) r
+"""
