@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camadas.llm import decontamination, language, mixing, sharding
+from camadas.llm import decontamination, language, mixing, overlap_join, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"), "near_items",
     )
+
+
+def document_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by a Jaccard similarity of 0.9 on three-word shingles."""
+    groups = overlap_join.overlap_groups(_table(spark, data_dir, "documents"), words=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
