@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camadas.llm import decontamination, language, mixing, overlap_join, sharding
+from camadas.llm import decontamination, language, mixing, overlap_join, personal_data, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,13 @@ def document_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents connected by a Jaccard similarity of 0.9 on three-word shingles."""
     groups = overlap_join.overlap_groups(_table(spark, data_dir, "documents"), words=3, percent=90)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document, counted by kind."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    counts = [personal_data.number_of(kind, "base").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.listed(F.concat("base", "added")).alias("spans"),
+    )
