@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camadas.llm import decontamination, language, mixing, overlap_join, personal_data, sharding
+from camadas.llm import decontamination, language, mixing, overlap_join, personal_data, sharding, token_store
+from camadas.llm.shared import new_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +71,13 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *counts, F.sha2(personal_data.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         personal_data.listed(F.concat("base", "added")).alias("spans"),
     )
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document as token ids, read the store back and report each one.
+
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names.
+    """
+    folder, path = tokenizer_dir or os.environ["TOKENIZER_DIR"], new_folder(spark)
+    token_store.write_tokens(_table(spark, data_dir, "documents"), path, os.path.join(folder, "word_bpe_49k.json"), end_id=2)
+    return token_store.read_tokens(spark, path, with_ids=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from camadas.storage import storage_root
@@ -16,10 +16,14 @@ def materialized(df: DataFrame) -> DataFrame:
     Later steps read only the columns they need, and a lost executor never
     sends the work back to the raw text.
     """
-    spark = df.sparkSession
-    path = f"{storage_root(spark)}/camadas-corpus/{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{storage_root(spark)}/camadas-corpus/{uuid.uuid4().hex}"
 
 
 def order_hash(*columns: str | Column) -> Column:
