@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from camadas.llm.shared import materialized, order_hash
+from camadas.llm.shared import materialized, order_hash, stream_groups
 from camadas.llm.shingles import mixed, shingle_sets
 from camadas.operators.graph import connected_components
 
@@ -106,23 +106,12 @@ def _links(met: DataFrame, words: int, percent: int) -> DataFrame:
     """met(hub, chunk, node, text) -> src, dst: links among the nodes of each chunk."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, key = [], None
-
-        def done() -> pd.DataFrame:
-            group = pd.concat(waiting).drop_duplicates("node")
-            nodes = group["node"].to_numpy()
-            pairs = divide_skip(shingle_sets(group["text"].tolist(), words), percent) if len(nodes) > 1 else []
-            return pd.DataFrame({"src": nodes[[a for a, _ in pairs]], "dst": nodes[[b for _, b in pairs]]}, dtype="int64")
-
-        for batch in batches:
-            for k, group in batch.groupby(["hub", "chunk"], sort=False):
-                if k != key and waiting:
-                    yield done()
-                    waiting = []
-                key = k
-                waiting.append(group)
-        if waiting:
-            yield done()
+        for group in stream_groups(batches, ["hub", "chunk"]):
+            group = group.drop_duplicates("node")
+            if len(group) > 1:
+                nodes = group["node"].to_numpy()
+                pairs = np.array(divide_skip(shingle_sets(group["text"].tolist(), words), percent), int).reshape(-1, 2)
+                yield pd.DataFrame({"src": nodes[pairs[:, 0]], "dst": nodes[pairs[:, 1]]})
 
     dealt = met.repartition("hub", "chunk").sortWithinPartitions("hub", "chunk")
     return dealt.mapInPandas(search, "src bigint, dst bigint")

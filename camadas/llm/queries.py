@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camadas.llm import decontamination, language, mixing, overlap_join, personal_data, sharding, token_store
+from camadas.llm import decontamination, language, mixing, overlap_join, personal_data, sharding, token_store, vector_neighbours
 from camadas.llm.shared import new_folder
 
 
@@ -81,3 +81,8 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     folder, path = tokenizer_dir or os.environ["TOKENIZER_DIR"], new_folder(spark)
     token_store.write_tokens(_table(spark, data_dir, "documents"), path, os.path.join(folder, "word_bpe_49k.json"), end_id=2)
     return token_store.read_tokens(spark, path, with_ids=False)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of one label with a cosine of 0.98 or more, grouped by such links."""
+    return vector_neighbours.near_duplicates(_table(spark, data_dir, "embeddings"), least=0.98)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,3 +74,23 @@ def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
 def lower_ascii(text: str | Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def stream_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of each key, from batches of a partition sorted by ``keys``.
+
+    Holds one group at a time, and spares Spark's cost for each small group.
+    """
+    waiting: list[pd.DataFrame] = []
+    current = None
+    for batch in batches:
+        changed = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy().nonzero()[0].tolist()
+        for start, end in zip(changed, [*changed[1:], len(batch)], strict=True):
+            key = tuple(batch[k].iat[start] for k in keys)
+            if key != current and waiting:
+                yield pd.concat(waiting) if len(waiting) > 1 else waiting[0]
+                waiting = []
+            current = key
+            waiting.append(batch.iloc[start:end])
+    if waiting:
+        yield pd.concat(waiting) if len(waiting) > 1 else waiting[0]
