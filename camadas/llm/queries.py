@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camadas.llm import decontamination, language, mixing, overlap_join, personal_data, sharding, token_store, vector_neighbours
+from camadas.llm import decontamination, language, mixing, overlap_join, personal_data, repeated_text, sharding, token_store, vector_neighbours
 from camadas.llm.shared import new_folder
 
 
@@ -86,3 +86,9 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of one label with a cosine of 0.98 or more, grouped by such links."""
     return vector_neighbours.near_duplicates(_table(spark, data_dir, "embeddings"), least=0.98)
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without 50-byte strings of earlier ones."""
+    cut = repeated_text.cut_repeats(_table(spark, data_dir, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"), "kept_sha256")
