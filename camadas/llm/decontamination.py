@@ -53,7 +53,8 @@ def find_passages(
     documents: DataFrame, benchmark: DataFrame, length: int = 10, slack: int = 20, near_share: float = 0.8
 ) -> DataFrame:
     """documents(doc_id, text), benchmark(item_id, text) -> one row per
-    document: doc_id, n_words, hits, items, near_items.
+    document: doc_id, n_words, hits, items, near_items, row_key (hash of the row's
+    doc_id and text).
 
     hits: word positions inside an occurrence of ``length`` consecutive item
     words (all words of a shorter item). items: ids, as strings in order, of
@@ -86,7 +87,7 @@ def find_passages(
         .withColumnRenamed("_doc", "_d")
     )
     compared = docs.join(proposed, F.col("_doc") == F.col("_d"), "left").select(
-        "doc_id",
+        "doc_id", F.col("_doc").alias("row_key"),
         # The words enter as the only element of an array: they are then split
         # once per document, not once per alignment.
         F.transform(F.array(words("text")), lambda own: F.struct(
@@ -101,7 +102,7 @@ def find_passages(
             F.transform(f["starts"], lambda s: F.sequence(s, s + f["span"] - 1))
         )))).alias("hits"),
         F.array_sort(F.array_distinct(F.transform(matched, lambda f: f["item_id"]))).alias("items"),
-        _near("proposed", slack, near_share).alias("near_items"),
+        _near("proposed", slack, near_share).alias("near_items"), "row_key",
     )
 
 

@@ -118,15 +118,16 @@ def _links(met: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def overlap_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """documents(doc_id, text) -> doc_id, n_shingles, component_id, row_key.
+    """documents(doc_id, text) -> doc_id, n_shingles, component_id, group_key, row_key.
 
     Documents are linked when their sets of ``words``-word shingles have a
     Jaccard similarity of at least ``percent`` %. component_id is the smallest
     doc_id that links reach, the document's own included. A null or wordless
     text has an empty set and is linked with nothing; a text of fewer words is
     one shingle. Equal sets are always linked. A row without doc_id counts in
-    its group, which is then named by the others. row_key is the hash of the
-    row's doc_id and text. Other columns are ignored.
+    its group, which is then named by the others. group_key tells groups apart
+    even without ids (null for empty sets); row_key is the hash of the row's
+    doc_id and text. Other columns are ignored.
     """
 
     @F.pandas_udf("n bigint, node bigint, parts array<bigint>")
@@ -168,9 +169,9 @@ def overlap_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         links = links.unionByName(linked(rest))
         labels = connected_components(nodes, links)
     names = labels.join(nodes, "node").groupBy("component").agg(F.min("smallest").alias("component_id"))
-    resolved = labels.join(names, "component").select(F.col("node").alias("_node"), "component_id")
+    resolved = labels.join(names, "component").select(F.col("node").alias("_node"), "component_id", F.col("component").alias("group_key"))
     return sets.join(resolved, (F.col("node") == F.col("_node")) & (F.col("n") > 0), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "row_key"
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "group_key", "row_key"
     )
 
 

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camadas.llm import decontamination, language, mixing, overlap_join, personal_data, repeated_text, sharding, token_store, vector_neighbours
+from camadas.llm import (
+    decontamination,
+    language,
+    mixing,
+    overlap_join,
+    personal_data,
+    repeated_lines,
+    repeated_text,
+    sharding,
+    token_store,
+    vector_neighbours,
+)
 from camadas.llm.shared import new_folder
 
 
@@ -92,3 +103,9 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without 50-byte strings of earlier ones."""
     cut = repeated_text.cut_repeats(_table(spark, data_dir, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without runs of three lines seen earlier."""
+    cut = repeated_lines.drop_repeated_runs(_table(spark, data_dir, "documents"), run=3)
+    return cut.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("kept", F.lit("")).cast("binary"), 256).alias("kept_sha256"))

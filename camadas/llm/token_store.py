@@ -70,14 +70,17 @@ class _Vocabulary:
         return self.ids[0][at], np.diff(upto)
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
+def write_tokens(
+    documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, order: tuple[str, ...] = ("doc_id", "text")
+) -> None:
     """documents(doc_id, text) -> a store at ``path``, a folder that must not exist.
 
     ``tokenizer_file`` defines a tokenizer of the ``tokenizers`` library that
     drops white space; no special tokens are added. Each document is closed
-    with ``end_id``; a null text is stored as an empty one. Documents without
-    id come first; rows that share an id follow each other in order of text.
-    Other columns are ignored.
+    with ``end_id``; a null text is stored as an empty one. Documents are stored
+    by the columns of ``order``, nulls first: by default those without id come
+    first and rows that share an id follow each other in order of text. Other
+    columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -105,8 +108,13 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
         if waiting:
             yield closed()
 
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInPandas(segments, SCHEMA).write.parquet(path)
+    places = [f"_order{i}" for i in range(len(order))]
+    rows = documents.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), "text", *[F.col(c).alias(p) for c, p in zip(order, places, strict=True) if c != "text"]
+    )
+    places = ["text" if c == "text" else p for c, p in zip(order, places, strict=True)]
+    placed = rows.repartitionByRange(places[0]).sortWithinPartitions(*places)
+    placed.select("doc_id", "text").mapInPandas(segments, SCHEMA).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
