@@ -18,10 +18,10 @@ import zlib
 
 import numpy as np
 
-BLOCK = 2048
+BLOCK = 1024
 MAGIC = b"IDR1"
 #: Bits of the order-0 frequencies, of the mixed distribution, of a context slot.
-ORDER0, TOTAL, SLOTS = 20, 26, 11
+ORDER0, TOTAL, SLOTS = 20, 26, 10
 _U = np.uint64
 _LOW32 = _U(0xFFFFFFFF)
 

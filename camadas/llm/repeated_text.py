@@ -36,7 +36,7 @@ from camadas.llm.shingles import mixed
 #: Bytes of text in a block, about, and positions hashed at a time.
 BLOCK, STRIDE = 4 << 20, 1 << 17
 #: Bytes of text per bucket of the exchanges, about.
-BUCKET = 32 << 20
+BUCKET = 6 << 20
 TRIGGER = 16
 #: Stands for a missing doc_id: later than every document that has one.
 LAST = (1 << 63) - 1
@@ -244,13 +244,15 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
                 of = block.bucket[block.which[block.entries]]
                 first = np.full(len(block.entries), LAST)
                 np.minimum.at(first, block.entry_of, block.doc[block.phrases])
-                for b in np.unique(of):
-                    own = np.flatnonzero(of == b)
-                    start, count = block.start[block.entries[own]], block.count[block.entries[own]]
-                    yield pd.DataFrame({
-                        "bucket": [b], "block": [row.block], "docs": [_pack(first[own])], "counts": [_pack(count.astype("u1"))],
-                        "data": [_pack(block.data[_runs(start, count + length - 1)])],
-                    })
+                start, count = block.start[block.entries], block.count[block.entries]
+                bounds = np.searchsorted(of, np.arange(buckets + 1))
+                own = np.flatnonzero(np.diff(bounds))
+                parts = [slice(bounds[b], bounds[b + 1]) for b in own]
+                yield pd.DataFrame({
+                    "bucket": own, "block": row.block, "docs": [_pack(first[p]) for p in parts],
+                    "counts": [_pack(count[p].astype("u1")) for p in parts],
+                    "data": [_pack(block.data[_runs(start[p], count[p] + length - 1)]) for p in parts],
+                })
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from camadas.llm.range_coder import decode, encode
 
 #: Ids in a segment, about: what one task holds in memory at a time.
-SEGMENT = 4_000_000
+SEGMENT = 2_000_000
 #: Distinct stretches that a task remembers.
-MEMORY = 1_000_000
+MEMORY = 300_000
 SCHEMA = "part int, place int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
 
 
@@ -98,8 +98,8 @@ def write_tokens(
             })
 
         for batch in batches:
-            for rows in np.array_split(np.arange(len(batch)), -(-len(batch) // 1000)):
-                part = batch.iloc[rows]
+            share = batch["text"].str.len().fillna(0).cumsum() // (SEGMENT // 2)
+            for _, part in batch.groupby(share.to_numpy(), sort=False):
                 ids, lengths = vocabulary.encode(part["text"].tolist())
                 waiting.append(([None if pd.isna(i) else int(i) for i in part["doc_id"]], lengths, ids))
                 if sum(len(w[2]) for w in waiting) >= SEGMENT:
