@@ -90,7 +90,8 @@ def parse(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray,
         begins, count = begins[fine[begins]], count[fine[begins]]
         prints = rolling(part, length)
         content = mixed(prints[begins] + mixed(prints[begins + count - 1] + count.astype(_U)))
-        found.append((begins + at, count, hashes[smallest[begins].astype(np.int64)], content))
+        # Hashed again: the smallest of many are all small, and would share a bucket.
+        found.append((begins + at, count, mixed(hashes[smallest[begins].astype(np.int64)] + _U(1)), content))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, _U), np.zeros(0, _U)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
