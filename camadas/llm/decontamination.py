@@ -114,10 +114,17 @@ def _occurrences(own: Column, proposal: Column, length: int) -> Column:
         proposal["words"],
         lambda w, i: F.when(F.get(own, (i + proposal["shift"]).cast("int")) == w, "1").otherwise("0"),
     ), "")
-    starts = F.filter(F.sequence(F.lit(0), n - span), lambda i: F.substr(same, i + 1, span) == F.repeat(F.lit("1"), span))
+    full = F.repeat(F.lit("1"), span)
+
+    def starts(flags: Column) -> Column:
+        return F.when(F.contains(flags, full), F.transform(
+            F.filter(F.sequence(F.lit(0), n - span), lambda i: F.substr(flags, i + 1, span) == full),
+            lambda i: (i + proposal["shift"]).cast("int"),
+        )).otherwise(F.array().cast("array<int>"))
+
+    # As the only element of an array, the comparison is made once, not for every start.
     return F.struct(
-        proposal["item_id"].alias("item_id"), span.alias("span"),
-        F.transform(starts, lambda i: (i + proposal["shift"]).cast("int")).alias("starts"),
+        proposal["item_id"].alias("item_id"), span.alias("span"), F.transform(F.array(same), starts)[0].alias("starts")
     )
 
 
