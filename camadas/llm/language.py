@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from camadas.llm.shared import broadcast_if_small
+
 UNDETERMINED = "und"
 #: Characters parsed as one block; a phrase ends at the end of its block.
 BLOCK = 512
@@ -103,7 +105,7 @@ def fit(labelled: DataFrame, sample_chars: int = 40_000, excerpt_chars: int = 50
     chosen = F.pmod(F.xxhash64("text"), F.lit(grain)) < F.lit(wanted * grain) / F.col("n")
     spot = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
     excerpts = (
-        rows.join(counts, F.col("lang") == F.col("_lang")).where(chosen)
+        rows.join(broadcast_if_small(counts), F.col("lang") == F.col("_lang")).where(chosen)
         .groupBy("lang", F.xxhash64("text").alias("h"))
         .agg(F.first(F.substr("text", spot.cast("int"), F.lit(excerpt_chars))).alias("excerpt"))
         .toPandas().sort_values(["lang", "h"])
