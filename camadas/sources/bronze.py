@@ -25,19 +25,24 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def register_source(spark: SparkSession, data_dir: str, name: str, database: str = "bronze") -> str:
     """Declare ``data_dir/name.parquet`` as the catalog table ``database.name``.
 
-    An existing entry is re-pointed when its location differs. Returns the
-    qualified table name.
+    An existing entry is re-pointed when its location differs, declared again
+    when the files' columns differ, and always refreshed, so files that landed
+    since the last read are seen. Returns the qualified table name.
     """
     ensure_database(spark, database)
     table = f"{database}.{name}"
     path = source_path(data_dir, name)
     if spark.catalog.tableExists(table):
-        loc = table_location(spark, table) or ""
-        if loc.replace("file:", "").rstrip("/") != path.replace("file:", "").rstrip("/"):
-            spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {quote(table)}")
-    else:
+        spark.sql(f"REFRESH TABLE {quote(table)}")
+        if spark.table(table).schema.simpleString() != spark.read.parquet(path).schema.simpleString():
+            spark.sql(f"DROP TABLE {quote(table)}")
+    if not spark.catalog.tableExists(table):
         spark.sql(f"CREATE TABLE {quote(table)} USING parquet LOCATION '{path}'")
+        return table
+    loc = table_location(spark, table) or ""
+    if loc.replace("file:", "").rstrip("/") != path.replace("file:", "").rstrip("/"):
+        spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {quote(table)}")
     return table
 
 

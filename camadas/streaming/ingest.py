@@ -35,27 +35,30 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, max_files_per_t
     return reader.parquet(path[:-1] + f"[{path[-1]}]")
 
 
-CHECKPOINT_PROPERTY = "camadas.stream.checkpoint"
+RUN_PROPERTY = "camadas.stream.run"
 
 
-def checkpoint_for(spark: SparkSession, table: str, job: str, data_dir: str) -> str:
-    """The checkpoint a stream feeding ``table`` resumes from.
+def checkpoint_for(
+    spark: SparkSession, tables: list[str], job: str, data_dir: str, name: str, handle: Callable[[DataFrame, int], None]
+) -> str:
+    """The checkpoint from which a stream feeding ``tables`` resumes.
 
-    A stream resumes only from the checkpoint recorded on its table. When
-    the table is absent (say, a new catalog), a fresh checkpoint starts and
-    every file is read again; batch functions are idempotent, so this can
-    never skip data that the table lacks.
+    The first table carries the id of the run whose checkpoint matches what
+    the tables hold. Without it (say, in a new catalog) all tables start again,
+    empty and with the id of a new run, before any file is read. A stream that
+    stops at any point therefore resumes where it was and never skips data.
     """
-    if table_kind(spark, table) == "table":
-        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-        if CHECKPOINT_PROPERTY in props:
-            return props[CHECKPOINT_PROPERTY]
-    return f"{storage_root(spark)}/streams/{job}_{state_suffix(data_dir)}/{uuid.uuid4().hex}"
-
-
-def remember_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
-    if table_kind(spark, table) == "table":
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')")
+    main = tables[0]
+    run = None
+    if table_kind(spark, main) == "table":
+        run = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {main}").collect()}.get(RUN_PROPERTY)
+    if run is None:
+        run = uuid.uuid4().hex
+        for table in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        handle(spark.createDataFrame([], spark.read.parquet(source_path(data_dir, name)).schema), -1)
+        spark.sql(f"ALTER TABLE {main} SET TBLPROPERTIES ('{RUN_PROPERTY}' = '{run}')")
+    return f"{storage_root(spark)}/streams/{job}_{state_suffix(data_dir)}/{run}"
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -132,12 +135,8 @@ def appointments_stream_ingest(spark: SparkSession, data_dir: str, max_files_per
         merge_latest(batch.where(F.col("id").isNotNull()).select(*CURRENT_COLUMNS), current, ["id"], "_loaded_at")
 
     ensure_database(spark, "stream")
-    checkpoint = checkpoint_for(spark, current, "appointments_ingest", data_dir)
+    checkpoint = checkpoint_for(spark, [current, quarantine], "appointments_ingest", data_dir, S.APPOINTMENTS, handle)
     run_available(stream_source(spark, data_dir, S.APPOINTMENTS, max_files_per_trigger), handle, checkpoint)
-    remember_checkpoint(spark, current, checkpoint)
-    if table_kind(spark, current) != "table":
-        schema = spark.read.parquet(source_path(data_dir, S.APPOINTMENTS)).select(*CURRENT_COLUMNS).schema
-        replace_table(spark.createDataFrame([], schema), current)
     return read_table(spark, current)
 
 
@@ -152,12 +151,8 @@ def job_postings_stream_ingest(spark: SparkSession, data_dir: str, max_files_per
         append_new_rows(batch, table, POSTING_COLUMNS, "id")
 
     ensure_database(spark, "stream")
-    checkpoint = checkpoint_for(spark, table, "postings_ingest", data_dir)
+    checkpoint = checkpoint_for(spark, [table], "postings_ingest", data_dir, S.POSTINGS, handle)
     run_available(stream_source(spark, data_dir, S.POSTINGS, max_files_per_trigger), handle, checkpoint)
-    remember_checkpoint(spark, table, checkpoint)
-    if table_kind(spark, table) != "table":
-        schema = spark.read.parquet(source_path(data_dir, S.POSTINGS)).select(*POSTING_COLUMNS).schema
-        replace_table(spark.createDataFrame([], schema), table)
     return read_table(spark, table).select("id", "nome_da_vaga", "quantidade_vagas", "data_publicada", "created_at", "_scrape_run")
 
 
@@ -187,12 +182,8 @@ def api_responses_stream_decode(spark: SparkSession, data_dir: str, max_files_pe
                         ["response_id", "record_no", "run_id", "row_id", "nome", "status"], "response_id")
 
     ensure_database(spark, "stream")
-    checkpoint = checkpoint_for(spark, records_table, "api_decode", data_dir)
+    checkpoint = checkpoint_for(spark, [records_table, quarantine], "api_decode", data_dir, S.API_RESPONSES, handle)
     run_available(stream_source(spark, data_dir, S.API_RESPONSES, max_files_per_trigger), handle, checkpoint)
-    remember_checkpoint(spark, records_table, checkpoint)
-    if table_kind(spark, records_table) != "table":
-        schema = decoded_records(spark.read.parquet(source_path(data_dir, S.API_RESPONSES))).schema
-        replace_table(spark.createDataFrame([], schema), records_table)
     return read_table(spark, records_table)
 
 
@@ -234,17 +225,10 @@ def appointments_hourly_windows(spark: SparkSession, data_dir: str, max_files_pe
         )
 
     ensure_database(spark, "stream")
-    checkpoint = checkpoint_for(spark, tallies, "hourly_windows", data_dir)
+    checkpoint = checkpoint_for(spark, [tallies, pairs], "hourly_windows", data_dir, S.APPOINTMENTS, handle)
     run_available(stream_source(spark, data_dir, S.APPOINTMENTS, max_files_per_trigger), handle, checkpoint)
-    remember_checkpoint(spark, tallies, checkpoint)
-    if table_kind(spark, tallies) != "table":
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, n_appointments bigint, n_late bigint")
     counts = read_table(spark, tallies).groupBy("window_start", "window_end").agg(F.sum("n_late").alias("n_late"))
-    ids = (
-        read_table(spark, pairs).groupBy("window_start").agg(F.count(F.lit(1)).alias("n_appointments"))
-        if table_kind(spark, pairs) == "table"
-        else spark.createDataFrame([], "window_start timestamp, n_appointments bigint")
-    )
+    ids = read_table(spark, pairs).groupBy("window_start").agg(F.count(F.lit(1)).alias("n_appointments"))
     return counts.join(ids, "window_start", "left").select(
         "window_start",
         "window_end",

@@ -1,6 +1,7 @@
 """Streaming jobs: any split into micro-batches and a stop/restart give the
 same final tables as the batch answer."""
 
+import pytest
 import os
 import shutil
 
@@ -81,3 +82,24 @@ def test_stream_rebuilds_when_catalog_forgets_its_table(spark, odd, tmp_path):
     spark.sql(f"DROP TABLE stream.agenda_medica_{ingest.state_suffix(data_dir)}")
     again = _rows(ingest.appointments_stream_ingest(spark, data_dir))
     assert again == first
+
+
+def test_stream_resumes_after_a_stop(spark, odd, tmp_path, monkeypatch):
+    """A stream that stops inside its first run continues where it was."""
+    source = spark.read.parquet(f"{odd}/bronze_agenda_medica.parquet")
+    source.repartition(4).write.parquet(f"{tmp_path}/bronze_agenda_medica.parquet")
+    expected = sorted(map(tuple, ingest.appointments_hourly_windows(spark, odd).collect()))
+    real, calls = ingest.replace_batch_rows, []
+
+    def stops(rows, table, batch_id):
+        real(rows, table, batch_id)
+        calls.append(batch_id)
+        if len(calls) == 3:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(ingest, "replace_batch_rows", stops)
+    with pytest.raises(Exception, match="stopped for the test"):
+        ingest.appointments_hourly_windows(spark, str(tmp_path), max_files_per_trigger=1)
+    monkeypatch.undo()
+    again = ingest.appointments_hourly_windows(spark, str(tmp_path), max_files_per_trigger=2)
+    assert sorted(map(tuple, again.collect())) == expected
