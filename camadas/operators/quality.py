@@ -4,6 +4,8 @@ block nothing; only :func:`check_contract` raises, because it gates writes."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -99,14 +101,16 @@ def source_freshness(
     warn_hours: int = 24,
     error_hours: int = 48,
 ) -> DataFrame:
-    """Grade each source by the age of its newest load at ``as_of``.
+    """Grade each source by the age of its newest load at ``as_of``, a UTC
+    instant as text or datetime.
 
     'error' if older than ``error_hours``, 'warn' if older than
     ``warn_hours``, else 'pass'; both bounds are strict. An empty source is
     'error' with NULL age. Each source costs one global max aggregate.
     """
     parts = []
-    as_of_col = F.lit(as_of).cast("timestamp")
+    instant = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(as_of)
+    as_of_col = F.lit(instant if instant.tzinfo else instant.replace(tzinfo=UTC))
     for name, df in sources.items():
         parts.append(
             df.agg(F.max(loaded_at[name]).alias("max_loaded_at"))
@@ -115,14 +119,15 @@ def source_freshness(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    age = F.floor((F.unix_micros(as_of_col) - F.unix_micros("max_loaded_at")) / F.lit(1_000_000)).cast("bigint")
+    micros = F.unix_micros(as_of_col) - F.unix_micros("max_loaded_at")
+    age = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return out.select(
         "source",
         "max_loaded_at",
         age.alias("age_seconds"),
         F.when(F.col("max_loaded_at").isNull(), F.lit("error"))
-        .when(age > error_hours * 3600, F.lit("error"))
-        .when(age > warn_hours * 3600, F.lit("warn"))
+        .when(micros > error_hours * 3_600_000_000, F.lit("error"))
+        .when(micros > warn_hours * 3_600_000_000, F.lit("warn"))
         .otherwise(F.lit("pass"))
         .alias("status"),
     )

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from camadas.functions.dates import parse_month_first, utc_date
 from camadas.functions.text import blank_to_null, name_key, nfc_trim_lower, trim_ws
 from camadas.operators.graph import chain_depth, descendant_counts
+from camadas.operators.merge import state_suffix
 from camadas.operators.projection import cast_to_string, drop_columns, fill_null_cast_int, rename_columns
 from camadas.operators.sinks import (
     append_by_name,
@@ -31,7 +32,7 @@ from camadas.plans import schemas as S
 from camadas.plans.reference_sql import trim_ws_sql as _tw
 from camadas.sources import api
 from camadas.sources.bronze import read_source
-from camadas.storage import storage_root
+from camadas.storage import read_table, storage_root, table_kind
 
 QUARANTINE_TABLE = "bronze.api_responses_quarantine"
 LENIENT_EMPLOYEE_TABLE = "bronze.bronze_cadastro_funcionarios_lenient"
@@ -170,7 +171,7 @@ def employees_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     Each run stages into a fresh folder under the shared storage root; the
     read-back keeps quotes, commas, line breaks, spaces and leading zeros.
     """
-    rows = api.employee_columns(api.records(responses(spark, data_dir)), keep=["response_id"])
+    rows = api.employee_columns(api.records(responses(spark, data_dir)), keep=["response_id"], as_text=True)
     text = rows.select(*[F.col(c).cast("string").alias(c) for c in rows.columns])
     path = f"{storage_root(spark)}/staging/cadastro_funcionarios_csv/run-{uuid.uuid4().hex}"
     csv_stage_write(text, path)
@@ -178,20 +179,19 @@ def employees_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employees_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each fetch run's records to a history table, in run order.
+    """Append the fetch runs that the history table lacks, in one append.
 
-    The table starts empty; each run is one append matched by column name,
-    so earlier runs are never rewritten.
+    Each data folder has its own history, created once and never emptied, so
+    runs stay when the input later holds only newer ones.
     """
-    resp = responses(spark, data_dir)
-    recs = api.records(resp)
+    table = f"{HISTORY_TABLE}_{state_suffix(data_dir)}"
+    recs = api.records(responses(spark, data_dir))
     cols = api.employee_columns(recs, keep=["run_id", "requested_at"]).withColumnRenamed("id", "row_id")
-    empty = spark.createDataFrame([], cols.schema)
-    materialize_table(empty, HISTORY_TABLE)
-    run_ids = [r.run_id for r in api.ok_responses(resp).select("run_id").distinct().orderBy("run_id").collect()]
-    for run_id in run_ids:
-        append_by_name(cols.where(F.col("run_id") == run_id), HISTORY_TABLE)
-    return spark.table(HISTORY_TABLE).select(
+    if table_kind(spark, table) != "table":
+        materialize_table(spark.createDataFrame([], cols.schema), table)
+    held = read_table(spark, table).select("run_id").distinct()
+    append_by_name(cols.join(held, "run_id", "left_anti").select(*cols.columns), table)
+    return read_table(spark, table).select(
         "run_id", "requested_at", "row_id", "nome", "status", "fim_da_jornada", "quantos"
     )
 
@@ -457,12 +457,10 @@ def _employee_select_sql(as_text: bool = False, rename: dict[str, str] | None =
     for name, dtype in S.EMPLOYEE_COLUMNS:
         label = by_column.get(name)
         value = f"nullif({json_label_sql(label)}, '')" if label else "CAST(NULL AS VARCHAR)"
-        if dtype == "bigint":
+        if dtype == "bigint" and not as_text:
             value = f"CAST(trunc(TRY_CAST(trim({value}) AS DECIMAL(38, 9))) AS BIGINT)"
             if name == "quantos":
                 value = f"coalesce({value}, 0)"
-            if as_text:
-                value = f"CAST({value} AS VARCHAR)"
         parts.append(f'{value} AS "{rename.get(name, name)}"')
     return ", ".join(parts)
 

@@ -322,7 +322,7 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str, as_of: str = FRESHNE
         detail = ", ".join(f"{k}={v}" for k, v in sorted(grades.items()))
         stages.append(("freshness", {"pass": "ok", "warn": "warn", "error": "warn"}[worst], detail))
     except Exception as exc:
-        stages.append(("freshness", "failed", str(exc)[:200]))
+        stages.append(("freshness", "failed", str(exc)))
         for name in ("employees_load", "build", "tests"):
             stages.append((name, "skipped", "freshness check failed"))
         return spark.createDataFrame(stages, "stage string, status string, detail string")
@@ -331,7 +331,7 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str, as_of: str = FRESHNE
         n = employees.employees_bronze_reload(spark, data_dir).count()
         stages.append(("employees_load", "ok", f"{n} rows loaded"))
     except Exception as exc:
-        stages.append(("employees_load", "failed", str(exc).splitlines()[0][:200]))
+        stages.append(("employees_load", "failed", str(exc)))
 
     built = build_warehouse(spark, data_dir, database)
     failed = [f"{db}.{alias}" for db, alias, _, ok in built if not ok]

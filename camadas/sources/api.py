@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from camadas.plans.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_LABELS
 
-RECORDS_TYPE = "array<map<string,string>>"
+RECORD_TYPE = "map<string,string>"
 
 
 def _is_json_array(body: Column) -> Column:
-    """True when ``body`` is a complete JSON array (NULL-safe)."""
-    t = F.trim(body)
-    return F.coalesce(
-        F.json_array_length(body).isNotNull() & t.startswith("[") & t.endswith("]"),
-        F.lit(False),
-    )
+    """True when ``body`` is one complete JSON array and nothing else (NULL-safe).
+
+    JSON functions stop reading where their value ends. Set inside an array and
+    inside an object, the text parses as one element of both only when nothing
+    but white space surrounds it.
+    """
+    element = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    value = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}")))) == 1
+    return F.coalesce(F.json_array_length(body).isNotNull() & element & value, F.lit(False))
 
 
 def outcome(status_code: Column, body: Column) -> Column:
@@ -60,11 +63,12 @@ def records(responses: DataFrame) -> DataFrame:
     """One row per record of every ok response.
 
     Columns: response_id, run_id, requested_at, record_no (1-based), rec
-    (map of label -> value text; JSON null gives a NULL value).
+    (map of label -> value text; JSON null gives a NULL value). An element
+    that is no object is left out; the page's other records keep their numbers.
     """
     ok = ok_responses(responses).select(
         "response_id", "run_id", "requested_at",
-        F.from_json("body", RECORDS_TYPE).alias("recs"),
+        F.from_json("body", "array<string>").alias("recs"),
     )
     return ok.select(
         "response_id", "run_id", "requested_at",
@@ -72,8 +76,8 @@ def records(responses: DataFrame) -> DataFrame:
     ).select(
         "response_id", "run_id", "requested_at",
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
-        "rec",
-    )
+        F.from_json("rec", RECORD_TYPE).alias("rec"),
+    ).where(F.col("rec").isNotNull())
 
 
 def fields(recs: DataFrame) -> DataFrame:
@@ -96,22 +100,23 @@ def whole_number(text: Column) -> Column:
     return F.trim(text).try_cast("decimal(38,9)").cast("bigint")
 
 
-def employee_columns(recs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def employee_columns(recs: DataFrame, keep: list[str] | None = None, as_text: bool = False) -> DataFrame:
     """Map records to the 44 bronze employee columns by the label map.
 
     Absent labels and blank values are NULL; ``cat_pag`` has no label and is
     NULL; integer columns parse whole numbers and a NULL ``quantos`` becomes 0.
     Other values stay exactly as sent. ``keep`` lists record-level columns to
-    carry in front (such as ``response_id``).
+    carry in front (such as ``response_id``). ``as_text`` leaves every column
+    as the text that was sent.
     """
     by_column = {col: label for label, col in EMPLOYEE_LABELS.items()}
     out = [F.col(c) for c in (keep or [])]
     for name, dtype in EMPLOYEE_COLUMNS:
         label = by_column.get(name)
         v = label_value(label) if label else F.lit(None).cast("string")
-        if dtype == "bigint":
+        if dtype == "bigint" and not as_text:
             v = whole_number(v)
             if name == "quantos":
                 v = F.coalesce(v, F.lit(0).cast("bigint"))
-        out.append(v.cast(dtype).alias(name))
+        out.append(v.cast("string" if as_text else dtype).alias(name))
     return recs.select(*out)

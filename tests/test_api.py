@@ -5,6 +5,8 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from camadas.plans import employees
 from camadas.plans import schemas as S
 from camadas.sources import api
@@ -94,3 +96,14 @@ def test_operator_chain_equals_direct_mapping(spark, odd, sf001):
         direct = api.employee_columns(recs)
         assert chained.schema.simpleString() == direct.schema.simpleString()
         assert chained.exceptAll(direct).count() == 0 and direct.exceptAll(chained).count() == 0
+
+
+def test_pages_are_judged_as_whole_texts(spark):
+    """White space may surround an array, other text may not; a stray element costs only itself."""
+    bodies = ['[{"a":"1"}]\n', '[{"a":"1"}] junk]', '[{"a":"1"}]}', '[{"a":"1"}]]', '[{"a":"1"},2]', "[]", '{"a":"1"}', "[1", None]
+    pages = spark.createDataFrame(
+        [(i, 1, 200, b) for i, b in enumerate(bodies)], "response_id long, run_id long, status_code int, body string"
+    ).withColumn("requested_at", F.current_timestamp())
+    found = [r.outcome for r in api.triage(pages).orderBy("response_id").collect()]
+    assert found == ["ok", "json_error", "json_error", "json_error", "ok", "ok", "json_error", "json_error", "json_error"]
+    assert sorted((r.response_id, r.rec["a"]) for r in api.records(pages).collect()) == [(0, "1"), (4, "1")]
