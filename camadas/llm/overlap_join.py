@@ -142,10 +142,11 @@ def overlap_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     docs = documents.select("doc_id", "text", order_hash("doc_id", "text").alias("row_key"))
     sets = materialized(docs.select("doc_id", "row_key", routed("text").alias("s")).select("doc_id", "row_key", "s.*"))
     distinct = sets.where("n > 0").dropDuplicates(["node"])
-    parts = distinct.select("node", "row_key", "n", F.explode("parts").alias("part"))
+    parts = distinct.select("node", F.explode("parts").alias("part"))
     shared = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top")
     meetings = materialized(
-        parts.join(shared.select("part", "hub"), "part").select("hub", "node", "row_key", "n").distinct()
+        parts.join(shared.select("part", "hub"), "part").select("hub", "node").distinct()
+        .join(distinct.select("node", "row_key", "n"), "node")
     )
     chunks = meetings.groupBy("hub").agg(F.count(F.lit(1)).alias("met"), F.ceil(F.sum("n") / CHUNK).alias("chunks"))
     everywhere = F.pmod(F.xxhash64("node", F.lit(1)), "met") < COMMON
