@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from camadas.llm.shared import materialized, order_hash, stream_groups
+from camadas.llm.shared import broadcast_if_small, materialized, order_hash, stream_groups
 from camadas.llm.shingles import mixed, shingle_sets
 from camadas.operators.graph import connected_components
 
@@ -130,23 +130,32 @@ def overlap_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     doc_id and text. Other columns are ignored.
     """
 
-    @F.pandas_udf("n bigint, node bigint, parts array<bigint>")
-    def routed(text: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("n bigint, node bigint")
+    def measured(text: pd.Series) -> pd.DataFrame:
         sets = shingle_sets(text.tolist(), words)
         whole = np.array([mixed(s).sum(dtype=np.uint64) if len(s) else 0 for s in sets], np.uint64)
-        return pd.DataFrame({
-            "n": [len(s) for s in sets], "node": whole.view(np.int64),
-            "parts": [part_hashes(s, percent).view(np.int64) for s in sets],
-        })
+        return pd.DataFrame({"n": [len(s) for s in sets], "node": whole.view(np.int64)})
+
+    @F.pandas_udf("array<bigint>")
+    def routed(text: pd.Series) -> pd.Series:
+        return pd.Series([part_hashes(s, percent).view(np.int64) for s in shingle_sets(text.tolist(), words)])
 
     docs = documents.select("doc_id", "text", order_hash("doc_id", "text").alias("row_key"))
-    sets = materialized(docs.select("doc_id", "row_key", routed("text").alias("s")).select("doc_id", "row_key", "s.*"))
-    distinct = sets.where("n > 0").dropDuplicates(["node"])
-    parts = distinct.select("node", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top")
+    sets = materialized(docs.select("doc_id", "row_key", measured("text").alias("s")).select("doc_id", "row_key", "s.*"))
+    nodes = materialized(sets.where("n > 0").groupBy("node").agg(
+        F.min("row_key").alias("row_key"), F.max("n").alias("n"), F.min("doc_id").alias("smallest")
+    ))
+    # Only one text of each set is taken apart, and its parts are shuffled once.
+    chosen = broadcast_if_small(nodes.select("node", F.col("row_key").alias("_key")))
+    parts = (
+        docs.join(chosen, F.col("row_key") == F.col("_key")).select("node", routed("text").alias("parts"))
+        .select("node", F.explode("parts").alias("part"))
+    )
+    alike = Window.partitionBy("part")
     meetings = materialized(
-        parts.join(shared.select("part", "hub"), "part").select("hub", "node").distinct()
-        .join(distinct.select("node", "row_key", "n"), "node")
+        parts.select("node", F.min("node").over(alike).alias("hub"), F.max("node").over(alike).alias("top"))
+        .where("hub < top").select("hub", "node").distinct()
+        .join(nodes.select("node", "row_key", "n"), "node")
     )
     chunks = meetings.groupBy("hub").agg(F.count(F.lit(1)).alias("met"), F.ceil(F.sum("n") / CHUNK).alias("chunks"))
     everywhere = F.pmod(F.xxhash64("node", F.lit(1)), "met") < COMMON
@@ -163,7 +172,6 @@ def overlap_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         return materialized(_links(with_text, words, percent))
 
     links = linked(dealt)
-    nodes = materialized(sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("smallest")))
     labels = connected_components(nodes, links)
     rest = _unresolved(dealt, labels)
     if not rest.isEmpty():
