@@ -5,44 +5,31 @@ doubled spaces and accent forms (precomposed or decomposed). A *name key* is
 the text after Unicode NFC, trimming, collapsing white-space runs to one
 space and lower-casing.
 
-Spark SQL has no normalization function, so NFC is done for the accented
-Latin-1 letters, those of Portuguese, Spanish, French and German text: each
-decomposed pair (base letter + one combining mark) is replaced by its
-precomposed letter. The pairs are derived from the Unicode database. A
-letter carrying two marks, or composing outside Latin-1 (such as e with a
-tilde), stays decomposed, which Portuguese text never needs. The
-replacement only runs on values that hold a combining mark (a ``CASE``
-branch), so plain text pays one regex test. It stays a deterministic
-built-in expression, so Catalyst can still push filters through it and use
-it inside aggregates; calling a JVM normalizer through ``reflect`` would not.
+Spark SQL has no normalization function. Text below U+0300, which holds all
+precomposed letters of Portuguese, is in NFC already and stays in the JVM; only
+other values are sent to a vectorized function, as NULL otherwise.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Combining diacritical marks block.
 COMBINING_MARKS = "[\\u0300-\\u036f]"
-# Latin letters considered for accent removal (Latin-1 Supplement and
-# Latin Extended-A) and for composition (Latin-1 Supplement).
+# Holds a character that NFC may change.
+_MAY_COMPOSE = "[^\\x00-\\x{2FF}]"
+# Latin letters considered for accent removal (Latin-1 Supplement and Latin Extended-A).
 _LATIN_RANGE = range(0x00C0, 0x0180)
-_COMPOSE_RANGE = range(0x00C0, 0x0100)
 
 
-def _single_mark_pairs() -> list[tuple[str, str]]:
-    """(decomposed, precomposed) for lower-case Latin-1 letters with one mark."""
-    pairs = []
-    for cp in _COMPOSE_RANGE:
-        ch = chr(cp)
-        if ch != ch.lower():
-            continue
-        nfd = unicodedata.normalize("NFD", ch)
-        if len(nfd) == 2 and unicodedata.combining(nfd[1]):
-            pairs.append((nfd, ch))
-    return pairs
+@F.pandas_udf(StringType())
+def _nfc(text: pd.Series) -> pd.Series:
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
 
 
 def _accent_table() -> tuple[str, str]:
@@ -57,17 +44,12 @@ def _accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_PAIRS = _single_mark_pairs()
 _ACCENT_SRC, _ACCENT_DST = _accent_table()
 
 
 def nfc_lower(c: Column) -> Column:
-    """Lower-case, then compose decomposed accents (NFC for Latin-1 letters)."""
-    low = F.lower(c)
-    composed = low
-    for decomposed, precomposed in _PAIRS:
-        composed = F.replace(composed, F.lit(decomposed), F.lit(precomposed))
-    return F.when(low.rlike(COMBINING_MARKS), composed).otherwise(low)
+    """Unicode NFC, then lower-case."""
+    return F.lower(F.coalesce(_nfc(F.when(c.rlike(_MAY_COMPOSE), c)), c))
 
 
 def collapse_spaces(c: Column) -> Column:

@@ -1,7 +1,12 @@
-"""Names of the runnable jobs, for the command line."""
+"""The runnable jobs by name, for the command line.
+
+A job is a public function of the modules below that takes a session and a
+data folder, needs nothing else and returns a DataFrame.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,99 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from camadas.plans import appointments, classify, employees, forecast, models, patients, postings, warehouse
 from camadas.streaming import ingest
 
-# Job name -> function of (spark, data_dir).
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "silver_appointments": models.silver_appointments,
-    "silver_patients": models.silver_patients,
-    "silver_doctors": models.silver_doctors,
-    "silver_job_postings": models.silver_job_postings,
-    "gold_appointments": models.gold_appointments,
-    "gold_patients": models.gold_patients,
-    "gold_doctors": models.gold_doctors,
-    "gold_job_postings": models.gold_job_postings,
-    "warehouse_build": warehouse.warehouse_build,
-    "warehouse_tests": warehouse.warehouse_tests,
-    "layer_routing": warehouse.layer_routing,
-    "typed_table_load": warehouse.typed_table_load,
-    "source_freshness": warehouse.source_freshness,
-    "null_key_rows": warehouse.null_key_rows,
-    "null_key_filter": warehouse.null_key_filter,
-    "repeated_key_values": warehouse.repeated_key_values,
-    "primary_key_violations": warehouse.primary_key_violations,
-    "contract_schema_report": warehouse.contract_schema_report,
-    "column_null_profile": warehouse.column_null_profile,
-    "api_response_triage": employees.api_response_triage,
-    "api_records_decode": employees.api_records_decode,
-    "api_field_discovery": employees.api_field_discovery,
-    "api_unknown_labels": employees.api_unknown_labels,
-    "api_missing_labels": employees.api_missing_labels,
-    "employees_bronze_reload": employees.employees_bronze_reload,
-    "employees_bronze_load_quarantine": employees.employees_bronze_load_quarantine,
-    "employees_csv_stage": employees.employees_csv_stage,
-    "employees_history_append": employees.employees_history_append,
-    "employees_latest_state": employees.employees_latest_state,
-    "employees_field_changes": employees.employees_field_changes,
-    "employees_headcount_by_area": employees.employees_headcount_by_area,
-    "employees_monthly_exits": employees.employees_monthly_exits,
-    "employees_tenure_check": employees.employees_tenure_check,
-    "appointments_late_arrivals": appointments.appointments_late_arrivals,
-    "appointments_daily_revenue": appointments.appointments_daily_revenue,
-    "appointments_by_doctor": appointments.appointments_by_doctor,
-    "revenue_by_specialty": appointments.revenue_by_specialty,
-    "unmatched_doctor_names": appointments.unmatched_doctor_names,
-    "doctor_running_revenue": appointments.doctor_running_revenue,
-    "doctor_busiest_days": appointments.doctor_busiest_days,
-    "appointments_weekday_hour": appointments.appointments_weekday_hour,
-    "appointment_lead_time_stats": appointments.appointment_lead_time_stats,
-    "appointment_price_outliers": appointments.appointment_price_outliers,
-    "appointment_price_quantiles": appointments.appointment_price_quantiles,
-    "doctor_heavy_hitters": appointments.doctor_heavy_hitters,
-    "appointment_validation": appointments.appointment_validation,
-    "doctor_appointments_lookup": appointments.doctor_appointments_lookup,
-    "doctor_activity_summary": appointments.doctor_activity_summary,
-    "gold_appointments_current": appointments.gold_appointments_current,
-    "appointments_upsert_merge": appointments.appointments_upsert_merge,
-    "doctors_upsert_merge": appointments.doctors_upsert_merge,
-    "cpf_validation": patients.cpf_validation,
-    "patients_duplicate_people": patients.patients_duplicate_people,
-    "patients_by_state": patients.patients_by_state,
-    "patients_age_bands": patients.patients_age_bands,
-    "patient_email_domains": patients.patient_email_domains,
-    "patients_pii_masked": patients.patients_pii_masked,
-    "patients_new_per_month": patients.patients_new_per_month,
-    "patient_contact_completeness": patients.patient_contact_completeness,
-    "patients_distinct_approx": patients.patients_distinct_approx,
-    "patients_fuzzy_duplicates": patients.patients_fuzzy_duplicates,
-    "patients_upsert_merge": patients.patients_upsert_merge,
-    "patients_history_snapshot": patients.patients_history_snapshot,
-    "gold_patients_current": patients.gold_patients_current,
-    "job_postings_latest": postings.job_postings_latest,
-    "job_postings_listing_spans": postings.job_postings_listing_spans,
-    "job_postings_daily_changes": postings.job_postings_daily_changes,
-    "job_postings_by_area_month": postings.job_postings_by_area_month,
-    "top_hiring_companies": postings.top_hiring_companies,
-    "vacancy_text_mismatch": postings.vacancy_text_mismatch,
-    "companies_per_month_approx": postings.companies_per_month_approx,
-    "job_title_counts": postings.job_title_counts,
-    "work_mode_share": postings.work_mode_share,
-    "gold_job_postings_lenient": postings.gold_job_postings_lenient,
-    "gold_job_postings_current": postings.gold_job_postings_current,
-    "appointments_stream_ingest": ingest.appointments_stream_ingest,
-    "job_postings_stream_ingest": ingest.job_postings_stream_ingest,
-    "api_responses_stream_decode": ingest.api_responses_stream_decode,
-    "appointments_hourly_windows": ingest.appointments_hourly_windows,
-    "employees_management_depth": employees.employees_management_depth,
-    "employees_referral_reach": employees.employees_referral_reach,
-    "seniority_classifier": classify.seniority_classifier,
-    "job_title_clusters": postings.job_title_clusters,
-    "appointments_demand_forecast": forecast.appointments_demand_forecast,
-    "warehouse_daily_run": warehouse.warehouse_daily_run,
-    "appointments_price_revisions": appointments.appointments_price_revisions,
-    "doctor_specialty_changes": appointments.doctor_specialty_changes,
-    "patients_field_changes": patients.patients_field_changes,
-    "doctor_homonyms": appointments.doctor_homonyms,
-}
+MODULES = (appointments, classify, employees, forecast, models, patients, postings, warehouse, ingest)
+
+
+def _is_job(function: Callable, module) -> bool:
+    if not inspect.isfunction(function) or function.__module__ != module.__name__ or function.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(function)
+    needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return needed == ["spark", "data_dir"] and signature.return_annotation in (DataFrame, "DataFrame")
 
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    return dict(JOBS)
+    """Job name -> function of (spark, data_dir)."""
+    return {name: f for module in MODULES for name, f in vars(module).items() if _is_job(f, module)}

@@ -4,40 +4,26 @@
 column. It is a ``row_number() = 1`` window, which Spark plans with a partial
 ``WindowGroupLimit`` before the shuffle: each map task keeps one row per key,
 so a hot key never ships more than one row per task. Rows tied on the
-ordering column are broken by the remaining columns, so the pick is
-deterministic and exact copies collapse to one row.
+ordering column are broken by the other columns asked for, so the pick is
+deterministic, exact copies collapse to one row and no other column is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    df: DataFrame,
-    keys: list[str],
-    order_by: str,
-    drop_null_keys: bool = True,
-) -> DataFrame:
-    """One row per key: the row with the greatest ``order_by`` value."""
-    if drop_null_keys:
-        cond = None
-        for k in keys:
-            c = F.col(k).isNotNull()
-            cond = c if cond is None else cond & c
-        df = df.where(cond)
+def latest_per_key(df: DataFrame, keys: list[str], order_by: str, columns: Collection[str] = ()) -> DataFrame:
+    """One row per key without NULLs: the row with the greatest ``order_by``.
+
+    Returns the keys, ``order_by`` and ``columns``; every column when none are named.
+    """
+    if columns:
+        df = df.select(*[c for c in df.columns if c in {*keys, order_by, *columns}])
+    df = df.dropna(subset=keys)
     tiebreak = [F.col(c).desc_nulls_last() for c in df.columns if c not in keys and c != order_by]
     w = Window.partitionBy(*keys).orderBy(F.col(order_by).desc_nulls_last(), *tiebreak)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def latest_sql(table: str, keys: str, order_by: str, columns: list[str], where: str | None = None) -> str:
-    """DuckDB/ANSI SQL of :func:`latest_per_key` over ``columns`` of ``table``."""
-    tiebreak = ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in keys.split(", ") and c != order_by)
-    cond = where or " AND ".join(f"{k} IS NOT NULL" for k in keys.split(", "))
-    return (
-        f"SELECT {', '.join(columns)} FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
-        f"ORDER BY {order_by} DESC NULLS LAST{', ' + tiebreak if tiebreak else ''}) AS _rn "
-        f"FROM {table} WHERE {cond}) WHERE _rn = 1"
-    )

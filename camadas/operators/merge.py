@@ -136,11 +136,10 @@ def scd2_versions(rows: DataFrame, key: str, ts: str, tracked: list[str]) -> Dat
     starts = marked.withColumn("_prev", F.lag("_state").over(order)).where(
         F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_state"))
     )
-    nxt = Window.partitionBy(key).orderBy(F.col(ts))
     return starts.select(
         key,
         F.col(ts).alias("valid_from"),
-        F.lead(ts).over(nxt).alias("valid_to"),
+        F.lead(ts).over(order).alias("valid_to"),
         *tracked,
     ).withColumn("is_current", F.col("valid_to").isNull())
 

@@ -10,7 +10,7 @@ the shuffle) and joins the small per-name result, never the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from camadas.functions.dates import utc_date, utc_hour, utc_weekday
@@ -35,13 +35,16 @@ def appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, S.APPOINTMENTS)
 
 
-def current_appointments(bronze: DataFrame) -> DataFrame:
-    """Per non-NULL id the row with the greatest _loaded_at."""
-    return latest_per_key(bronze.select(*CURRENT_COLUMNS), ["id"], "_loaded_at")
+def current_appointments(bronze: DataFrame, *columns: str) -> DataFrame:
+    """Per non-NULL id the row with the greatest _loaded_at.
+
+    Only ``columns`` (all, when none are named) are read and shuffled.
+    """
+    return latest_per_key(bronze.select(*CURRENT_COLUMNS), ["id"], "_loaded_at", columns)
 
 
-def current_doctors(bronze_doctors: DataFrame) -> DataFrame:
-    return latest_per_key(bronze_doctors, ["id"], "_loaded_at")
+def current_doctors(bronze_doctors: DataFrame, *columns: str) -> DataFrame:
+    return latest_per_key(bronze_doctors, ["id"], "_loaded_at", columns)
 
 
 def _revenue(price: str = "price"):
@@ -65,7 +68,7 @@ def appointments_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appointments_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments, revenue and unpriced count per scheduled day."""
-    cur = current_appointments(appointments(spark, data_dir))
+    cur = current_appointments(appointments(spark, data_dir), "price", "data_agendada")
     return cur.groupBy("data_agendada").agg(
         F.count(F.lit(1)).alias("n_appointments"),
         _revenue(),
@@ -75,7 +78,7 @@ def appointments_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appointments_by_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workload and revenue per doctor name key over current appointments."""
-    cur = current_appointments(appointments(spark, data_dir))
+    cur = current_appointments(appointments(spark, data_dir), "price", "nome_medico", "data_agendada")
     return (
         cur.withColumn("doctor_key", name_key(F.col("nome_medico")))
         .groupBy("doctor_key")
@@ -104,8 +107,8 @@ def revenue_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     NULL); doctors disagreeing make it 'ambiguous'; no match or a NULL name
     is 'unmatched'.
     """
-    per_name = _per_name(current_appointments(appointments(spark, data_dir)))
-    docs = current_doctors(read_source(spark, data_dir, S.DOCTORS))
+    per_name = _per_name(current_appointments(appointments(spark, data_dir), "price", "nome_medico"))
+    docs = current_doctors(read_source(spark, data_dir, S.DOCTORS), "nome", "area_atuacao")
     spec = (
         docs.select(name_key(F.col("nome")).alias("doctor_key"), name_key(F.col("area_atuacao")).alias("spec"))
         .groupBy("doctor_key")
@@ -142,7 +145,7 @@ def unmatched_doctor_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_doctor_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_appointments(appointments(spark, data_dir)).where(
+    cur = current_appointments(appointments(spark, data_dir), "price", "nome_medico", "data_agendada").where(
         F.col("nome_medico").isNotNull() & F.col("data_agendada").isNotNull()
     )
     return (
@@ -177,7 +180,7 @@ def doctor_busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appointments_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current appointments by UTC weekday (1 = Monday) and hour of booking."""
-    cur = current_appointments(appointments(spark, data_dir))
+    cur = current_appointments(appointments(spark, data_dir), "created_at")
     return (
         cur.select(utc_weekday(F.col("created_at")).alias("weekday"), utc_hour(F.col("created_at")).alias("hour"))
         .groupBy("weekday", "hour")
@@ -187,7 +190,7 @@ def appointments_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appointment_lead_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per procedure: count, mean, min and max days booked ahead."""
-    cur = current_appointments(appointments(spark, data_dir)).where(
+    cur = current_appointments(appointments(spark, data_dir), "description", "data_agendada", "created_at").where(
         F.col("data_agendada").isNotNull() & F.col("description").isNotNull()
     )
     lead = F.datediff("data_agendada", utc_date(F.col("created_at")))
@@ -204,25 +207,37 @@ def appointment_lead_time_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _priced_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_appointments(appointments(spark, data_dir)).where(
+    cur = current_appointments(appointments(spark, data_dir), "price", "description").where(
         F.col("description").isNotNull() & F.col("price").isNotNull()
     )
     return cur.select("id", name_key(F.col("description")).alias("procedure"), "price")
 
 
+def _quartile(share: float) -> Column:
+    """Interpolated between the two prices around position share * (total - 1)."""
+    at = F.lit(share) * (F.col("total") - 1)
+    below = F.min(F.when(F.col("upto") > F.floor(at), F.col("price")))
+    above = F.min(F.when(F.col("upto") > F.ceil(at), F.col("price")))
+    return below + (above - below) * F.max(at - F.floor(at))
+
+
 def appointment_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments priced beyond three interquartile ranges of their procedure.
 
-    Quartiles are exact (linear interpolation between order statistics).
-    The current (id, procedure, price) rows are checkpointed once, so the
-    fact table is deduplicated once for both the bounds and the join back.
-    The per-procedure bounds are one row per procedure; the join back is
-    planned by AQE, which broadcasts them once their size is known.
+    Quartiles are exact. They are read off running counts per distinct price,
+    so a procedure with a third of all rows brings only its price list to one
+    task. A procedure with one appointment cannot hold an outlier and gets no
+    bounds. The current (id, procedure, price) rows are checkpointed once, for
+    both the bounds and the join back, which AQE plans by the bounds' size.
     """
     priced = _priced_procedures(spark, data_dir).checkpoint()
-    bounds = priced.groupBy("procedure").agg(
-        F.percentile("price", F.lit(0.25)).alias("q1"), F.percentile("price", F.lit(0.75)).alias("q3")
-    ).select(
+    prices = priced.groupBy("procedure", "price").agg(F.count(F.lit(1)).alias("n"))
+    procedure = Window.partitionBy("procedure")
+    placed = prices.select(
+        "procedure", "price",
+        F.sum("n").over(procedure.orderBy("price")).alias("upto"), F.sum("n").over(procedure).alias("total"),
+    ).where("total > 1")
+    bounds = placed.groupBy("procedure").agg(_quartile(0.25).alias("q1"), _quartile(0.75).alias("q3")).select(
         "procedure",
         (F.col("q1") - F.lit(3) * (F.col("q3") - F.col("q1"))).alias("low"),
         (F.col("q3") + F.lit(3) * (F.col("q3") - F.col("q1"))).alias("high"),
@@ -327,8 +342,8 @@ def doctor_appointments_lookup(spark: SparkSession, data_dir: str, name: str | N
 
 def doctor_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current doctors with the appointments and revenue of their name key."""
-    per_name = _per_name(current_appointments(appointments(spark, data_dir)))
-    docs = current_doctors(read_source(spark, data_dir, S.DOCTORS)).withColumn("doctor_key", name_key(F.col("nome")))
+    per_name = _per_name(current_appointments(appointments(spark, data_dir), "price", "nome_medico"))
+    docs = current_doctors(read_source(spark, data_dir, S.DOCTORS), "nome", "area_atuacao").withColumn("doctor_key", name_key(F.col("nome")))
     return docs.join(per_name, "doctor_key", "left").select(
         "id",
         "nome",
@@ -441,7 +456,7 @@ def doctor_homonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     are grouped first and joined back, so no name gathers its rows in one
     task.
     """
-    docs = current_doctors(read_source(spark, data_dir, S.DOCTORS)).withColumn("doctor_key", name_key(F.col("nome")))
+    docs = current_doctors(read_source(spark, data_dir, S.DOCTORS), "nome", "area_atuacao").withColumn("doctor_key", name_key(F.col("nome")))
     shared = docs.groupBy("doctor_key").agg(F.count(F.lit(1)).alias("n_sharing")).where(F.col("n_sharing") > 1)
     return docs.join(shared, "doctor_key").select("doctor_key", "id", "nome", "area_atuacao", "n_sharing")
 

@@ -155,14 +155,20 @@ def employees_bronze_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employees_bronze_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tolerant load: records of ok pages are loaded with their response_id;
-    every other page goes to a quarantine table with its reason."""
+    """Tolerant full refresh of the bronze employee table from the ok pages.
+
+    Every other page goes to a quarantine table with its reason. The rows are
+    also kept, and returned, with the response that each came from.
+    """
     resp = responses(spark, data_dir)
     reason = api.outcome(F.col("status_code"), F.col("body"))
     quarantine = resp.where(reason != "ok").select("response_id", reason.alias("reason"))
     materialize_table(quarantine, QUARANTINE_TABLE)
     rows = api.employee_columns(api.records(resp), keep=["response_id"])
-    return materialize_table(rows, LENIENT_EMPLOYEE_TABLE)
+    loaded = materialize_table(rows, LENIENT_EMPLOYEE_TABLE)
+    create_table_if_absent(spark, S.EMPLOYEE_TABLE, S.EMPLOYEE_COLUMNS)
+    truncate_reload(loaded.drop("response_id"), S.EMPLOYEE_TABLE)
+    return loaded
 
 
 def employees_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from camadas.sources.bronze import read_source
 
 
 def specialty_of_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = current_doctors(read_source(spark, data_dir, S.DOCTORS))
+    docs = current_doctors(read_source(spark, data_dir, S.DOCTORS), "nome", "area_atuacao")
     return (
         docs.select(name_key(F.col("nome")).alias("doctor_key"), name_key(F.col("area_atuacao")).alias("spec"))
         .groupBy("doctor_key")
@@ -40,7 +40,7 @@ def specialty_of_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appointments_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28, weeks: int = 8) -> DataFrame:
     """Forecast of daily appointments per specialty for ``horizon_days``."""
-    cur = current_appointments(appointments(spark, data_dir))
+    cur = current_appointments(appointments(spark, data_dir), "nome_medico", "data_agendada", "created_at")
     per_name_day = (
         cur.where(F.col("data_agendada").isNotNull())
         .select(name_key(F.col("nome_medico")).alias("doctor_key"), "data_agendada")

@@ -77,20 +77,20 @@ def patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, S.PATIENTS)
 
 
-def current_patients(bronze: DataFrame) -> DataFrame:
-    """Per id the row with the greatest _loaded_at."""
-    return latest_per_key(bronze, ["id"], "_loaded_at")
+def current_patients(bronze: DataFrame, *columns: str) -> DataFrame:
+    """Per id the row with the greatest _loaded_at, with ``columns`` or all."""
+    return latest_per_key(bronze, ["id"], "_loaded_at", columns)
 
 
 def cpf_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current patient's CPF as valid, invalid, malformed or missing."""
-    cur = current_patients(patients(spark, data_dir))
+    cur = current_patients(patients(spark, data_dir), "cpf")
     return cur.select("id", cpf_digits(F.col("cpf")).alias("cpf_digits"), cpf_status(F.col("cpf")).alias("status"))
 
 
 def patients_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid CPFs held by two or more distinct current patient ids."""
-    cur = current_patients(patients(spark, data_dir))
+    cur = current_patients(patients(spark, data_dir), "cpf")
     return (
         cur.select("id", cpf_valid_digits(F.col("cpf")).alias("cpf_digits"))
         .where(F.col("cpf_digits").isNotNull())
@@ -110,7 +110,7 @@ def state_key(uf):
 
 def patients_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients per cleaned state code."""
-    cur = current_patients(patients(spark, data_dir))
+    cur = current_patients(patients(spark, data_dir), "uf")
     return cur.select(state_key(F.col("uf")).alias("uf")).groupBy("uf").agg(F.count(F.lit(1)).alias("n_patients"))
 
 
@@ -131,7 +131,7 @@ def age_band(birth, as_of: dt.date):
 
 def patients_age_bands(spark: SparkSession, data_dir: str, as_of: dt.date = AGE_AS_OF) -> DataFrame:
     """Current patients per age band at ``as_of``; unusable births apart."""
-    cur = current_patients(patients(spark, data_dir))
+    cur = current_patients(patients(spark, data_dir), "data_nascimento")
     return (
         cur.select(age_band(F.col("data_nascimento"), as_of).alias("band"))
         .groupBy("band")
@@ -141,7 +141,7 @@ def patients_age_bands(spark: SparkSession, data_dir: str, as_of: dt.date = AGE_
 
 def patient_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail domains of current patients; malformed and missing apart."""
-    cur = current_patients(patients(spark, data_dir))
+    cur = current_patients(patients(spark, data_dir), "email")
     return cur.select(email_domain(F.col("email")).alias("domain")).groupBy("domain").agg(
         F.count(F.lit(1)).alias("n_patients")
     )
@@ -154,7 +154,7 @@ def patients_pii_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     text on both sides; the domain is kept, the local part reduced to its
     first character.
     """
-    cur = current_patients(patients(spark, data_dir))
+    cur = current_patients(patients(spark, data_dir), "cpf", "nome", "email", "telefone")
     d = cpf_digits(F.col("cpf"))
     e = email_clean(F.col("email"))
     p = phone_digits(F.col("telefone"))
@@ -183,7 +183,7 @@ def patients_new_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_contact_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: current patients with a usable e-mail, phone and CPF."""
-    cur = current_patients(patients(spark, data_dir))
+    cur = current_patients(patients(spark, data_dir), "cpf", "email", "cidade", "telefone")
     city = blank_to_null(name_key(F.col("cidade")))
     return (
         cur.select(
@@ -214,7 +214,7 @@ def patients_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patients_fuzzy_duplicates(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """Pairs of current ids born the same day whose names are within two edits."""
-    cur = current_patients(patients(spark, data_dir)).where(
+    cur = current_patients(patients(spark, data_dir), "nome", "data_nascimento").where(
         F.col("data_nascimento").isNotNull() & (F.col("data_nascimento") != F.lit(PLACEHOLDER_BIRTH))
     )
     keyed = cur.select("id", plain_key(F.col("nome")).alias("name_key"), "data_nascimento")

@@ -35,9 +35,9 @@ def postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, S.POSTINGS)
 
 
-def latest_postings(bronze: DataFrame) -> DataFrame:
-    """Per id the scraped row with the greatest created_at."""
-    return latest_per_key(bronze, ["id"], "created_at")
+def latest_postings(bronze: DataFrame, *columns: str) -> DataFrame:
+    """Per id the scraped row with the greatest created_at, with ``columns`` or all."""
+    return latest_per_key(bronze, ["id"], "created_at", columns)
 
 
 def job_postings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def _openings():
 
 def job_postings_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest postings and openings per field of work and publication month."""
-    lat = latest_postings(postings(spark, data_dir))
+    lat = latest_postings(postings(spark, data_dir), "data_publicada", "quantidade_vagas", "area_de_atuacao")
     return (
         lat.select(
             name_key(F.col("area_de_atuacao")).alias("area"),
@@ -126,7 +126,7 @@ def top_hiring_companies(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
     ranks last); ties go to the smaller company key. A top-k sort keeps ``n``
     rows per task before the final merge.
     """
-    lat = latest_postings(postings(spark, data_dir))
+    lat = latest_postings(postings(spark, data_dir), "nome_da_empresa", "quantidade_vagas")
     per_company = (
         lat.select(name_key(F.col("nome_da_empresa")).alias("company"), "quantidade_vagas")
         .groupBy("company")
@@ -140,7 +140,7 @@ def top_hiring_companies(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
 
 def vacancy_text_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest postings whose openings text disagrees with the number."""
-    lat = latest_postings(postings(spark, data_dir))
+    lat = latest_postings(postings(spark, data_dir), "numero_de_vagas", "quantidade_vagas")
     digits = F.regexp_extract(trim_ws(F.col("numero_de_vagas")), r"^([0-9]+)", 1)
     parsed = F.when(digits != "", digits.try_cast("bigint"))
     q = F.col("quantidade_vagas")
@@ -169,7 +169,7 @@ def companies_per_month_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings and distinct companies per title key (whole titles)."""
-    lat = latest_postings(postings(spark, data_dir))
+    lat = latest_postings(postings(spark, data_dir), "nome_da_vaga", "nome_da_empresa")
     return (
         lat.select(name_key(F.col("nome_da_vaga")).alias("title"), name_key(F.col("nome_da_empresa")).alias("company"))
         .groupBy("title")
@@ -183,7 +183,7 @@ def mode_key(c):
 
 def work_mode_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of latest postings per work mode, spelling variants merged."""
-    lat = latest_postings(postings(spark, data_dir))
+    lat = latest_postings(postings(spark, data_dir), "formato_disponibilidade")
     counts = lat.select(mode_key(F.col("formato_disponibilidade")).alias("mode")).groupBy("mode").agg(
         F.count(F.lit(1)).alias("n_postings")
     )

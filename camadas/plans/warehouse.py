@@ -3,6 +3,8 @@ freshness, key checks, contract reports and column profiles."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,11 +40,19 @@ MODELS = [
     ("my_second_dbt_model", None, "my_second_dbt_model", "view", None),
 ]
 
-OUTCOME_SCHEMA = "database string, relation string, kind string, status string, row_count bigint"
-TEST_SCHEMA = "relation string, column_name string, test_type string, failures bigint, status string"
+# The model that a model reads, where it reads one.
+READS = {
+    "agenda_medica": "silver_agenda_medica",
+    "cadastro_cliente": "silver_cadastro_cliente",
+    "cadastro_medicos": "silver_cadastro_medico",
+    "empregos_jaragua": "silver_empregos_jaragua",
+    "my_second_dbt_model": "my_first_dbt_model",
+}
+logger = logging.getLogger(__name__)
 
 
-def _build_one(spark: SparkSession, data_dir: str, model, database: str) -> bool:
+def _build_one(spark: SparkSession, data_dir: str, model, database: str) -> str | None:
+    """Build a model; the whole error text when that fails."""
     name, db, _, _, builder = model
     try:
         if name == "my_first_dbt_model":
@@ -53,30 +63,35 @@ def _build_one(spark: SparkSession, data_dir: str, model, database: str) -> bool
             builder(spark, data_dir, rebuild_silver=False)
         else:
             builder(spark, data_dir)
-        return True
-    except Exception:
-        return False
+        return None
+    except Exception as exc:
+        return str(exc) or type(exc).__name__
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, database: str = M.DEFAULT_DATABASE) -> list[tuple[str, str, str, bool]]:
-    """Build the ten models in order; a failure does not stop the others.
+def build_warehouse(spark: SparkSession, data_dir: str, database: str = M.DEFAULT_DATABASE) -> list[tuple[str, str, str, str | None]]:
+    """Build the ten models in order. A failure stops only the model that reads
+    the failed one; both keep what they held before.
 
-    Returns (database, alias, kind, succeeded) per model.
+    Returns (database, alias, kind, error text or None) per model.
     """
-    out = []
+    out, failed = [], set()
     for model in MODELS:
         name, db, alias, kind, _ = model
-        ok = _build_one(spark, data_dir, model, database)
-        out.append((db or database, alias, kind, ok))
+        source = READS.get(name)
+        error = f"not built: {source} failed" if source in failed else _build_one(spark, data_dir, model, database)
+        if error is not None:
+            failed.add(name)
+            logger.warning("%s.%s: %s", db or database, alias, error)
+        out.append((db or database, alias, kind, error))
     return out
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, database: str = M.DEFAULT_DATABASE) -> DataFrame:
     """Build the warehouse and report each relation's outcome and row count."""
     parts = []
-    for db, alias, kind, ok in build_warehouse(spark, data_dir, database):
+    for db, alias, kind, error in build_warehouse(spark, data_dir, database):
         head = [F.lit(db).alias("database"), F.lit(alias).alias("relation"), F.lit(kind).alias("kind")]
-        if ok:
+        if error is None:
             parts.append(
                 spark.table(f"{db}.{alias}")
                 .agg(F.count(F.lit(1)).alias("row_count"))
@@ -334,7 +349,7 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str, as_of: str = FRESHNE
         stages.append(("employees_load", "failed", str(exc)))
 
     built = build_warehouse(spark, data_dir, database)
-    failed = [f"{db}.{alias}" for db, alias, _, ok in built if not ok]
+    failed = [f"{db}.{alias} ({error})" for db, alias, _, error in built if error is not None]
     stages.append(("build", "ok" if not failed else "warn", f"{len(built) - len(failed)} built; failed: {', '.join(failed) or 'none'}"))
 
     results = run_data_tests(spark, database).collect()

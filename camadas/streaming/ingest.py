@@ -93,7 +93,8 @@ def append_new_rows(batch: DataFrame, table: str, columns: list[str], key: str)
     spark = batch.sparkSession
     rows = batch.select(*columns).dropDuplicates()
     if table_kind(spark, table) != "table":
-        replace_bucketed_table(rows, table, [key], int(spark.conf.get("spark.sql.shuffle.partitions")))
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        replace_bucketed_table(rows.repartition(buckets, key), table, [key], buckets)
         return
     current = read_table(spark, table)
     others = [c for c in columns if c != key]
@@ -215,7 +216,7 @@ def appointments_hourly_windows(spark: SparkSession, data_dir: str, max_files_pe
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = hourly_window_rows(batch)
         append_new_rows(rows.where(~F.col("late") & F.col("id").isNotNull()), pairs,
-                        ["window_start", "window_end", "id"], "window_start")
+                        ["window_start", "window_end", "id"], "id")
         replace_batch_rows(
             rows.groupBy("window_start", "window_end").agg(
                 F.count(F.lit(1)).alias("n_rows"), F.count_if("late").alias("n_late")

@@ -23,26 +23,9 @@ def _python_plain_key(s):
     return " ".join(stripped.lower().split())
 
 
-def _in_scope(v, i):
-    if not unicodedata.combining(v[i]):
-        return True
-    if i == 0:
-        return True
-    prev = v[i - 1]
-    if len(unicodedata.normalize("NFD", prev)) > 1:
-        return False
-    composed = unicodedata.normalize("NFC", prev + v[i])
-    return composed == prev + v[i] or (len(composed) == 1 and 0xC0 <= ord(composed) <= 0xFF)
-
-
 @settings(max_examples=25, deadline=None)
 @given(st.lists(TEXT, min_size=1, max_size=40))
 def test_keys_match_python(spark, values):
-    # Name keys compose one accent per letter within the Latin-1 block (the
-    # scope of the function); drop values reaching outside it.
-    values = [v for v in values if all(_in_scope(v, i) for i in range(len(v)))]
-    if not values:
-        return
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = df.select(name_key(F.col("v")).alias("n"), plain_key(F.col("v")).alias("p")).collect()
     for v, r in zip(values, got):
