@@ -11,11 +11,15 @@ itself, so every distinct stretch is tokenized once per task.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +27,11 @@ from pyspark.sql import functions as F
 from camadas.llm.range_coder import decode, encode
 
 #: Ids in a segment, about: what one task holds in memory at a time.
-SEGMENT = 2_000_000
+SEGMENT = 1_000_000
 #: Distinct stretches that a task remembers.
 MEMORY = 300_000
+#: Stretches tokenized at a time; the tokenizer's results take far more room than their ids.
+BATCH = 10_000
 SCHEMA = "part int, place int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
 
 
@@ -35,6 +41,8 @@ class _Vocabulary:
     def __init__(self, definition: str, end_id: int) -> None:
         from tokenizers import Tokenizer
 
+        # Spark runs a task per core: threads of the tokenizer would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.clear()
 
@@ -55,10 +63,11 @@ class _Vocabulary:
             counts.append(len(found))
         new = [s for s in set(stretches) if s not in self.known]
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.sizes.append(np.fromiter(map(len, coded), np.int64, len(coded)))
-            self.ids.append(np.fromiter((i for c in coded for i in c), np.uint32, self.sizes[-1].sum()))
+            for at in range(0, len(new), BATCH):
+                coded = [e.ids for e in self.tokenizer.encode_batch_fast(new[at : at + BATCH], add_special_tokens=False)]
+                self.sizes.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+                self.ids.append(np.fromiter(chain.from_iterable(coded), np.uint32, self.sizes[-1].sum()))
             self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
         which = np.fromiter(map(self.known.__getitem__, stretches), np.int64, len(stretches))
         sizes = self.sizes[0]
@@ -85,23 +94,25 @@ def write_tokens(
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
 
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, place = _Vocabulary(definition.value, end_id), 0
         waiting: list[tuple[list, np.ndarray, np.ndarray]] = []
 
-        def closed() -> pd.DataFrame:
+        def closed() -> pa.RecordBatch:
             ids = np.concatenate([w[2] for w in waiting])
-            return pd.DataFrame({
-                "part": [TaskContext.get().partitionId()], "place": [place], "n_tokens": [len(ids)],
-                "doc_ids": [[i for w in waiting for i in w[0]]], "lengths": [np.concatenate([w[1] for w in waiting])],
-                "data": [encode(ids)],
-            })
+            return pa.RecordBatch.from_arrays([
+                pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([place], pa.int32()), pa.array([len(ids)]),
+                pa.array([[i for w in waiting for i in w[0]]], pa.list_(pa.int64())),
+                pa.array([np.concatenate([w[1] for w in waiting])], pa.list_(pa.int64())), pa.array([encode(ids)]),
+            ], ["part", "place", "n_tokens", "doc_ids", "lengths", "data"])
 
         for batch in batches:
-            share = batch["text"].str.len().fillna(0).cumsum() // (SEGMENT // 2)
-            for _, part in batch.groupby(share.to_numpy(), sort=False):
-                ids, lengths = vocabulary.encode(part["text"].tolist())
-                waiting.append(([None if pd.isna(i) else int(i) for i in part["doc_id"]], lengths, ids))
+            size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+            changes = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // (SEGMENT // 2))) + 1
+            for first, last in pairwise([0, *changes.tolist(), batch.num_rows]):
+                part = batch.slice(first, last - first)
+                ids, lengths = vocabulary.encode(part["text"].to_pylist())
+                waiting.append((part["doc_id"].to_pylist(), lengths, ids))
                 if sum(len(w[2]) for w in waiting) >= SEGMENT:
                     yield closed()
                     waiting, place = [], place + 1
@@ -114,7 +125,7 @@ def write_tokens(
     )
     places = ["text" if c == "text" else p for c, p in zip(order, places, strict=True)]
     placed = rows.repartitionByRange(places[0]).sortWithinPartitions(*places)
-    placed.select("doc_id", "text").mapInPandas(segments, SCHEMA).write.parquet(path)
+    placed.select("doc_id", "text").mapInArrow(segments, SCHEMA).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
