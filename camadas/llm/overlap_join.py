@@ -94,7 +94,7 @@ def divide_skip(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             continue
         probe = (long[:, None].astype(np.int64) * m + candidates).ravel()
         found = np.minimum(np.searchsorted(postings, probe), len(postings) - 1)
-        both = common[candidates] + (postings[found] == probe).reshape(len(long), -1).sum(0)
+        both = common[candidates] + (postings[found] == probe).reshape(len(long), len(candidates)).sum(0)
         for j in candidates[100 * both >= percent * (sizes[candidates] + len(own) - both)].tolist():
             if label[j] != label[q]:
                 links.append((q, j))
