@@ -106,6 +106,6 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What remains of each document without runs of three lines seen earlier."""
+    """What remains of each document without runs of three lines, long passages or short texts seen earlier."""
     cut = repeated_lines.drop_repeated_runs(_table(spark, data_dir, "documents"), run=3)
     return cut.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("kept", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
