@@ -3,10 +3,11 @@
 Exact patterns with their validity rules (Luhn sum, octet range, digit count)
 give base spans that are always kept. Broad generators propose further,
 overlapping spans: loosely written numbers and disguised addresses. Boosted
-trees score these by format and context. The trees learn from proposals that
-an exact rule confirms or not, without seeing the mark the rule relies on, so
-they also accept the same data written without that mark. The score they must
-reach is calibrated for precision on proposals held out of training.
+trees score these by format and context. What to accept they learn from exact
+matches rewritten without their mark ('@' as '(at)', no '+'), what to reject
+from proposals that a rule refutes; a proposal that no rule decides is no
+example. The score they must reach is calibrated for precision on examples
+held out of training.
 
 Everything is column expressions and Spark's own tree learner.
 """
@@ -34,7 +35,7 @@ PATTERNS = (
 KINDS = tuple(kind for kind, _, _ in PATTERNS)
 NUMBER = r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}+"
 DISGUISED = r"(?i)\b[a-z0-9._%+-]{1,64} ?[(\[{] ?at ?[)\]}] ?[a-z0-9-]{1,63}(?: ?(?:\.|[(\[{] ?dot ?[)\]}]) ?[a-z0-9-]{1,63}){1,8}"
-FEATURES = ("digits", "groups", "longest", "length", "parens", "dots", "dashes", "spaces", "glued", "assigned")
+FEATURES = ("letters", "digits", "groups", "longest", "length", "parens", "dots", "dashes", "spaces", "glued", "assigned")
 
 
 def spans(text: Column, pattern: str, needs: str) -> Column:
@@ -100,21 +101,53 @@ def base_spans(text: Column) -> Column:
 def proposals(text: Column) -> Column:
     """Loosely written numbers and disguised addresses with the characters around them."""
     loose = F.concat(spans(text, NUMBER, r"[0-9][ ().-]{0,2}[0-9]"), spans(text, DISGUISED, r"(?i)[(\[{] ?at ?[)\]}]"))
-    return F.transform(loose, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["found"].alias("found"),
-        F.substr(text, F.greatest(s["start"] - 1, F.lit(1)), F.least(s["start"], F.lit(2))).alias("before"),
-        F.substr(text, s["end"] + 1, F.lit(1)).alias("after"),
-    ))
+    return F.transform(loose, lambda s: _in_context(text, s["start"], s["end"], s["found"]))
+
+
+def _in_context(text: Column, start: Column, end: Column, found: Column) -> Column:
+    return F.struct(
+        start.alias("start"), end.alias("end"), found.alias("found"),
+        F.substr(text, F.greatest(start - 1, F.lit(1)), F.least(start, F.lit(2))).alias("before"),
+        F.substr(text, end + 1, F.lit(1)).alias("after"),
+    )
+
+
+def unmarked(text: Column, base: Column) -> Column:
+    """The addresses, cards and phone numbers of ``base`` as they look when
+    written without '@', with dots between the digits, and without '+'."""
+    def rewritten(s: Column) -> Column:
+        found = F.substr(text, s["start"] + 1, s["end"] - s["start"])
+        gap = F.when(F.xxhash64(found) % 2 == 0, " ").otherwise("")
+        host = F.substring_index(found, "@", -1)
+        spelled = F.when(F.xxhash64(found, F.lit(1)) % 2 == 0, host).otherwise(F.replace(host, F.lit("."), F.concat(gap, F.lit("(dot)"), gap)))
+        mail = F.concat(F.substring_index(found, "@", 1), gap, F.lit("(at)"), gap, spelled)
+        card = F.regexp_replace(_digits(found), "([0-9]{4})(?=[0-9])", "$1.")
+        other = F.when(s["rank"] == 0, mail).when(s["rank"] == 2, card).otherwise(F.ltrim(found, F.lit("+")))
+        return _in_context(text, s["start"], s["end"], other)
+
+    return F.transform(F.filter(base, lambda s: s["rank"] != KINDS.index("ip")), rewritten)
+
+
+def _refuted() -> Column:
+    """Whether a rule tells that the proposal ``c`` is no personal data: a host
+    that ends in no name; a number inside a word, four dotted numbers that are
+    no address, a date, or digits that fit neither a phone nor a card."""
+    found, digits = F.col("c.found"), _digits(F.col("c.found"))
+    fits = F.length(digits).between(9, 15) | F.when(F.length(digits).between(12, 19), luhn(digits)).otherwise(False)
+    other = F.col("glued") == 1
+    other |= found.rlike(r"^[0-9]+(\.[0-9]+){3}$") | found.rlike(r"^(19|20)[0-9]{2}([.-])[01][0-9]\2[0-3][0-9](?![0-9])")
+    return F.when(F.col("letters") > 0, ~found.rlike("[A-Za-z]{2}$")).otherwise(other | ~fits)
 
 
 def _with_features(candidates: DataFrame) -> DataFrame:
     found = F.col("c.found")
     groups = F.regexp_extract_all(found, F.lit("[0-9]+"), F.lit(0))
     count = lambda chars: F.length(found) - F.length(F.regexp_replace(found, chars, ""))
-    mail = F.col("c.found").rlike("(?i)[a-z]")
-    rank = F.when(mail, 0).when(count(r"\.") == 3, 1).when(F.length(_digits(found)) >= 12, 2).otherwise(3)
+    digits = _digits(found)
+    card = F.when(F.length(digits).between(12, 19), luhn(digits)).otherwise(False)
+    rank = F.when(found.rlike("[A-Za-z]"), 0).when(card, 2).otherwise(3)
     return candidates.withColumns({
-        "rank": rank, "digits": F.length(_digits(found)), "groups": F.size(groups),
+        "rank": rank, "letters": found.rlike("[A-Za-z]").cast("int"), "digits": F.length(digits), "groups": F.size(groups),
         "longest": F.coalesce(F.array_max(F.transform(groups, F.length)), F.lit(0)), "length": F.length(found),
         "parens": count("[()]"), "dots": count(r"\."), "dashes": count("-"), "spaces": count(" "),
         "glued": (F.col("c.before").rlike(r"[\p{L}0-9]$") | F.col("c.after").rlike(r"^[\p{L}0-9]")).cast("int"),
@@ -122,12 +155,12 @@ def _with_features(candidates: DataFrame) -> DataFrame:
     })
 
 
-def fit(candidates: DataFrame, sample: int = 20_000, precision: float = 0.98) -> tuple[PipelineModel, float] | None:
-    """Learn from at most about ``sample`` proposals (chosen by hash) which ones
-    exact rules confirm; return the model and the score that keeps
+def fit(examples: DataFrame, sample: int = 20_000, precision: float = 0.98) -> tuple[PipelineModel, float] | None:
+    """Learn from at most about ``sample`` examples (chosen by hash) which ones
+    are ``confirmed``; return the model and the score that keeps
     ``precision`` on a held-out third. None when there is nothing to learn."""
-    share = sample / max(candidates.count(), sample)
-    chosen = candidates.where(F.pmod(F.xxhash64("row_key", "c.start"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = sample / max(examples.count(), sample)
+    chosen = examples.where(F.pmod(F.xxhash64("row_key", "c.start"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = materialized(chosen.select(*FEATURES, F.col("confirmed").cast("double").alias("label"), F.pmod(F.xxhash64("c.found"), F.lit(3)).alias("fold")))
     if rows.where("fold > 0").select("label").distinct().count() < 2:
         return None
@@ -149,22 +182,26 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     result. Other columns are ignored.
     """
     text = F.col("text")
+    contexts = F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")
     found = materialized(documents.select(
-        "doc_id", order_hash("doc_id", "text").alias("row_key"),
+        "doc_id", "text", order_hash("doc_id", "text").alias("row_key"),
         F.coalesce(base_spans(text), F.array().cast("array<struct<start:int,rank:int,end:int>>")).alias("base"),
-        F.coalesce(proposals(text), F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")).alias("proposed"),
-    ))
+        F.coalesce(proposals(text), contexts).alias("proposed"),
+    ).select("doc_id", "row_key", "base", "proposed", F.coalesce(unmarked(text, F.col("base")), contexts).alias("unmarked")))
     touches = F.exists("base", lambda b: (b["start"] < F.col("c.end")) & (b["end"] > F.col("c.start")))
-    candidates = _with_features(
-        found.where(F.size("proposed") > 0).select("row_key", "base", F.explode("proposed").alias("c")).withColumn("confirmed", touches)
+    proposed = found.where(F.size("proposed") > 0).select("row_key", "base", F.explode("proposed").alias("c")).where(~touches)
+    candidates = _with_features(proposed.select("row_key", "c")).withColumn("refuted", _refuted())
+    known = _with_features(found.where(F.size("unmarked") > 0).select("row_key", F.explode("unmarked").alias("c")))
+    examples = known.withColumn("confirmed", F.lit(True)).unionByName(
+        candidates.where("refuted").drop("refuted").withColumn("confirmed", F.lit(False))
     )
-    learned = fit(candidates)
+    learned = fit(examples)
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int>>")
     if learned is None:
         return found.select("doc_id", "base", nothing.alias("added"), "row_key")
     model, least = learned
     accepted = (
-        model.transform(candidates.where(~F.col("confirmed"))).where(vector_to_array("probability")[1] >= least)
+        model.transform(candidates.where("not refuted")).where(vector_to_array("probability")[1] >= least)
         .groupBy(F.col("row_key").alias("_key"))
         .agg(F.array_sort(F.collect_set(F.struct(F.col("c.start").alias("start"), "rank", F.col("c.end").alias("end")))).alias("added"))
     )
