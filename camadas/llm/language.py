@@ -100,7 +100,8 @@ def fit(labelled: DataFrame, sample_chars: int = 40_000, excerpt_chars: int = 50
     bound is what reaches the driver; rows with a null text or lang are ignored.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = rows.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("n"))
+    # Copies of a text are chosen together, so the rate goes by distinct texts.
+    counts = rows.groupBy(F.col("lang").alias("_lang")).agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
     wanted, grain = 2 * sample_chars / excerpt_chars, 1 << 40
     chosen = F.pmod(F.xxhash64("text"), F.lit(grain)) < F.lit(wanted * grain) / F.col("n")
     spot = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
