@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camadas.llm import (
+    article_text,
     decontamination,
     language,
     mixing,
@@ -109,3 +110,8 @@ def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without runs of three lines, long passages or short texts seen earlier."""
     cut = repeated_lines.drop_repeated_runs(_table(spark, data_dir, "documents"), run=3)
     return cut.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("kept", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without all that surrounds it."""
+    return article_text.extract_articles(_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
