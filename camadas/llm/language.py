@@ -189,5 +189,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
             out.loc[has_letter, "score"] = 1 / likelihood.sum(1)
         return out
 
-    guess = documents.withColumn("_guess", predict(F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))))
+    # A filter on the prediction would else be pushed below it, and each text be parsed twice.
+    once = predict.asNondeterministic()
+    guess = documents.withColumn("_guess", once(F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))))
     return guess.withColumns({"lang_pred": F.col("_guess.lang"), "lang_score": F.col("_guess.score")}).drop("_guess")
