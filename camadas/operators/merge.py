@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from camadas.operators.dedup import latest_per_key
+from camadas.operators.deltas import DeltaTable
 from camadas.storage import read_table, replace_bucketed_table, replace_table, table_kind
 
 
@@ -63,15 +64,6 @@ def merge_latest(
     return replace_bucketed_table(merged, table, keys, buckets)
 
 
-def _replace_union(spark: SparkSession, table: str, rows: DataFrame, drop_where=None) -> None:
-    if table_kind(spark, table) == "table":
-        old = read_table(spark, table)
-        if drop_where is not None:
-            old = old.where(~drop_where)
-        rows = old.unionByName(rows.select(*old.columns))
-    replace_table(rows, table)
-
-
 def merge_batches(
     source: DataFrame,
     table: str,
@@ -83,44 +75,25 @@ def merge_batches(
     batches_per_commit: int | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Merge load batches into ``table`` in ascending batch order.
-
-    Rows with a NULL key are set aside in ``quarantine_table``. A log table
-    (``<table>_log``) records merged batches, so a rerun skips them and a
-    stopped run resumes at the next unmerged batch. ``batches_per_commit``
-    groups consecutive batches into one merge (all pending batches when
-    None); ``stop_after`` stops after that many commits.
+    """Merge the load batches that ``table`` lacks, in ascending order.
+
+    The table is a :class:`DeltaTable`: a merge writes the batches' own rows
+    and nothing else. Every batch is kept by itself, so delivering all pending
+    ones in one commit gives what one commit each gives; ``batches_per_commit``
+    sets how many share one, and ``stop_after`` stops after that many commits.
+    A stopped run resumes at the next batch. Rows with a NULL key are set aside
+    in ``quarantine_table``.
     """
-    spark = source.sparkSession
-    log = f"{table}_log"
-    merged = set()
-    if table_kind(spark, log) == "table":
-        merged = {r[0] for r in read_table(spark, log).collect()}
-    pending = sorted(
-        r[0] for r in source.select(batch_col).distinct().collect() if r[0] not in merged
-    )
+    target = DeltaTable(source.sparkSession, table, tuple(keys), (order_by,), quarantine_table)
+    rows = source.select(*dict.fromkeys([*columns, batch_col]))
+    target.create(source.select(*columns))
+    merged = target.batches()
+    pending = sorted(r[0] for r in source.select(batch_col).distinct().collect() if str(r[0]) not in merged)
     step = batches_per_commit or max(len(pending), 1)
-    commits = 0
-    for start in range(0, len(pending), step):
-        chunk = pending[start:start + step]
-        rows = source.where(F.col(batch_col).isin(chunk))
-        null_key = None
-        for k in keys:
-            c = F.col(k).isNull()
-            null_key = c if null_key is None else null_key | c
-        _replace_union(spark, quarantine_table, rows.where(null_key), F.col(batch_col).isin(chunk))
-        merge_latest(rows.where(~null_key).select(*columns), table, keys, order_by)
-        _replace_union(
-            spark, log,
-            spark.createDataFrame([(b,) for b in chunk], f"{batch_col} bigint"),
-            F.col(batch_col).isin(chunk),
-        )
-        commits += 1
-        if stop_after is not None and commits >= stop_after:
-            break
-    if table_kind(spark, table) != "table":
-        replace_table(spark.createDataFrame([], source.select(*columns).schema), table)
-    return read_table(spark, table)
+    for start in range(0, len(pending), step)[:stop_after]:
+        chunk = rows.where(F.col(batch_col).isin(pending[start:start + step]))
+        target.merge(chunk, F.col(batch_col))
+    return target.current()
 
 
 def scd2_versions(rows: DataFrame, key: str, ts: str, tracked: list[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from camadas.functions.dates import utc_date, utc_hour, utc_weekday
 from camadas.functions.text import name_key, trim_ws
 from camadas.operators.dedup import latest_per_key
+from camadas.operators.deltas import DeltaTable
 from camadas.operators.merge import merge_batches, merge_latest, state_suffix
 from camadas.operators.projection import select_aliased, with_scalars
 from camadas.operators.sinks import materialize_table
@@ -381,6 +382,29 @@ def appointments_upsert_merge(spark: SparkSession, data_dir: str, batches_per_co
     )
 
 
+def appointments_batch_rollback(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """Current appointments without one faulty load batch, as if it had never come.
+
+    Every batch is merged first. Withdrawing one writes a line of the table's
+    log: its appointments fall back to what other batches say of them, and
+    those that no other batch holds are gone. Without ``batch`` the one with
+    most rows is withdrawn.
+    """
+    bronze = appointments(spark, data_dir)
+    ties = ("created_at", "data_agendada", "price", "nome_medico", "description")
+    table = DeltaTable(spark, f"current.agenda_medica_retirada_{state_suffix(data_dir)}", ("id",), ("_loaded_at", *ties))
+    table.create(bronze.select(*CURRENT_COLUMNS))
+    merged = table.batches()
+    late = [r[0] for r in bronze.select("_batch_id").distinct().collect() if str(r[0]) not in merged]
+    if late:
+        table.merge(bronze.where(F.col("_batch_id").isin(late)).select(*CURRENT_COLUMNS, "_batch_id"), F.col("_batch_id"))
+    if batch is None:
+        sizes = bronze.groupBy("_batch_id").count().orderBy(F.desc("count"), "_batch_id").first()
+        batch = sizes and sizes[0]
+    table.withdraw(batch)
+    return table.current()
+
+
 def doctors_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current doctor registry: each id with its most recently loaded row."""
     tag = state_suffix(data_dir)
@@ -616,3 +640,12 @@ WITH k AS (SELECT id, price, description, nome_medico, data_agendada, created_at
 top AS (SELECT doctor_key FROM k WHERE doctor_key IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, doctor_key LIMIT 1)
 SELECT id, price, description, nome_medico, data_agendada, created_at FROM k JOIN top USING (doctor_key)
 """
+
+_WORST_BATCH = "SELECT _batch_id FROM bronze_agenda_medica GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
+
+APPOINTMENTS_BATCH_ROLLBACK_SQL = f"""
+SELECT id, price, description, nome_medico, data_agendada, created_at, _loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC NULLS LAST, created_at DESC NULLS LAST,
+    data_agendada DESC NULLS LAST, price DESC NULLS LAST, nome_medico DESC NULLS LAST, description DESC NULLS LAST) AS rn
+  FROM bronze_agenda_medica WHERE id IS NOT NULL AND _batch_id <> ({_WORST_BATCH})) WHERE rn = 1
+"""

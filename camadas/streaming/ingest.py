@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camadas.operators.merge import merge_latest, state_suffix
+from camadas.operators.deltas import DeltaTable
+from camadas.operators.merge import state_suffix
 from camadas.plans import schemas as S
 from camadas.plans.appointments import CURRENT_COLUMNS
 from camadas.plans.employees import API_RECORDS_SQL, json_label_sql
@@ -125,20 +126,26 @@ def appointments_stream_ingest(spark: SparkSession, data_dir: str, max_files_per
     """Stream appointment deliveries into a current table keyed by id.
 
     Each micro-batch is upserted (greatest _loaded_at wins, whatever the
-    arrival order); NULL-id rows go to a quarantine table.
+    arrival order) by adding its rows to a delta table; one that is replayed
+    takes the place of its first delivery. NULL-id rows are set aside.
     """
     tag = state_suffix(data_dir)
     current = f"stream.agenda_medica_{tag}"
     quarantine = f"stream.agenda_medica_quarentena_{tag}"
 
+    def table(session: SparkSession) -> DeltaTable:
+        return DeltaTable(session, current, ("id",), ("_loaded_at",), quarantine)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_batch_rows(batch.where(F.col("id").isNull()), quarantine, batch_id)
-        merge_latest(batch.where(F.col("id").isNotNull()).select(*CURRENT_COLUMNS), current, ["id"], "_loaded_at")
+        rows = batch.select(*CURRENT_COLUMNS)
+        table(batch.sparkSession).create(rows)
+        table(batch.sparkSession).merge(rows, F.lit(batch_id))
 
+    kept = [table(spark).log, table(spark).rows]
     ensure_database(spark, "stream")
-    checkpoint = checkpoint_for(spark, [current, quarantine], "appointments_ingest", data_dir, S.APPOINTMENTS, handle)
+    checkpoint = checkpoint_for(spark, kept, "appointments_ingest", data_dir, S.APPOINTMENTS, handle)
     run_available(stream_source(spark, data_dir, S.APPOINTMENTS, max_files_per_trigger), handle, checkpoint)
-    return read_table(spark, current)
+    return table(spark).current()
 
 
 POSTING_COLUMNS = S.SILVER_COLUMNS[S.POSTINGS] + ["_scrape_run"]

@@ -79,7 +79,7 @@ def test_stream_rebuilds_when_catalog_forgets_its_table(spark, odd, tmp_path):
     data_dir = str(tmp_path / "landing")
     _land(staged, files, data_dir, S.APPOINTMENTS)
     first = _rows(ingest.appointments_stream_ingest(spark, data_dir))
-    spark.sql(f"DROP TABLE stream.agenda_medica_{ingest.state_suffix(data_dir)}")
+    spark.sql(f"DROP TABLE stream.agenda_medica_{ingest.state_suffix(data_dir)}__log")
     again = _rows(ingest.appointments_stream_ingest(spark, data_dir))
     assert again == first
 
