@@ -11,10 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from camadas.plans import appointments, classify, employees, forecast, models, patients, postings, warehouse
+from camadas.plans import (
+    appointments, bookings, classify, employees, forecast, models, patients, people, postings, star_schema, warehouse,
+)
 from camadas.streaming import ingest
 
-MODULES = (appointments, classify, employees, forecast, models, patients, postings, warehouse, ingest)
+MODULES = (
+    appointments, bookings, classify, employees, forecast, models, patients, people, postings, star_schema, warehouse, ingest,
+)
 
 
 def _is_job(function: Callable, module) -> bool:

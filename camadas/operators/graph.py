@@ -85,22 +85,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """nodes(node), edges(src, dst) -> (node, component), the component
     being the smallest node it is connected to.
 
-    Label propagation: each round every node takes the smallest label among
-    itself and its neighbours; rounds stop when no label changes, after as
-    many rounds as the widest component's diameter.
+    Stars are contracted: a round links every larger neighbour of a node, and
+    then the node itself, to the smallest node next to it. Rounds end when each
+    node hangs on one that hangs on none; their number grows with the logarithm
+    of the graph's size, however long its chains are.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        nxt = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = nxt
-        if changed.isEmpty():
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    links = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to"))
+    links = links.where(F.col("node") != F.col("to")).distinct().checkpoint()
+    while not _all_stars(links):
+        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        least = both.groupBy(F.col("node").alias("_node")).agg(F.min("to").alias("_least"))
+        larger = both.join(least, both["node"] == least["_node"]).where(F.col("to") > F.col("node")).select(
+            F.col("to").alias("node"), F.least("node", "_least").alias("to")
+        ).distinct()
+        least = larger.groupBy(F.col("node").alias("_node")).agg(F.min("to").alias("_least"))
+        ends = F.explode(F.array("node", "to")).alias("node")
+        links = larger.join(least, larger["node"] == least["_node"]).select(ends, F.col("_least").alias("to"))
+        links = links.where(F.col("node") != F.col("to")).distinct().checkpoint()
+    return nodes.join(links.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left").select(
+        "node", F.coalesce("to", "node").alias("component")
+    )
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Each node has one link, to a node that has none."""
+    centres = links.select(F.col("to").alias("_to")).distinct()
+    return (
+        links.join(centres, F.col("node") == F.col("_to"), "left_semi").isEmpty()
+        and links.groupBy("node").count().where(F.col("count") > 1).isEmpty()
+    )

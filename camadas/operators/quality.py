@@ -56,6 +56,15 @@ class ContractError(ValueError):
     """A DataFrame does not match the declared column contract."""
 
 
+def check_reference(df: DataFrame, column: str, target: DataFrame, key: str) -> DataFrame:
+    """The non-NULL values of ``column`` that ``target`` does not hold as ``key``, with their rows.
+
+    Values are counted before they are looked up, so a common one is one row.
+    """
+    used = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+    return used.join(target.select(F.col(key).alias("_key")), F.col(column) == F.col("_key"), "left_anti")
+
+
 def contract_schema(contract: list[tuple[str, str]]) -> StructType:
     return StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in contract))
 
