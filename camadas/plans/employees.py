@@ -18,7 +18,7 @@ from camadas.functions.dates import parse_month_first, utc_date
 from camadas.functions.text import blank_to_null, name_key, nfc_trim_lower, trim_ws
 from camadas.operators.graph import chain_depth, descendant_counts
 from camadas.operators.merge import state_suffix
-from camadas.operators.projection import cast_to_string, drop_columns, fill_null_cast_int, rename_columns
+from camadas.operators.projection import cast_to_string, drop_columns, fill_null_cast_int, rename_columns, with_scalars
 from camadas.operators.sinks import (
     append_by_name,
     create_table_if_absent,
@@ -307,6 +307,53 @@ def employees_tenure_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def employees_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, the share of employees who stay beyond each length of service.
+
+    People still employed count as at risk up to their present tenure and never
+    as leavers (the Kaplan-Meier estimate). Employees are counted per area and
+    tenure first; the running totals then go over days, not people.
+    """
+    resp = responses(spark, data_dir)
+    latest = latest_employees(resp)
+    as_of = api.ok_responses(resp).agg(utc_date(F.max("requested_at")).alias("as_of"))
+    start = parse_month_first(trim_ws(F.try_element_at("rec", F.lit("Início da Jornada"))))
+    end = parse_month_first(trim_ws(F.try_element_at("rec", F.lit("Fim da Jornada"))))
+    dated = with_scalars(latest.select(api.label_value("Área").alias("area"), start.alias("start"), end.alias("end")), as_of)
+    gone = F.coalesce(F.col("end") <= F.col("as_of"), F.lit(False))
+    per_day = (
+        dated.select("area", gone.alias("gone"), F.datediff(F.when(gone, F.col("end")).otherwise(F.col("as_of")), "start").cast("bigint").alias("tenure_days"))
+        .where(F.col("tenure_days") >= 0)
+        .groupBy("area", "tenure_days").agg(F.count(F.lit(1)).alias("n"), F.count_if("gone").alias("n_exits"))
+    )
+    longer = Window.partitionBy("area").orderBy(F.desc("tenure_days"))
+    shorter = Window.partitionBy("area").orderBy("tenure_days")
+    at_risk = per_day.withColumn("n_at_risk", F.sum("n").over(longer)).where(F.col("n_exits") > 0)
+    return at_risk.select(
+        "area", "tenure_days", "n_at_risk", "n_exits", F.product(1 - F.col("n_exits") / F.col("n_at_risk")).over(shorter).alias("survival")
+    )
+
+
+def api_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages of each fetch run that must be requested again.
+
+    The largest page that landed says how many pages a run has; a page is due
+    again when none of its responses was usable, or when none landed at all.
+    """
+    run = ["app_id", "table_name", "run_id"]
+    outcome = api.outcome(F.col("status_code"), F.col("body"))
+    landed = responses(spark, data_dir).groupBy(*run, "page").agg(
+        F.count(F.lit(1)).alias("attempts"), F.bool_or(outcome == "ok").alias("done"),
+        F.max_by(outcome, F.struct("requested_at", "response_id")).alias("reason"),
+    )
+    due = landed.groupBy(*run).agg(F.max("page").alias("last")).where(F.col("last") > 0).select(
+        *run, F.explode(F.sequence(F.lit(1), F.col("last"))).alias("page")
+    )
+    return due.join(landed, [*run, "page"], "left").where(~F.coalesce("done", F.lit(False))).select(
+        *run, F.col("page").cast("int"), F.coalesce("attempts", F.lit(0)).alias("attempts"), F.coalesce("reason", F.lit("missing")).alias("reason")
+    )
+
+
 def _name_links(latest: DataFrame, label: str) -> DataFrame:
     """(node, parent): each latest employee and the employee its ``label``
     names, when exactly one latest employee has that name key and it is not
@@ -481,3 +528,29 @@ EMPLOYEES_HISTORY_APPEND_SQL = f"""
 SELECT run_id, requested_at, row_id, nome, status, fim_da_jornada, quantos FROM (
   SELECT run_id, requested_at, {_employee_select_sql(rename={"id": "row_id"})} FROM ({API_RECORDS_SQL}) r) x
 """
+
+_TENURES = f"""
+SELECT area, gone, CAST((CASE WHEN gone THEN fim ELSE as_of END) - start AS BIGINT) AS tenure FROM (
+  SELECT *, coalesce(fim <= as_of, false) AS gone FROM (
+    SELECT nullif({json_label_sql('Área')}, '') AS area, {_mdy(_tw(json_label_sql('Início da Jornada')))} AS start, {_mdy(_FIM)} AS fim,
+      (SELECT CAST(max(requested_at) AT TIME ZONE 'UTC' AS DATE) FROM api_responses WHERE {_OK}) AS as_of
+    FROM ({_LATEST}) l) a) b
+"""
+
+EMPLOYEES_RETENTION_CURVE_SQL = f"""
+WITH t AS (SELECT * FROM ({_TENURES}) x WHERE tenure >= 0),
+c AS (SELECT e.area, e.tenure, (SELECT count(*) FROM t WHERE t.area IS NOT DISTINCT FROM e.area AND t.tenure >= e.tenure) AS at_risk, count(*) AS exits
+      FROM t e WHERE e.gone GROUP BY 1, 2)
+SELECT area, tenure AS tenure_days, at_risk AS n_at_risk, exits AS n_exits,
+       product(1 - exits / at_risk) OVER (PARTITION BY area ORDER BY tenure) AS survival
+FROM c
+"""
+
+API_REFETCH_PLAN_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN status_code IS NULL THEN 'request_error' WHEN status_code <> 200 THEN 'http_error' WHEN {_OK} THEN 'ok' ELSE 'json_error' END AS o FROM api_responses),
+due AS (SELECT app_id, table_name, run_id, unnest(range(1, max(page) + 1)) AS page FROM r GROUP BY 1, 2, 3)
+SELECT d.app_id, d.table_name, d.run_id, CAST(d.page AS INTEGER) AS page, count(r.response_id) AS attempts,
+       coalesce(arg_max(r.o, {{'a': r.requested_at, 'b': r.response_id}}), 'missing') AS reason
+FROM due d LEFT JOIN r ON r.app_id = d.app_id AND r.table_name = d.table_name AND r.run_id = d.run_id AND r.page = d.page
+GROUP BY d.app_id, d.table_name, d.run_id, d.page HAVING NOT coalesce(bool_or(r.o = 'ok'), false)
+"""

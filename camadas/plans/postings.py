@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from camadas.functions.dates import parse_day_first, utc_month
+from camadas.functions.dates import parse_day_first, utc_date, utc_month
 from camadas.functions.text import name_key, strip_accents, trim_ws
 from camadas.operators.dedup import latest_per_key
 from camadas.operators.quality import check_contract
@@ -105,6 +105,31 @@ def _openings():
     return F.coalesce(F.sum("quantidade_vagas"), F.lit(0).cast("bigint")).alias("openings")
 
 
+def job_postings_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vacancies advertised again under a new id after an earlier listing had ended.
+
+    The starts and ends of all listings of a job are put in time order; the
+    last end before a start is the listing that came before it. Listings are
+    never paired, so a job advertised a thousand times costs a thousand rows.
+    """
+    seen = postings(spark, data_dir).where(F.col("id").isNotNull()).select("id", "created_at", "nome_da_vaga", "nome_da_empresa")
+    whole = Window.partitionBy("id")
+    spans = seen.distinct().withColumns({"first": F.min("created_at").over(whole), "last": F.max("created_at").over(whole)})
+    listings = spans.where(F.col("created_at") == F.col("last")).groupBy("id", "first", "last").agg(
+        F.max(name_key(F.col("nome_da_vaga"))).alias("title"), F.max(name_key(F.col("nome_da_empresa"))).alias("company")
+    )
+    # At one instant starts come first: a listing that ends then has not ended before.
+    events = listings.select("id", "title", "company", F.explode(F.array(
+        F.struct(F.col("first").alias("at"), F.lit(0).alias("ends")), F.struct(F.col("last").alias("at"), F.lit(1).alias("ends"))
+    )).alias("event")).select("id", "title", "company", "event.*")
+    earlier = Window.partitionBy("title", "company").orderBy("at", "ends", F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.last(F.when(F.col("ends") == 1, F.struct("id", "at")), ignorenulls=True).over(earlier)
+    return events.withColumn("previous", ended).where((F.col("ends") == 0) & F.col("previous").isNotNull()).select(
+        "id", "title", "company", F.col("previous.id").alias("previous_id"),
+        F.datediff(utc_date(F.col("at")), utc_date(F.col("previous.at"))).cast("bigint").alias("gap_days"),
+    )
+
+
 def job_postings_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest postings and openings per field of work and publication month."""
     lat = latest_postings(postings(spark, data_dir), "data_publicada", "quantidade_vagas", "area_de_atuacao")
@@ -324,3 +349,15 @@ def job_title_clusters(spark: SparkSession, data_dir: str, max_distance: int = 2
     return titles.join(comps, titles["role"] == comps["node"]).select(
         "title", F.col("component").alias("cluster"), "n_postings"
     )
+
+
+JOB_POSTINGS_REPOSTS_SQL = f"""
+WITH spans AS (SELECT id, min(created_at) AS first, max(created_at) AS last FROM bronze_scraping_empregos_jgua GROUP BY 1),
+l AS (SELECT s.id, s.first, s.last, max({_nk('nome_da_vaga')}) AS title, max({_nk('nome_da_empresa')}) AS company
+      FROM spans s JOIN bronze_scraping_empregos_jgua b ON b.id = s.id AND b.created_at = s.last GROUP BY 1, 2, 3)
+SELECT id, title, company, previous_id, gap_days FROM (
+  SELECT a.id, a.title, a.company, b.id AS previous_id,
+    CAST(CAST(a.first AT TIME ZONE 'UTC' AS DATE) - CAST(b.last AT TIME ZONE 'UTC' AS DATE) AS BIGINT) AS gap_days,
+    row_number() OVER (PARTITION BY a.id ORDER BY b.last DESC, b.id) AS rn
+  FROM l a JOIN l b ON a.title = b.title AND a.company = b.company AND a.id <> b.id AND b.last < a.first) WHERE rn = 1
+"""
