@@ -34,16 +34,36 @@ CSV_OPTIONS = {
 
 
 def csv_stage_write(df: DataFrame, path: str) -> None:
-    """Stage ``df`` as a headered CSV folder at ``path``, a new folder.
+    """Write ``df`` as a headered CSV folder at ``path``, a new folder.
 
-    A stage replaces the previous one by living in a fresh folder, never by
-    deleting files: an existing ``path`` is refused. Quotes are doubled, and
-    leading and trailing spaces are kept. Each task writes its own file, so
-    large stages stay parallel.
+    Quotes are doubled, and leading and trailing spaces are kept. Each task
+    writes its own file, so large stages stay parallel.
+    :func:`csv_stage_replace` takes the place of an earlier stage.
     """
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+def csv_stage_replace(df: DataFrame, table: str) -> DataFrame:
+    """Stage ``df`` as headered CSV, in place of what ``table`` held before.
+
+    The table reads every column as text. It moves to the new files once these
+    are complete, so readers see the old stage or the new one, never a mix.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, split_name(table)[0])
+    path = new_version_path(spark, table)
+    csv_stage_write(df, path)
+    columns = ", ".join(f"`{c}` STRING" for c in df.columns)
+    options = ", ".join(f"'{k}' = '{v}'" for k, v in CSV_OPTIONS.items())
+    if table_kind(spark, table) == "table" and spark.table(table).columns == df.columns:
+        spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
+        spark.sql(f"CREATE TABLE {quote(table)} ({columns}) USING csv OPTIONS ({options}) LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {quote(table)}")
+    return spark.table(table)
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, infer: bool = False) -> DataFrame:
     """Read a headered CSV folder; quoted line breaks stay inside values.
 

@@ -78,26 +78,25 @@ def appointments_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appointments_by_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Workload and revenue per doctor name key over current appointments."""
+    """Workload and revenue per doctor name key over current appointments.
+
+    Names are normalized once per written form, after its rows are summed.
+    """
     cur = current_appointments(appointments(spark, data_dir), "price", "nome_medico", "data_agendada")
-    return (
-        cur.withColumn("doctor_key", name_key(F.col("nome_medico")))
-        .groupBy("doctor_key")
-        .agg(
-            F.count(F.lit(1)).alias("n_appointments"),
-            _revenue(),
-            F.min("data_agendada").alias("first_day"),
-            F.max("data_agendada").alias("last_day"),
-        )
+    written = cur.groupBy("nome_medico").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("price"),
+        F.min("data_agendada").alias("first_day"), F.max("data_agendada").alias("last_day"),
+    )
+    return written.groupBy(name_key(F.col("nome_medico")).alias("doctor_key")).agg(
+        F.sum("n").alias("n_appointments"), _revenue(), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
     )
 
 
 def _per_name(cur: DataFrame) -> DataFrame:
-    """Current appointments pre-aggregated per doctor name key."""
-    return (
-        cur.withColumn("doctor_key", name_key(F.col("nome_medico")))
-        .groupBy("doctor_key")
-        .agg(F.count(F.lit(1)).alias("n_appointments"), F.sum("price").alias("revenue"))
+    """Current appointments pre-aggregated per written name, then per name key."""
+    written = cur.groupBy("nome_medico").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price"))
+    return written.groupBy(name_key(F.col("nome_medico")).alias("doctor_key")).agg(
+        F.sum("n").alias("n_appointments"), F.sum("price").alias("revenue")
     )
 
 
@@ -273,8 +272,8 @@ def doctor_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.05
     ships one row per key per task, which is as cheap as a sketch and has
     no error.
     """
-    rows = appointments(spark, data_dir).select(name_key(F.col("nome_medico")).alias("doctor_key"))
-    counts = rows.groupBy("doctor_key").agg(F.count(F.lit(1)).alias("est_rows"))
+    written = appointments(spark, data_dir).groupBy("nome_medico").agg(F.count(F.lit(1)).alias("n"))
+    counts = written.groupBy(name_key(F.col("nome_medico")).alias("doctor_key")).agg(F.sum("n").alias("est_rows"))
     return with_total(counts, "est_rows", "n_total").where(
         F.col("doctor_key").isNotNull() & (F.col("est_rows") >= F.lit(share) * F.col("n_total"))
     ).select("doctor_key", "est_rows")

@@ -69,8 +69,17 @@ def labeled_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.withColumn("label", seniority_label(F.col("senioridade")))
 
 
+def classify_seniority(postings: DataFrame) -> DataFrame:
+    """Learn from four fifths of the postings that state a level; predict all others.
+
+    Labeled postings whose id is divisible by 5 are held out of training, so
+    the result also shows how good the predictions are.
+    """
+    labeled = postings.withColumn("label", seniority_label(F.col("senioridade")))
+    learned = F.col("label").isNotNull() & (F.coalesce(F.col("id"), F.lit(0)) % 5 != 0)
+    return predict(train(labeled.where(learned)), labeled.where(~learned).drop("label"))
+
+
 def seniority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the seniority of latest postings that do not state one."""
-    postings = labeled_postings(spark, data_dir)
-    model = train(postings.where(F.col("label").isNotNull()))
-    return predict(model, postings.where(F.col("label").isNull()).drop("label"))
+    """Predict the seniority of the latest postings, stated or not, that were not learned from."""
+    return classify_seniority(latest_postings(read_source(spark, data_dir, S.POSTINGS)))

@@ -8,8 +8,6 @@ the driver only sees counts used to decide whether a load may proceed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,9 +20,8 @@ from camadas.operators.projection import cast_to_string, drop_columns, fill_null
 from camadas.operators.sinks import (
     append_by_name,
     create_table_if_absent,
-    csv_scan,
     conform_to_table,
-    csv_stage_write,
+    csv_stage_replace,
     materialize_table,
     truncate_reload,
 )
@@ -32,10 +29,11 @@ from camadas.plans import schemas as S
 from camadas.plans.reference_sql import trim_ws_sql as _tw
 from camadas.sources import api
 from camadas.sources.bronze import read_source
-from camadas.storage import read_table, storage_root, table_kind
+from camadas.storage import read_table, table_kind
 
 QUARANTINE_TABLE = "bronze.api_responses_quarantine"
 LENIENT_EMPLOYEE_TABLE = "bronze.bronze_cadastro_funcionarios_lenient"
+STAGE_TABLE = "staging.cadastro_funcionarios_csv"
 HISTORY_TABLE = "bronze.bronze_cadastro_funcionarios_historico"
 
 
@@ -121,18 +119,18 @@ def employee_table_frame(recs: DataFrame) -> DataFrame:
 
     One column per known label (blank and absent as NULL), renamed by the
     explicit label map, history and badge labels dropped, phone and dates
-    forced to text (never parsed), ``quantos`` NULL as 0, whole numbers
-    parsed, then matched to the table's 44 columns by name (``cat_pag``,
-    which no label feeds, is NULL).
+    forced to text (never parsed), whole numbers
+    parsed (other text as NULL), then matched to the table's 44 columns by name (``cat_pag``,
+    which no label feeds, is NULL; a NULL ``quantos`` is 0).
     """
     wide = recs.select(*[api.label_value(label).alias(label) for label in S.KNOWN_LABELS])
     named = rename_columns(wide, S.EMPLOYEE_LABELS)
     kept = drop_columns(named, S.EMPLOYEE_DROPPED_LABELS + [S.STAGED_INDEX_COLUMN])
     texted = cast_to_string(kept, TEXT_COLUMNS)
-    counted = fill_null_cast_int(texted, "quantos")
-    numbers = {c: api.whole_number(F.col(c)) for c, t in S.EMPLOYEE_COLUMNS if t == "bigint" and c != "quantos"}
+    numbers = {c: api.whole_number(F.col(c)) for c, t in S.EMPLOYEE_COLUMNS if t == "bigint"}
+    counted = fill_null_cast_int(texted.withColumns(numbers), "quantos")
     schema = StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in S.EMPLOYEE_COLUMNS))
-    return conform_to_table(counted.withColumns(numbers), schema)
+    return conform_to_table(counted, schema)
 
 
 def load_employees(resp: DataFrame, table: str = S.EMPLOYEE_TABLE) -> DataFrame:
@@ -174,29 +172,28 @@ def employees_bronze_load_quarantine(spark: SparkSession, data_dir: str) -> Data
 def employees_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage decoded employee records as headered CSV and read them back as text.
 
-    Each run stages into a fresh folder under the shared storage root; the
-    read-back keeps quotes, commas, line breaks, spaces and leading zeros.
+    The stage replaces the previous one; the read-back keeps quotes, commas,
+    line breaks, spaces and leading zeros.
     """
     rows = api.employee_columns(api.records(responses(spark, data_dir)), keep=["response_id"], as_text=True)
     text = rows.select(*[F.col(c).cast("string").alias(c) for c in rows.columns])
-    path = f"{storage_root(spark)}/staging/cadastro_funcionarios_csv/run-{uuid.uuid4().hex}"
-    csv_stage_write(text, path)
-    return csv_scan(spark, path)
+    return csv_stage_replace(text, STAGE_TABLE)
 
 
 def employees_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the fetch runs that the history table lacks, in one append.
+    """Append the responses that the history table lacks, in one append.
 
     Each data folder has its own history, created once and never emptied, so
-    runs stay when the input later holds only newer ones.
+    runs stay when the input later holds only newer ones, and a page that lands
+    late for a known run is added once.
     """
     table = f"{HISTORY_TABLE}_{state_suffix(data_dir)}"
     recs = api.records(responses(spark, data_dir))
-    cols = api.employee_columns(recs, keep=["run_id", "requested_at"]).withColumnRenamed("id", "row_id")
+    cols = api.employee_columns(recs, keep=["response_id", "run_id", "requested_at"]).withColumnRenamed("id", "row_id")
     if table_kind(spark, table) != "table":
         materialize_table(spark.createDataFrame([], cols.schema), table)
-    held = read_table(spark, table).select("run_id").distinct()
-    append_by_name(cols.join(held, "run_id", "left_anti").select(*cols.columns), table)
+    held = read_table(spark, table).select("response_id").distinct()
+    append_by_name(cols.join(held, "response_id", "left_anti").select(*cols.columns), table)
     return read_table(spark, table).select(
         "run_id", "requested_at", "row_id", "nome", "status", "fim_da_jornada", "quantos"
     )

@@ -99,6 +99,11 @@ def gold_doctors(spark: SparkSession, data_dir: str, rebuild_silver: bool = True
     return materialize_table(df, S.GOLD_TABLES["cadastro_medicos"])
 
 
+def publish_job_postings(silver: DataFrame) -> DataFrame:
+    """Replace the gold postings table from silver rows; one unreadable date fails the build."""
+    return materialize_table(gold_job_postings_frame(silver), S.GOLD_TABLES["empregos_jaragua"])
+
+
 def gold_job_postings(spark: SparkSession, data_dir: str, rebuild_silver: bool = True) -> DataFrame:
     """Contract-checked table gold.empregos_jaragua_do_sul.
 
@@ -107,8 +112,7 @@ def gold_job_postings(spark: SparkSession, data_dir: str, rebuild_silver: bool =
     """
     if rebuild_silver:
         silver_job_postings(spark, data_dir)
-    df = gold_job_postings_frame(model_scan(spark, "silver.silver_empregos_jaragua_do_sul"))
-    return materialize_table(df, S.GOLD_TABLES["empregos_jaragua"])
+    return publish_job_postings(model_scan(spark, "silver.silver_empregos_jaragua_do_sul"))
 
 
 def starter_first(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -119,7 +119,7 @@ def job_postings_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(name_key(F.col("nome_da_vaga"))).alias("title"), F.max(name_key(F.col("nome_da_empresa"))).alias("company")
     )
     # At one instant starts come first: a listing that ends then has not ended before.
-    events = listings.select("id", "title", "company", F.explode(F.array(
+    events = listings.dropna(subset=["title", "company"]).select("id", "title", "company", F.explode(F.array(
         F.struct(F.col("first").alias("at"), F.lit(0).alias("ends")), F.struct(F.col("last").alias("at"), F.lit(1).alias("ends"))
     )).alias("event")).select("id", "title", "company", "event.*")
     earlier = Window.partitionBy("title", "company").orderBy("at", "ends", F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
@@ -232,8 +232,7 @@ def gold_job_postings_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = check_contract(
         parsed.withColumn("data_publicada", F.col("_parsed")).drop("_parsed"), S.POSTINGS_CONTRACT
     )
-    out = materialize_table(gold, LENIENT_TABLE)
-    return out.select("id", "nome_da_vaga", "data_publicada", "quantidade_vagas", "created_at")
+    return materialize_table(gold, LENIENT_TABLE)
 
 
 def gold_job_postings_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +301,7 @@ FROM (SELECT lower({_tw('strip_accents(formato_disponibilidade)')}) AS mode FROM
 """
 
 GOLD_JOB_POSTINGS_LENIENT_SQL = f"""
-SELECT id, nome_da_vaga, {_d1('data_publicada')} AS data_publicada, quantidade_vagas, created_at
+SELECT {', '.join(f"{_d1(c)} AS {c}" if c == 'data_publicada' else c for c in SILVER)}
 FROM bronze_scraping_empregos_jgua
 """
 

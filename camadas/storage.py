@@ -108,7 +108,12 @@ def point_table_at(spark: SparkSession, table: str, path: str, schema_ddl: str)
             spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {quote(table)}")
             return
+        # The new entry exists before the old one goes: a schema the catalog refuses changes nothing.
+        fresh = f"{table}__{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE TABLE {quote(fresh)} ({schema_ddl}) USING parquet LOCATION '{path}'")
         spark.sql(f"DROP TABLE {quote(table)}")
+        spark.sql(f"ALTER TABLE {quote(fresh)} RENAME TO {quote(table)}")
+        return
     spark.sql(
         f"CREATE TABLE {quote(table)} ({schema_ddl}) USING parquet LOCATION '{path}'"
     )

@@ -36,7 +36,7 @@ def test_held_out_accuracy_beats_majority(spark):
     assert all(r.predicted in classify.LEVELS and 0.0 <= r.score <= 1.0 for r in rows)
 
 
-def test_predicts_every_unlabeled_posting(spark, sf001):
+def test_predicts_every_posting_it_did_not_learn_from(spark, sf001):
     out = classify.seniority_classifier(spark, sf001)
-    unlabeled = classify.labeled_postings(spark, sf001).where(F.col("label").isNull())
-    assert out.count() == unlabeled.count() == out.select("id").distinct().count()
+    others = classify.labeled_postings(spark, sf001).where(F.col("label").isNull() | (F.col("id") % 5 == 0))
+    assert sorted(r.id for r in out.collect()) == sorted(r.id for r in others.collect())
