@@ -28,6 +28,14 @@ def new_folder(spark: SparkSession) -> str:
     return f"{storage_root(spark)}/camadas-corpus/{uuid.uuid4().hex}"
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def order_hash(*columns: str | Column) -> Column:
     """A reproducible order without hot spots: non-negative 63-bit hash."""
     return F.xxhash64(*columns).bitwiseAND(F.lit((1 << 63) - 1))
