@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from camadas.llm.shared import broadcast_if_small
+from camadas.llm.shared import broadcast_if_small, give_back_memory
 
 UNDETERMINED = "und"
 #: Characters parsed as one block; a phrase ends at the end of its block.
@@ -187,6 +187,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
             likelihood = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000))
             out.loc[has_letter, "lang"] = np.array([p.language for p in known.profiles], object)[best]
             out.loc[has_letter, "score"] = 1 / likelihood.sum(1)
+        give_back_memory()
         return out
 
     # A filter on the prediction would else be pushed below it, and each text be parsed twice.

@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from camadas.llm.shared import broadcast_if_small, materialized, order_hash, stream_groups
+from camadas.llm.shared import broadcast_if_small, give_back_memory, materialized, order_hash, stream_groups
 from camadas.llm.shingles import mixed, shingle_sets
 from camadas.operators.graph import connected_components
 
@@ -28,6 +29,8 @@ from camadas.operators.graph import connected_components
 CHUNK = 2_000_000
 #: About so many sets of a large meeting go to all its chunks and tie them together.
 COMMON = 100
+#: Texts taken out of an Arrow batch at a time.
+TEXTS = 256
 #: Ratio between the bounds of neighbouring size bands.
 BAND = 1.6
 
@@ -102,6 +105,13 @@ def divide_skip(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _each_set(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The shingle set of each text; a few texts at a time leave the Arrow batch."""
+    for at in range(0, len(texts), TEXTS):
+        yield from shingle_sets(texts.slice(at, TEXTS).to_pylist(), words)
+    give_back_memory()
+
+
 def _links(met: DataFrame, words: int, percent: int) -> DataFrame:
     """met(hub, chunk, node, text) -> src, dst: links among the nodes of each chunk."""
 
@@ -130,15 +140,15 @@ def overlap_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     doc_id and text. Other columns are ignored.
     """
 
-    @F.pandas_udf("n bigint, node bigint")
-    def measured(text: pd.Series) -> pd.DataFrame:
-        sets = shingle_sets(text.tolist(), words)
-        whole = np.array([mixed(s).sum(dtype=np.uint64) if len(s) else 0 for s in sets], np.uint64)
-        return pd.DataFrame({"n": [len(s) for s in sets], "node": whole.view(np.int64)})
+    @F.arrow_udf("n bigint, node bigint")
+    def measured(text: pa.Array) -> pa.Array:
+        found = [(len(s), mixed(s).sum(dtype=np.uint64) if len(s) else 0) for s in _each_set(text, words)]
+        n, whole = np.array(found, np.uint64).reshape(-1, 2).T
+        return pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(whole.astype(np.int64))], ["n", "node"])
 
-    @F.pandas_udf("array<bigint>")
-    def routed(text: pd.Series) -> pd.Series:
-        return pd.Series([part_hashes(s, percent).view(np.int64) for s in shingle_sets(text.tolist(), words)])
+    @F.arrow_udf("array<bigint>")
+    def routed(text: pa.Array) -> pa.Array:
+        return pa.array([part_hashes(s, percent).view(np.int64) for s in _each_set(text, words)], pa.list_(pa.int64()))
 
     docs = documents.select("doc_id", "text", order_hash("doc_id", "text").alias("row_key"))
     sets = materialized(docs.select("doc_id", "row_key", measured("text").alias("s")).select("doc_id", "row_key", "s.*"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +39,19 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def give_back_memory() -> None:
+    """Return what this Python worker has freed to the system.
+
+    Spark keeps workers for later stages; without this they hold on to the
+    most that any earlier one took.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def order_hash(*columns: str | Column) -> Column:
     """A reproducible order without hot spots: non-negative 63-bit hash."""
     return F.xxhash64(*columns).bitwiseAND(F.lit((1 << 63) - 1))

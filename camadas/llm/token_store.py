@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from camadas.llm.range_coder import decode, encode
+from camadas.llm.shared import give_back_memory
 
 #: Ids in a segment, about: what one task holds in memory at a time.
 SEGMENT = 1_000_000
@@ -118,6 +119,8 @@ def write_tokens(
                     waiting, place = [], place + 1
         if waiting:
             yield closed()
+        del vocabulary, waiting
+        give_back_memory()
 
     places = [f"_order{i}" for i in range(len(order))]
     rows = documents.select(
