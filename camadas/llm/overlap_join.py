@@ -122,6 +122,7 @@ def _links(met: DataFrame, words: int, percent: int) -> DataFrame:
                 nodes = group["node"].to_numpy()
                 pairs = np.array(divide_skip(shingle_sets(group["text"].tolist(), words), percent), int).reshape(-1, 2)
                 yield pd.DataFrame({"src": nodes[pairs[:, 0]], "dst": nodes[pairs[:, 1]]})
+        give_back_memory()
 
     dealt = met.repartition("hub", "chunk").sortWithinPartitions("hub", "chunk")
     return dealt.mapInPandas(search, "src bigint, dst bigint")
