@@ -7,16 +7,16 @@ its neighbours' neighbours among them, and better neighbours replace worse
 ones. A list holds ``neighbours`` entries but grows, once these are all links,
 by every further link, so dense groups are kept whole.
 
-Before the first round a sample of vectors is compared with all others, and is
-enlarged until enough of them have links. The rounds end when one adds no link
-and the graph has, on average over these vectors, enough of their links. When
-the last round leaves too many out, all vectors are compared with all others.
+The rounds end when one adds no link. What they missed is judged by a second
+graph that starts from other cells: the share of its links that were known
+before estimates the recall. All links found so far are kept, and further
+graphs follow until one brings hardly anything new. No step compares all
+vectors with all others, so the cost grows with their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,8 +30,6 @@ from camadas.operators.graph import connected_components
 CELL = 300
 #: Rows of a cell compared with the rest at a time.
 ROWS = 256
-#: Numbers in the vectors that are compared with all others in one pass, about.
-PASS = 1_000_000
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -76,50 +74,18 @@ def _in_cells(nodes: DataFrame, seed: int) -> DataFrame:
     return nodes.select("node", F.xxhash64("family", side("vector", "planes")).alias("cell"))
 
 
-def _true_links(nodes: DataFrame, asked: DataFrame, least: float) -> DataFrame:
-    """node, other, cosine: all links of the vectors ``asked``."""
-    plain = [(family, g["node"].to_numpy(), _unit(g["vector"])) for family, g in asked.toPandas().groupby("family")]
+def _recall(found: DataFrame, known: DataFrame) -> float:
+    """The share of its links in ``found`` that a vector has in ``known``, on average."""
+    held = known.select("node", "other", F.lit(1).alias("held"))
+    share = found.join(held, ["node", "other"], "left").groupBy("node").agg((F.count("held") / F.count(F.lit(1))).alias("share"))
+    return share.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for family, own, unit in plain:
-                mates = batch[batch["family"] == family]
-                others, vectors = mates["node"].to_numpy(), _unit(mates["vector"]) if len(mates) else None
-                for start in range(0, len(own) if len(mates) else 0, ROWS):
-                    cosine = unit[start : start + ROWS] @ vectors.T
-                    a, b = np.nonzero((cosine >= least) & (own[start : start + ROWS, None] != others))
-                    yield pd.DataFrame({"node": own[start + a], "other": others[b], "cosine": cosine[a, b]})
-
-    return materialized(nodes.select("node", "family", "vector").mapInPandas(search, "node bigint, other bigint, cosine double"))
-
-
-def _passes(nodes: DataFrame, least: float, first: int) -> Iterator[DataFrame]:
-    """The links of all vectors, some vectors at a time: about ``first``, then ever more."""
-    total, numbers = nodes.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    grain, done = 1 << 40, 0
-    place = F.pmod(F.xxhash64("node", F.lit(9)), F.lit(grain))
-    size = first
-    while done < grain:
-        upto = min(grain, done + max(1, grain * size // max(1, total)))
-        yield _true_links(nodes, nodes.where((place >= done) & (place < upto)).select("node", "family", "vector"), least)
-        done, size = upto, min(2 * size, max(first, PASS // (numbers or 1)))
-
-
-def _recall(true: DataFrame, graph: DataFrame) -> float:
-    """The share of its true links that a vector has in the graph, on average."""
-    known = graph.select("node", "other", F.lit(1).alias("known"))
-    found = true.join(known, ["node", "other"], "left").groupBy("node").agg((F.count("known") / F.count(F.lit(1))).alias("share"))
-    return found.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
-
-
-def _searched(
-    nodes: DataFrame, true: DataFrame, least: float, neighbours: int, rounds: int, recall: float
-) -> DataFrame | None:
-    """The links that the rounds find, or None when these leave out too many of
-    the links in ``true``."""
+
+def _descend(nodes: DataFrame, seed: int, least: float, neighbours: int, rounds: int) -> DataFrame:
+    """The links of one neighbour graph, refined until a round adds none."""
     graph, known = None, -1
-    for seed in range(rounds):
-        cells = _in_cells(nodes, seed)
+    for turn in range(rounds):
+        cells = _in_cells(nodes, seed * rounds + turn)
         visits = cells
         if graph is not None:
             places = cells.select(F.col("node").alias("other"), "cell")
@@ -130,15 +96,14 @@ def _searched(
         graph = materialized(
             both.withColumn("nearest", nearest).where((F.col("nearest") <= neighbours) | (F.col("cosine") >= least)).drop("nearest")
         )
-        links = graph.where(F.col("cosine") >= least)
-        before, known = known, links.count()
-        if (known == before or seed == rounds - 1) and _recall(true, links) >= recall:
-            return links
-    return None
+        before, known = known, graph.where(F.col("cosine") >= least).count()
+        if known == before:
+            break
+    return graph.where(F.col("cosine") >= least).select("node", "other")
 
 
 def near_duplicates(
-    embeddings: DataFrame, least: float = 0.98, neighbours: int = 12, rounds: int = 8, recall: float = 0.995, audit: int = 500
+    embeddings: DataFrame, least: float = 0.98, neighbours: int = 12, rounds: int = 8, recall: float = 0.999, graphs: int = 6
 ) -> DataFrame:
     """embeddings(vec_id, embedding, label) -> vec_id, n_links, component_id, kept.
 
@@ -147,11 +112,10 @@ def near_duplicates(
     vec_id that links reach. kept: whether that is the row itself. A vector
     that is null, empty, zero or has null or non-finite components, or whose
     label is null, is linked with nothing. Equal vectors are always linked; a
-    row without vec_id counts as a link but names no component. Up to
-    ``rounds`` rounds are made, until one adds nothing and vectors have the
-    share ``recall`` of their links on average, as judged by at least ``audit``
-    vectors with links, or all there are. If that is not reached, the links
-    are found by comparing all vectors. Other columns are ignored.
+    row without vec_id counts as a link but names no component. A graph takes up
+    to ``rounds`` rounds. At least two are built, until the links of the last
+    were already known to the share ``recall``, on average over vectors; more
+    than ``graphs`` of them fail the job. Other columns are ignored.
     """
     value = F.col("embedding")
     usable = F.col("label").isNotNull() & F.coalesce(
@@ -167,15 +131,15 @@ def near_duplicates(
     )
     sizes = distinct.groupBy(F.col("family").alias("_f")).agg(F.ceil(F.greatest(F.log2(F.count(F.lit(1)) / CELL), F.lit(0))).alias("planes"))
     nodes = materialized(distinct.join(sizes, F.col("family") == F.col("_f")).drop("_f"))
-    passes, audited, linked, links = _passes(nodes, least, audit), [], 0, None
-    for true in passes:
-        audited.append(true)
-        linked += true.select("node").distinct().count()
-        if linked >= audit:
-            links = _searched(nodes, reduce(DataFrame.unionByName, audited), least, neighbours, rounds, recall)
+    links = _descend(nodes, 0, least, neighbours, rounds)
+    for seed in range(1, graphs):
+        found = _descend(nodes, seed, least, neighbours, rounds)
+        share = _recall(found, links)
+        links = materialized(links.unionByName(found).distinct())
+        if share >= recall:
             break
-    if links is None:
-        links = reduce(DataFrame.unionByName, [*audited, *passes])
+    else:
+        raise RuntimeError(f"after {graphs} neighbour graphs only {share:.4f} of a vector's links were known before the last")
     counts = links.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("linked"))
     labels = connected_components(nodes.select("node"), links.where("node < other").select(F.col("node").alias("src"), F.col("other").alias("dst")))
     names = labels.join(nodes, "node").groupBy("component").agg(F.min("smallest").alias("component_id"))
