@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from camadas.operators.projection import filter_not_null, select_aliased
+from camadas.functions.dates import utc_date
+from camadas.operators.projection import filter_not_null, select_aliased, union_all
 from camadas.operators.quality import (
     check_not_null,
     check_primary_key,
@@ -388,3 +389,42 @@ _ALL_COLUMNS = {
 COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
     _profile_sql(t, [(c, c in _TEXT_COLUMNS[t]) for c in _ALL_COLUMNS[t]]) for t in S.BRONZE_SOURCES
 )
+
+
+def source_volume_monitor(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Days on which a source received far fewer or far more rows than usual.
+
+    Rows are counted per source and UTC load day, days without any included.
+    Usual is the median of the ``days`` days before, or of as many as there are;
+    less than half of it is 'low', more than twice is 'high'.
+    """
+    loaded = {S.APPOINTMENTS: "_loaded_at", S.PATIENTS: "_loaded_at", S.DOCTORS: "_loaded_at", S.POSTINGS: "created_at"}
+    counts = union_all(*[
+        read_source(spark, data_dir, name).groupBy(utc_date(F.col(at)).alias("load_day")).agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(name).alias("source"), "load_day", "n")
+        for name, at in loaded.items()
+    ])
+    every = counts.groupBy("source").agg(F.explode(F.sequence(F.min("load_day"), F.max("load_day"))).alias("load_day"))
+    before = Window.partitionBy("source").orderBy("load_day").rowsBetween(-days, -1)
+    daily = every.join(counts, ["source", "load_day"], "left").select("source", "load_day", F.coalesce("n", F.lit(0)).alias("n_rows"))
+    # Spark has no median over a moving frame; a frame holds a few days only.
+    framed = daily.withColumn("past", F.array_sort(F.collect_list("n_rows").over(before)))
+    size = F.size("past")
+    middle = (F.get("past", F.floor((size - 1) / 2).cast("int")) + F.get("past", F.floor(size / 2).cast("int"))) / 2
+    usual = framed.select("source", "load_day", "n_rows", middle.alias("usual_rows"))
+    status = F.when(2 * F.col("n_rows") < F.col("usual_rows"), "low").when(F.col("n_rows") > 2 * F.col("usual_rows"), "high").otherwise("ok")
+    return usual.withColumn("status", status)
+
+
+_LOADS = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, CAST({c} AT TIME ZONE 'UTC' AS DATE) AS load_day FROM {t}"
+    for t, c in ((S.APPOINTMENTS, "_loaded_at"), (S.PATIENTS, "_loaded_at"), (S.DOCTORS, "_loaded_at"), (S.POSTINGS, "created_at"))
+)
+SOURCE_VOLUME_MONITOR_SQL = f"""
+WITH l AS ({_LOADS}),
+d AS (SELECT source, CAST(unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY)) AS DATE) AS load_day FROM l GROUP BY 1),
+n AS (SELECT d.source, d.load_day, count(l.source) AS n_rows FROM d LEFT JOIN l ON l.source = d.source AND l.load_day = d.load_day GROUP BY 1, 2),
+u AS (SELECT a.source, a.load_day, a.n_rows, CAST(median(b.n_rows) AS DOUBLE) AS usual_rows
+      FROM n a LEFT JOIN n b ON a.source = b.source AND b.load_day < a.load_day AND b.load_day >= a.load_day - 28 GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN n_rows < usual_rows / 2 THEN 'low' WHEN n_rows > usual_rows * 2 THEN 'high' ELSE 'ok' END AS status FROM u
+"""
