@@ -12,12 +12,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from camadas.plans import (
-    appointments, bookings, classify, employees, forecast, models, patients, people, postings, star_schema, warehouse,
+    appointments, bookings, classify, daily_build, employees, forecast, models, patients, people, postings, star_schema, warehouse,
 )
 from camadas.streaming import ingest
 
 MODULES = (
-    appointments, bookings, classify, employees, forecast, models, patients, people, postings, star_schema, warehouse, ingest,
+    appointments, bookings, classify, daily_build, employees, forecast, models, patients, people, postings, star_schema, warehouse, ingest,
 )
 
 

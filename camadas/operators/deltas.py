@@ -92,6 +92,10 @@ class DeltaTable:
         """The newest row of each key."""
         return self._read(self.name)
 
+    def deliveries(self) -> DataFrame:
+        """What each batch that counts says, with its ``_batch``: its newest row per key, and those without one."""
+        return self._read(f"{self.name}__live").drop("_commit", "_era")
+
     def batches(self) -> set[str]:
         """The batches that count now."""
         last = self._read(self.log).groupBy("_batch").agg(F.max_by("_commit", "_place").alias("last"))
@@ -101,11 +105,14 @@ class DeltaTable:
         era, place = self._read(self.log).agg(F.max("_era"), F.max("_place")).first()
         return era or 0, place or 0
 
-    def _commit(self, rows: DataFrame, era: int, place: int) -> None:
-        """Append ``rows``, which carry their _batch, and then name them in the log."""
+    def _append(self, rows: DataFrame, era: int) -> str:
+        """Append ``rows``, which carry their _batch, under a new commit that the log does not name yet."""
         commit = uuid.uuid4().hex
         columns = self.spark.table(self.rows).columns
         rows.withColumns({"_commit": F.lit(commit), "_era": F.lit(era)}).select(*columns).write.insertInto(self.rows)
+        return commit
+
+    def _show(self, commit: str, era: int, place: int) -> None:
         written = self._read(self.rows).where((F.col("_era") == era) & (F.col("_commit") == commit)).select("_batch").distinct()
         self._log(written, commit, era, place)
 
@@ -116,7 +123,13 @@ class DeltaTable:
 
     def merge(self, rows: DataFrame, batch: Column) -> None:
         """Deliver ``rows``: of each batch the newest row per key, and all without a key."""
-        era, place = self._last()
+        self.show(self.write(rows, batch))
+
+    def write(self, rows: DataFrame, batch: Column) -> str:
+        """The first half of a merge: readers see the rows once :meth:`show` gets the returned commit.
+
+        Whatever can fail in the rows fails here, so several tables can change together.
+        """
         marked = rows.withColumn("_batch", batch.cast("string"))
         known = F.lit(True)
         for k in self.keys:
@@ -125,7 +138,12 @@ class DeltaTable:
         newest = latest_per_key(
             marked.select(*order, *[c for c in marked.columns if c not in order]), [*self.keys, "_batch"], self.order_by[0]
         )
-        self._commit(newest.unionByName(marked.where(~known)), era, place + 1)
+        return self._append(newest.unionByName(marked.where(~known)), self._last()[0])
+
+    def show(self, commit: str) -> None:
+        """The second half of a merge: let the commit's batches count from now on."""
+        era, place = self._last()
+        self._show(commit, era, place + 1)
         if self._read(self.log).where(F.col("_era") == era).select("_commit").distinct().count() > self.most_commits:
             self.compact()
 
@@ -142,5 +160,5 @@ class DeltaTable:
         the new files last; a stop before that changes nothing for readers.
         """
         era, place = self._last()
-        self._commit(self._read(f"{self.name}__live").drop("_commit", "_era"), era + 1, place + 1)
+        self._show(self._append(self._read(f"{self.name}__live").drop("_commit", "_era"), era + 1), era + 1, place + 1)
         self._publish(era + 1)

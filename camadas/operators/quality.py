@@ -164,3 +164,39 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         f"stack({len(df.schema.fields)}, {stack}) AS (column_name, n_null, n_blank)",
         "n_rows",
     ).select("table_name", "column_name", "n_rows", "n_null", "n_blank")
+
+
+def _digest(df: DataFrame, column: str) -> Column:
+    """128 bits that stand for a value; NULL stays NULL."""
+    instant = df.schema[column].dataType.typeName() == "timestamp"
+    text = (F.unix_micros(column) if instant else F.col(column)).cast("string")
+    return F.unhex(F.md5(text.cast("binary")))
+
+
+def column_dependencies(df: DataFrame) -> DataFrame:
+    """Per ordered pair of columns, the fewest rows to remove so that the first fixes the second.
+
+    Values compare exactly and NULL equals NULL. Of the rows with one
+    determinant value those with its most frequent dependent value can stay.
+    Each pair of columns is counted once for both directions, over digests of
+    the values, and counts combine before every shuffle, so neither long texts
+    nor frequent values weigh on a task.
+
+    Columns: determinant, dependent, n_exceptions.
+    """
+    names = df.columns
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
+    hashed = df.select(*[_digest(df, c).alias(f"_{i}") for i, c in enumerate(names)])
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"_{i}").alias("a"), F.col(f"_{j}").alias("b")) for i, j in pairs
+    ])
+    counts = hashed.select(F.inline(cells)).groupBy("i", "j", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    both = F.array(
+        F.struct(F.col("i").alias("x"), F.col("j").alias("y"), F.col("a").alias("v")),
+        F.struct(F.col("j").alias("x"), F.col("i").alias("y"), F.col("b").alias("v")),
+    )
+    per_value = counts.select("n", F.inline(both)).groupBy("x", "y", "v").agg((F.sum("n") - F.max("n")).alias("n"))
+    found = per_value.groupBy("x", "y").agg(F.sum("n").alias("n"))
+    named = [(x, y, names[x], names[y]) for pair in pairs for x, y in (pair, pair[::-1])]
+    every = df.sparkSession.createDataFrame(named, "x int, y int, determinant string, dependent string")
+    return every.join(found, ["x", "y"], "left").select("determinant", "dependent", F.coalesce("n", F.lit(0)).alias("n_exceptions"))

@@ -35,6 +35,7 @@ QUARANTINE_TABLE = "bronze.api_responses_quarantine"
 LENIENT_EMPLOYEE_TABLE = "bronze.bronze_cadastro_funcionarios_lenient"
 STAGE_TABLE = "staging.cadastro_funcionarios_csv"
 HISTORY_TABLE = "bronze.bronze_cadastro_funcionarios_historico"
+SYNCED_TABLE = "bronze.bronze_cadastro_funcionarios_sincronizado"
 
 
 class LoadRejected(RuntimeError):
@@ -351,6 +352,46 @@ def api_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def registry_sync(resp: DataFrame, table: str = SYNCED_TABLE) -> DataFrame:
+    """Replace ``table`` with everyone the registry ever held, the deleted ones marked.
+
+    Only a run in which every page came through can show that somebody is gone:
+    ``deleted_run`` is the first such run after ``last_run``, the last one that
+    held the person. Whoever only failed runs lack is 'unconfirmed'. The other
+    columns hold the person's last record. Records without a Row ID are left out.
+    """
+    source = ["app_id", "table_name"]
+    ok = api.outcome(F.col("status_code"), F.col("body")) == "ok"
+    pages = resp.groupBy(*source, "run_id", "page").agg(F.bool_or(ok).alias("ok"))
+    complete = F.count_if(F.col("ok") & (F.col("page") > 0)) >= F.max("page")
+    runs = pages.groupBy(*source, "run_id").agg(complete.alias("complete"))
+    every = Window.partitionBy(*source)
+    later = every.orderBy("run_id").rowsBetween(1, Window.unboundedFollowing)
+    judged = runs.select(
+        *source, F.col("run_id").alias("last_run"), F.max("run_id").over(every).alias("newest_run"),
+        F.min(F.when(F.col("complete"), F.col("run_id"))).over(later).alias("deleted_run"),
+    )
+    newest = Window.partitionBy(*source, "row_id").orderBy(*[F.desc(c) for c in ("last_run", "requested_at", "response_id", "record_no")])
+    people = (
+        api.records(resp, keep=source).withColumnRenamed("run_id", "last_run")
+        .withColumn("row_id", F.try_element_at("rec", F.lit("Row ID"))).where(trim_ws(F.col("row_id")) != "")
+        .withColumn("_rn", F.row_number().over(newest)).where("_rn = 1")
+    )
+    state = F.when(F.col("last_run") == F.col("newest_run"), "present").when(F.col("deleted_run").isNotNull(), "deleted").otherwise("unconfirmed")
+    marked = people.join(judged, [*source, "last_run"]).withColumn("state", state)
+    return materialize_table(api.employee_columns(marked, keep=[*source, "row_id", "last_run", "deleted_run", "state"]), table)
+
+
+def employees_registry_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee whether the registry still holds them, by its complete runs."""
+    return sync_states(responses(spark, data_dir))
+
+
+def sync_states(resp: DataFrame) -> DataFrame:
+    """Sync the employee table with these responses; returns who is present, deleted or unconfirmed."""
+    return registry_sync(resp).select("app_id", "table_name", "row_id", "last_run", "deleted_run", "state")
+
+
 def _name_links(latest: DataFrame, label: str) -> DataFrame:
     """(node, parent): each latest employee and the employee its ``label``
     names, when exactly one latest employee has that name key and it is not
@@ -551,3 +592,22 @@ SELECT d.app_id, d.table_name, d.run_id, CAST(d.page AS INTEGER) AS page, count(
 FROM due d LEFT JOIN r ON r.app_id = d.app_id AND r.table_name = d.table_name AND r.run_id = d.run_id AND r.page = d.page
 GROUP BY d.app_id, d.table_name, d.run_id, d.page HAVING NOT coalesce(bool_or(r.o = 'ok'), false)
 """
+
+
+def registry_sync_sql(held: str = "true") -> str:
+    """The sync over the records for which ``held`` is true."""
+    return f"""
+WITH runs AS (SELECT app_id, table_name, run_id, count(DISTINCT CASE WHEN page > 0 AND {_OK} THEN page END) >= max(page) AS complete
+              FROM api_responses GROUP BY ALL),
+seen AS (SELECT a.app_id, a.table_name, {json_label_sql('Row ID')} AS row_id, max(r.run_id) AS last_run
+         FROM ({API_RECORDS_SQL}) r JOIN api_responses a ON a.response_id = r.response_id
+         WHERE {_tw(json_label_sql('Row ID'))} <> '' AND {held} GROUP BY ALL),
+later AS (SELECT s.*, max(u.run_id) AS newest, min(u.run_id) FILTER (WHERE u.complete AND u.run_id > s.last_run) AS deleted_run
+          FROM seen s JOIN runs u ON u.app_id = s.app_id AND u.table_name = s.table_name GROUP BY ALL)
+SELECT app_id, table_name, row_id, last_run, deleted_run,
+       CASE WHEN last_run = newest THEN 'present' WHEN deleted_run IS NOT NULL THEN 'deleted' ELSE 'unconfirmed' END AS state
+FROM later
+"""
+
+
+EMPLOYEES_REGISTRY_SYNC_SQL = registry_sync_sql()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from camadas.functions.dates import parse_day_first, utc_date, utc_month
 from camadas.functions.text import name_key, strip_accents, trim_ws
 from camadas.operators.dedup import latest_per_key
-from camadas.operators.quality import check_contract
+from camadas.operators.quality import check_contract, column_dependencies
 from camadas.operators.sinks import materialize_table
 from camadas.plans import schemas as S
 from camadas.plans.appointments import with_total
@@ -350,6 +350,16 @@ def job_title_clusters(spark: SparkSession, data_dir: str, max_distance: int = 2
     )
 
 
+def job_postings_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the scraped postings determines each other one.
+
+    ``n_exceptions`` is the fewest rows to remove so that equal values of the
+    determinant always meet equal values of the dependent; 0 means it fixes it.
+    Columns fixed by the same determinant belong in one dimension.
+    """
+    return column_dependencies(postings(spark, data_dir))
+
+
 JOB_POSTINGS_REPOSTS_SQL = f"""
 WITH spans AS (SELECT id, min(created_at) AS first, max(created_at) AS last FROM bronze_scraping_empregos_jgua GROUP BY 1),
 l AS (SELECT s.id, s.first, s.last, max({_nk('nome_da_vaga')}) AS title, max({_nk('nome_da_empresa')}) AS company
@@ -360,3 +370,10 @@ SELECT id, title, company, previous_id, gap_days FROM (
     row_number() OVER (PARTITION BY a.id ORDER BY b.last DESC, b.id) AS rn
   FROM l a JOIN l b ON a.title = b.title AND a.company = b.company AND a.id <> b.id AND b.last < a.first) WHERE rn = 1
 """
+
+_COLUMNS = [*SILVER, "_scrape_run"]
+JOB_POSTINGS_DEPENDENCIES_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS determinant, '{b}' AS dependent, CAST(coalesce(sum(n - most), 0) AS BIGINT) AS n_exceptions FROM ("
+    f"SELECT sum(n) AS n, max(n) AS most FROM (SELECT {a} AS a, {b} AS b, count(*) AS n FROM bronze_scraping_empregos_jgua GROUP BY 1, 2) GROUP BY a)"
+    for a in _COLUMNS for b in _COLUMNS if a != b
+)

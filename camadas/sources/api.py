@@ -10,6 +10,8 @@ through the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,22 +61,23 @@ def ok_responses(responses: DataFrame) -> DataFrame:
     return responses.where(outcome(F.col("status_code"), F.col("body")) == "ok")
 
 
-def records(responses: DataFrame) -> DataFrame:
-    """One row per record of every ok response.
+def records(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record of every ok response, with the response's ``keep`` columns in front.
 
     Columns: response_id, run_id, requested_at, record_no (1-based), rec
     (map of label -> value text; JSON null gives a NULL value). An element
     that is no object is left out; the page's other records keep their numbers.
     """
+    carried = [*keep, "response_id", "run_id", "requested_at"]
     ok = ok_responses(responses).select(
-        "response_id", "run_id", "requested_at",
+        *carried,
         F.from_json("body", "array<string>").alias("recs"),
     )
     return ok.select(
-        "response_id", "run_id", "requested_at",
+        *carried,
         F.posexplode("recs").alias("pos", "rec"),
     ).select(
-        "response_id", "run_id", "requested_at",
+        *carried,
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
         F.from_json("rec", RECORD_TYPE).alias("rec"),
     ).where(F.col("rec").isNotNull())

@@ -6,7 +6,7 @@ import pytest
 
 from reference import assert_same
 
-MODULES = ["models", "warehouse", "employees", "appointments", "patients", "postings", "bookings", "people", "star_schema", "camadas.streaming.ingest"]
+MODULES = ["models", "warehouse", "employees", "appointments", "patients", "postings", "bookings", "people", "star_schema", "daily_build", "camadas.streaming.ingest"]
 
 
 def _pairs():
