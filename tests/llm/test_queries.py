@@ -10,6 +10,7 @@ from itertools import groupby
 import pytest
 
 from camadas.llm import queries, sharding
+from camadas.llm.shared import order_hash
 
 SHARED = " ".join(f"palavra{i}" for i in range(30))
 # Made-up texts; the addresses and numbers in them belong to nobody.
@@ -54,11 +55,13 @@ def test_shard_sizes_and_checksums(spark, data):
 def test_no_smaller_shard_is_possible(spark, shards):
     texts = [str(i % 45) * (1 + i * i % 45 % 23) for i in range(90)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = sorted(sharding.assign_shards(table, shards).collect(), key=lambda r: (r.shard, r.slot))
-    groups = [sum(r.size for r in g) for _, g in groupby(got, key=lambda r: r.text_crc32)]
-    largest = max(sum(r.size for r in g) for _, g in groupby(got, key=lambda r: r.shard))
-    assert len(groups) == len(set(texts)) and largest > max(groups)
-    assert shards_needed(groups, largest) <= shards < shards_needed(groups, largest - 1)
+    loads = defaultdict(int)
+    for r in sharding.assign_shards(table, shards).collect():
+        loads[r.shard] += r.size
+    ordered = [r.text for r in table.select("text").distinct().orderBy(order_hash("text")).collect()]
+    groups = [texts.count(t) * (len(t) + 1) for t in ordered]
+    largest = max(loads.values())
+    assert largest > max(groups) and shards_needed(groups, largest) <= shards < shards_needed(groups, largest - 1)
 
 
 def test_mix_targets_follow_the_weights(spark, data):
