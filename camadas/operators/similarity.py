@@ -12,6 +12,10 @@ for segment ``i`` and length difference ``d``, only shifts in
 yields every pair within distance ``k`` plus some false candidates, which
 the exact ``levenshtein`` check removes. Rows of one block are never paired
 blindly, so a large block costs only the pairs that share a segment.
+
+Both sides are shuffled and merged: Spark estimates them by the size of the
+keys, before each became dozens of rows, and would broadcast tables that the
+driver's memory cannot hold.
 """
 
 from __future__ import annotations
@@ -83,7 +87,7 @@ def similar_pairs(df: DataFrame, id_col: str, key_col: str, block_col: str, k: i
         )
     )
     scored = (
-        index.join(probe, ["_block", "len_s", "seg", "text"])
+        index.hint("merge").join(probe, ["_block", "len_s", "seg", "text"])
         .where(F.col("id_s") < F.col("id_t"))
         .select(
             F.col("id_s").alias("id_a"),

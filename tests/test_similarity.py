@@ -36,3 +36,13 @@ def test_matches_all_pairs(spark, seed, k):
                 if d <= k:
                     want[(a[0], b[0])] = d
     assert got == want
+
+
+def test_compressed_keys_are_not_broadcast(spark, tmp_path):
+    """A file far smaller than the segments of its keys is joined by merging."""
+    keys = spark.range(2000).selectExpr("id", "concat('name ', id % 40) as key", "cast(id / 4 as int) as block")
+    keys.write.parquet(str(tmp_path / "keys"))
+    pairs = similar_pairs(spark.read.parquet(str(tmp_path / "keys")), "id", "key", "block")
+    assert pairs.count() == 500 * 6
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
