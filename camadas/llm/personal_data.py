@@ -155,21 +155,26 @@ def _with_features(candidates: DataFrame) -> DataFrame:
     })
 
 
-def fit(examples: DataFrame, sample: int = 20_000, precision: float = 0.98) -> tuple[PipelineModel, float] | None:
-    """Learn from at most about ``sample`` examples (chosen by hash) which ones
-    are ``confirmed``; return the model and the score that keeps
-    ``precision`` on a held-out third. None when there is nothing to learn."""
-    share = sample / max(examples.count(), sample)
-    chosen = examples.where(F.pmod(F.xxhash64("row_key", "c.start"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = materialized(chosen.select(*FEATURES, F.col("confirmed").cast("double").alias("label"), F.pmod(F.xxhash64("c.found"), F.lit(3)).alias("fold")))
+def fit(examples: DataFrame, precision: float = 0.98) -> tuple[PipelineModel, float] | None:
+    """Learn from all ``examples`` which ones are ``confirmed``; return the
+    model and the score that keeps ``precision`` on a held-out third. None when
+    there is nothing to learn.
+
+    Examples that look alike to the trees are counted and learned as one row of
+    that weight, so the rows grow with the kinds of examples, not their number.
+    """
+    rows = materialized(
+        examples.select(*FEATURES, F.col("confirmed").cast("double").alias("label"), F.pmod(F.xxhash64("c.found"), F.lit(3)).alias("fold"))
+        .groupBy(*FEATURES, "label", "fold").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    )
     if rows.where("fold > 0").select("label").distinct().count() < 2:
         return None
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=8, maxDepth=3, maxBins=16, seed=7, cacheNodeIds=False)
+    trees = GBTClassifier(maxIter=8, maxDepth=3, maxBins=16, seed=7, cacheNodeIds=False, weightCol="weight")
     model = PipelineModel([vector, trees.fit(vector.transform(rows.where("fold > 0")))])
-    held = model.transform(rows.where("fold = 0")).select("label", vector_to_array("probability")[1].alias("p"))
+    held = model.transform(rows.where("fold = 0")).select("label", "weight", vector_to_array("probability")[1].alias("p"))
     steps = [i / 20 for i in range(10, 20)]
-    kept = held.selectExpr(*[f"avg(if(p >= {t}, label, null)) as a{i}" for i, t in enumerate(steps)]).first()
+    kept = held.selectExpr(*[f"try_divide(sum(if(p >= {t}, label * weight, 0)), sum(if(p >= {t}, weight, 0))) as a{i}" for i, t in enumerate(steps)]).first()
     return model, next((t for t, a in zip(steps, kept, strict=True) if a is not None and a >= precision), 1.1)
 
 
