@@ -2,7 +2,7 @@
 
 Every source gets a target number of words. Its weight moves linearly over
 the run, so the words it has handed out by time t are the integral of that
-schedule. Each document copy sits at a known offset in its source's stream of
+schedule, and its target is the integral over the whole run. Each document copy sits at a known offset in its source's stream of
 words; inverting the integral at this offset gives the moment of training at
 which the copy is due. Sorting by that moment yields the mixed corpus.
 
@@ -12,6 +12,8 @@ the sort is a range sort: no source, however large, meets in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,8 +89,9 @@ def training_positions(
     size (words), source_size, target, positions (ascending times in [0, 1),
     one for each copy the mix takes), row_key (hash of the whole row).
 
-    Sources take ``weights`` and ``ramps`` (weight at the start and the end of
-    training) in turn. A source's words are taken in a fixed pseudo-random
+    Sources take ``weights`` and ``ramps`` (factors of the weight at the start
+    and the end of training) in turn. A source's target follows its mean weight
+    over the run. A source's words are taken in a fixed pseudo-random
     order, whole documents at a time, over again until its target is met to
     within half a document. A null text has no words; a source without words
     gets no target and no copies; null is a source like any other. Rows that
@@ -100,8 +103,10 @@ def training_positions(
         "doc_id", "source", row_hash(documents).alias("row_key"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
     ))
+    turns = range(math.lcm(len(weights), len(ramps)))
+    mean_weights = tuple(weights[i % len(weights)] * sum(ramps[i % len(ramps)]) / 2 for i in turns)
     targets = source_targets(
-        docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, min_epochs, max_epochs
+        docs.groupBy("source").agg(F.sum("size").alias("source_size")), mean_weights, share, min_epochs, max_epochs
     )
     placed = with_running_total(docs, ["source"], "row_key", "size", "_before")
     t = targets.select(F.col("source").alias("_source"), "source_size", "target", "rank")
@@ -121,6 +126,24 @@ def training_positions(
     )
 
 
+def training_order(documents: DataFrame, **schedule) -> DataFrame:
+    """What ``training_positions`` returns, with the column places: where each
+    copy of the document stands in the mixed corpus, counted from 0.
+
+    Takes the same options. The copies of all sources are sorted together by
+    training position, range by range; ``mixed_corpus`` has the same order.
+    """
+    rows = materialized(training_positions(documents, **schedule).withColumn("_row", F.monotonically_increasing_id()))
+    copies = rows.select(
+        "_row", "row_key", F.explode("positions").alias("_position"), F.lit(1).alias("_one")
+    ).withColumn("_at", F.floor(F.col("_position") * 2.0**62).cast("bigint"))
+    sorted_copies = with_running_total(copies, [], "_at", "_one", "_place", ties=("_position", "row_key"))
+    places = sorted_copies.groupBy(F.col("_row").alias("_of")).agg(F.sort_array(F.collect_list("_place")).alias("_places"))
+    return rows.join(places, F.col("_row") == F.col("_of"), "left").select(
+        *[c for c in rows.columns if c != "_row"], F.coalesce("_places", F.array().cast("array<bigint>")).alias("places")
+    )
+
+
 def mixed_corpus(documents: DataFrame, **schedule) -> DataFrame:
     """``documents`` with all their columns, one row for each copy that
     ``training_positions`` takes, range-sorted by training position.

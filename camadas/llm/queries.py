@@ -37,11 +37,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words each document gives to a mix of 150 % of the corpus, by source weight."""
-    mix = mixing.training_positions(_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, max_epochs=2.0)
+    """Words each document gives to a mix of 150 % of the corpus, by source
+    weight, and where its first copy stands in the order of training."""
+    mix = mixing.training_order(_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, max_epochs=2.0)
     return mix.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"),
-        "source", F.get("positions", F.lit(0)).alias("first_position"),
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"),
+        "source", F.get("positions", F.lit(0)).alias("first_position"), F.get("places", F.lit(0)).alias("first_place"),
     )
 
 

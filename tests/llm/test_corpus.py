@@ -88,6 +88,21 @@ def test_mix_meets_its_targets(docs, rows, empty):
     assert mixing.mixed_corpus(empty).count() == 0
 
 
+def test_mix_follows_its_schedule(spark):
+    """Weights that rise to three times their start give twice the words, most of them late."""
+    table = spark.range(4000).selectExpr("id as doc_id", "repeat('sol ', 1 + id % 7) as text", "if(id % 2 = 0, 'a', 'b') as source")
+    schedule = {"weights": (1,), "ramps": ((1.0, 1.0), (1.0, 3.0)), "share": 0.9}
+    got = mixing.training_order(table, **schedule).collect()
+    target = {r.source: r.target for r in got}
+    assert target["b"] == pytest.approx(2 * target["a"])
+    for source, early in (("a", 1 / 2), ("b", 3 / 8)):
+        words = sum(r.size for r in got if r.source == source for p in r.positions if p < 0.5)
+        assert words == pytest.approx(early * target[source], abs=7)
+    order = sorted((place, r.doc_id) for r in got for place in r.places)
+    assert [place for place, _ in order] == list(range(len(order))) and len(order) > 3000
+    assert [r.doc_id for r in mixing.mixed_corpus(table, **schedule).collect()] == [i for _, i in order]
+
+
 def test_repeated_strings_are_cut(docs, rows, empty):
     last = repeated_text.LAST
     data = [(last if i is None else i, (t or "").encode()) for i, t, _ in rows]

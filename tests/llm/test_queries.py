@@ -83,6 +83,8 @@ def test_mix_targets_follow_the_weights(spark, data):
     for r in got:
         assert r.source_size == sizes[r.source] and math.isclose(r.target, target[r.source], abs_tol=1e-6)
         assert r.taken in (0, r.size, 2 * r.size)
+    first = sorted((r.first_place, r.first_position) for r in got if r.first_place is not None)
+    assert first[0][0] == 0 and [p for _, p in first] == sorted(p for _, p in first)
 
 
 def test_contamination_digests(spark, data):
