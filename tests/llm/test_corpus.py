@@ -286,14 +286,14 @@ def test_personal_data_without_its_mark(spark):
 
 
 def test_every_example_of_personal_data_counts(spark):
-    """Few refuted numbers among 100,000 confirmed ones; all are made up for the test."""
-    few = {name: "if(id < 4, 1, 0)" if name in ("glued", "dots") else "10" for name in personal_data.FEATURES}
+    """Two refuted numbers among 100,000 confirmed ones; all are made up for the test."""
+    few = {name: "if(id in (1, 2), 1, 0)" if name in ("glued", "dots") else "10" for name in personal_data.FEATURES}
     examples = spark.range(100_000).selectExpr(
-        "id as row_key", "named_struct('start', 0, 'found', cast(id as string)) as c", "id >= 4 as confirmed",
+        "id as row_key", "named_struct('start', 0, 'found', cast(id as string)) as c", "id not in (1, 2) as confirmed",
         *[f"{value} as {name}" for name, value in few.items()],
     )
     model, least = personal_data.fit(examples)
-    kinds = examples.where("id in (0, 99999)").orderBy("row_key")
+    kinds = examples.where("id in (1, 99999)").orderBy("row_key")
     assert [r.prediction for r in model.transform(kinds).collect()] == [0, 1] and least == 0.5
 
 
