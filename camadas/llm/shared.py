@@ -6,6 +6,7 @@ import ctypes
 import gc
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
@@ -52,6 +53,23 @@ def give_back_memory() -> None:
         trim(0)
 
 
+@contextmanager
+def short_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Inside the block, texts go to Python functions about ``size`` bytes at a time.
+
+    Spark counts rows by default, and 10,000 long texts take several times their
+    size in buffers of the executor and its Python workers. The session's own
+    limit holds again after the block, so what needs this one must run inside it.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def order_hash(*columns: str | Column) -> Column:
     """A reproducible order without hot spots: non-negative 63-bit hash."""
     return F.xxhash64(*columns).bitwiseAND(F.lit((1 << 63) - 1))

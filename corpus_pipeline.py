@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camadas.llm import decontamination, language, mixing, overlap_join, token_store
-from camadas.llm.shared import free_name, materialized, new_folder, order_hash
+from camadas.llm.shared import free_name, materialized, new_folder, order_hash, short_batches
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     renamed = docs.withColumnsRenamed(own)
     found = language.identify(renamed, language.fit(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
     named = found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*renamed.columns)
-    return named.withColumnsRenamed({new: old for old, new in own.items()})
+    with short_batches(spark):
+        return materialized(named.withColumnsRenamed({new: old for old, new in own.items()}))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     Null and wordless texts are like no other and stay. A document without id
     gives way to one with an id; of rows that share id and text one stays.
     """
-    groups = overlap_join.overlap_groups(docs, words=5, percent=80)
+    with short_batches(spark):
+        groups = overlap_join.overlap_groups(docs, words=5, percent=80)
     first = groups.where(F.col("group_key").isNotNull()).groupBy("group_key").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
     )
@@ -85,7 +87,8 @@ def store_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
         docs = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
         order = ("file", "row")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_store.write_tokens(docs, path, tokenizer, end_id=2, order=order)
+    with short_batches(spark):
+        token_store.write_tokens(docs, path, tokenizer, end_id=2, order=order)
     return token_store.read_tokens(spark, path, with_ids=False)
 
 

@@ -1,7 +1,9 @@
 """The stages of the corpus pipeline on small made-up documents."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 pipeline = pytest.importorskip("corpus_pipeline")
 
@@ -52,6 +54,22 @@ def test_language(spark, docs, rows, data_dir):
     assert (kept[25], kept[29]) == ("pt", "pt")
 
 
+def test_language_takes_long_texts_a_few_at_a_time(spark, data_dir, monkeypatch):
+    @F.pandas_udf("string")
+    def batch_size(text: pd.Series) -> pd.Series:
+        return pd.Series([str(text.str.len().sum())] * len(text))
+
+    monkeypatch.setattr(pipeline.language, "fit", lambda docs: None)
+    monkeypatch.setattr(pipeline.language, "identify", lambda docs, model: docs.withColumn("lang_pred", batch_size("text")))
+    long = spark.range(300, numPartitions=1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("rio "), 25_000).alias("text"), F.lit(None).cast("string").alias("lang")
+    )
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    sizes = [int(r.lang) for r in pipeline.keep_identified(spark, long, data_dir).select("lang").collect()]
+    assert len(sizes) == 300 and max(sizes) < 10_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
+
+
 def test_near_duplicates(spark, docs, rows, data_dir):
     out = pipeline.keep_one_of_each_group(spark, docs, data_dir)
     _others_kept(docs, out)
