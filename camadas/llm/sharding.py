@@ -14,6 +14,7 @@ capacities on trial.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +29,14 @@ def _fill(ends: DataFrame, total: int, capacities: list[int], shards: int) -> li
     """For each capacity, the byte at which each greedily filled shard ends.
 
     The limits travel as one broadcast row, not as constants, so that Spark
-    compiles the aggregation once for the whole search.
+    compiles the aggregation once for the whole search. Spark reads an Arrow
+    table by itself; a list of rows would first go through Python workers.
     """
     names = [f"limit{i}" for i in range(TRIES)]
     cuts = [[0] for _ in capacities]
     for _ in range(shards - 1):
         limits = [c[-1] + capacity for c, capacity in zip(cuts, capacities, strict=True)]
-        row = ends.sparkSession.createDataFrame([(limits + [0] * TRIES)[:TRIES]], ", ".join(f"{n} bigint" for n in names))
+        row = ends.sparkSession.createDataFrame(pa.table({n: [v] for n, v in zip(names, (limits + [0] * TRIES)[:TRIES], strict=True)}))
         reached = ends.crossJoin(F.broadcast(row)).selectExpr(*[f"max(if(end <= {n}, end, null))" for n in names]).first()
         for c, end in zip(cuts, reached, strict=False):
             c.append(max(c[-1], end or 0))

@@ -22,6 +22,7 @@ from camadas.llm import (
     token_store,
     vector_neighbours,
 )
+from camadas.llm.shared import materialized
 
 WORDS = ["sol", "mar", "rio", "lua", "céu", "flor", "vento", "Pedra", "noite", "areia", "campo", "ponte"]
 
@@ -72,6 +73,13 @@ def test_shards_minimise_the_largest(docs, rows, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_shards_need_no_python_workers(spark, docs, monkeypatch):
+    expected = {(r.doc_id, r.shard, r.slot) for r in sharding.assign_shards(docs, 4).collect()}
+    table = materialized(docs)
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
+    assert {(r.doc_id, r.shard, r.slot) for r in sharding.assign_shards(table, 4).collect()} == expected
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     got = mixing.training_positions(docs).collect()
     total = sum(r.size for r in got)
