@@ -17,6 +17,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 
 BLOCK = 1024
 MAGIC = b"IDR1"
@@ -27,37 +28,43 @@ _LOW32 = _U(0xFFFFFFFF)
 
 
 class _Mixer:
-    """The adaptive state of all blocks: one lane per block."""
+    """The adaptive state of all blocks: one lane per block, for order 2 and order 1."""
 
     def __init__(self, lanes: int) -> None:
-        self.row = np.arange(lanes) << SLOTS
-        self.cell = np.arange(lanes) * 4
+        both = np.arange(2 * lanes).reshape(2, lanes)
+        self.row, self.cell = both << SLOTS, both * 4
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.tables = [np.full(lanes << SLOTS, -4, np.int64) for _ in range(2)]
-        self.hits = [np.tile(np.array([1, 3, 6, 12], np.int64), lanes) for _ in range(2)]
-        self.seen = [np.tile(np.array([8, 8, 9, 14], np.int64), lanes) for _ in range(2)]
+        self.contexts = np.zeros((2, lanes), np.int64)
+        # The id last seen after each context and, in two bits, how often it has held.
+        self.table = np.full(2 * lanes << SLOTS, -4, np.int32)
+        # How many predictions were made and, in the lower 16 bits, how many held.
+        self.tallies = np.tile(np.array([8, 8, 9, 14]) << 16 | np.array([1, 3, 6, 12]), 2 * lanes)
 
-    def predict(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids foreseen by order 2 and order 1, and the share of TOTAL each gets."""
-        mask = (1 << SLOTS) - 1
-        contexts = ((self.last * 40503 + self.before * 30011) >> 3 & mask, self.last * 40503 >> 4 & mask)
-        self.at = [self.row + c for c in contexts]
-        packed = [t[a] for t, a in zip(self.tables, self.at, strict=True)]
-        self.trust = [p & 3 for p in packed]
-        self.counts = [self.cell + k for k in self.trust]
-        self.guess = [p >> 2 for p in packed]
+        latest = self.last * 40503
+        np.right_shift(latest + self.before * 30011, 3, out=self.contexts[0])
+        np.right_shift(latest, 4, out=self.contexts[1])
+        self.at = (self.contexts & (1 << SLOTS) - 1) + self.row
+        packed = self.table.take(self.at)
+        self.trust, self.guess = packed & 3, packed >> 2
+        self.counts = self.cell + self.trust
+        self.tally = self.tallies.take(self.counts)
+        # Products stay below 2 ** 53, so quotients of doubles cut to integers are exact, and faster.
+        held, made = self.tally & 0xFFFF, self.tally >> 16
+        known = self.guess >= 0
         left = (1 << TOTAL) - (1 << ORDER0 + 1)
-        first = left * self.hits[0][self.counts[0]] // self.seen[0][self.counts[0]] * (self.guess[0] >= 0)
-        second = (left - first) * self.hits[1][self.counts[1]] // self.seen[1][self.counts[1]]
-        return self.guess, [first, second * ((self.guess[1] >= 0) & (self.guess[1] != self.guess[0]))]
-
-    def learn(self, symbol: np.ndarray) -> None:
-        for o in range(2):
-            held = self.guess[o] == symbol
-            self.hits[o][self.counts[o]] += held
-            self.seen[o][self.counts[o]] += 1
-            self.tables[o][self.at[o]] = symbol << 2 | np.minimum(self.trust[o] + 1, 3) * held
+        first = (held[0] * left / made[0]).astype(np.int64) * known[0]
+        second = (held[1] * (left - first) / made[1]).astype(np.int64)
+        return self.guess, first, second * (known[1] & (self.guess[1] != self.guess[0]))
+
+    def learn(self, symbol: np.ndarray) -> np.ndarray:
+        """Take in the ids that came; tells which predictions held."""
+        held = self.guess == symbol
+        self.tallies[self.counts] = self.tally + held + (1 << 16)
+        self.table[self.at] = (symbol << 2) + np.minimum(self.trust + 1, 3) * held
         self.before, self.last = self.last, symbol
+        return held
 
 
 def _order0(counts: np.ndarray) -> np.ndarray:
@@ -75,8 +82,8 @@ def encode(ids: np.ndarray) -> bytes:
     ids = np.ascontiguousarray(ids, "<u4")
     if not len(ids):
         return MAGIC + struct.pack("<QII", 0, BLOCK, 0)
-    alphabet, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    frequency = _order0(counts)
+    symbols, alphabet = pd.factorize(ids, sort=True)
+    frequency = _order0(np.bincount(symbols))
     cumulative = np.concatenate(([0], np.cumsum(frequency)))
     lanes = -(-len(ids) // BLOCK)
     steps = np.zeros(lanes * BLOCK, np.int64)
@@ -86,26 +93,28 @@ def encode(ids: np.ndarray) -> bytes:
     words, filled, lane = np.zeros((lanes, len(steps) + 3), _U), np.zeros(lanes, np.int64), np.arange(lanes)
     mixer = _Mixer(lanes)
     for symbol in steps:
-        (a, b), (wa, wb) = mixer.predict()
-        rest = (1 << TOTAL) - wa - wb
-        start, end = cumulative[symbol] * rest >> ORDER0, cumulative[symbol + 1] * rest >> ORDER0
-        by_a, by_b = (symbol == a) & (wa > 0), (symbol == b) & (wb > 0)
-        begin = np.where(by_a, 0, np.where(by_b, wa, wa + wb + start)).astype(_U)
-        width = np.where(by_a, wa, np.where(by_b, wb, end - start)).astype(_U)
-        mixer.learn(symbol)
+        _, wa, wb = mixer.predict()
+        by_a, by_b = mixer.learn(symbol)
+        both = wa + wb
+        rest = (1 << TOTAL) - both
+        start, end = cumulative.take(symbol) * rest >> ORDER0, cumulative.take(symbol + 1) * rest >> ORDER0
+        begin = np.where(by_a, 0, np.where(by_b, wa, both + start)).view(_U)
+        width = np.where(by_a, wa, np.where(by_b, wb, end - start)).view(_U)
         span >>= _U(TOTAL)
         moved = low + begin * span
-        over = np.flatnonzero(moved < low)
-        words[over, filled[over]] += _U(1)  # column 0 stays free: a carry goes to the word before
+        over = (moved < low).nonzero()[0]
+        if len(over):
+            words[over, filled[over]] += _U(1)  # column 0 stays free: a carry goes to the word before
         low, span = moved, span * width
-        full = np.flatnonzero(span <= _LOW32)
+        full = (span <= _LOW32).nonzero()[0]
         filled[full] += 1
-        words[lane[full], filled[full]] = low[full] >> _U(32)
+        words[full, filled[full]] = low[full] >> _U(32)
         low[full] <<= _U(32)
         span[full] <<= _U(32)
     for half in (low >> _U(32), low & _LOW32):
         filled += 1
         words[lane, filled] = half
+    words = words[:, : filled.max() + 1]
     for k in range(words.shape[1] - 1, 0, -1):
         words[:, k - 1] += words[:, k] >> _U(32)
     keep = np.arange(words.shape[1]) <= filled[:, None]
@@ -133,30 +142,30 @@ def decode(data: bytes) -> np.ndarray:
     alphabet, frequency, filled, sums = parts
     stream = np.concatenate((np.frombuffer(data, "<u4", offset=at), np.zeros(4, "<u4"))).astype(_U)
     cumulative = np.concatenate(([0], np.cumsum(frequency, dtype=np.int64)))
-    symbol_at = np.repeat(np.arange(distinct), frequency)
+    symbol_at = np.repeat(np.arange(distinct, dtype=np.int32), frequency)
     place = np.cumsum(filled, dtype=np.int64) - filled
     code, span = stream[place] << _U(32) | stream[place + 1], np.full(lanes, 0xFFFFFFFFFFFFFFFF, _U)
     place += 2
-    out = np.zeros((min(block, total), lanes), np.int64)
+    out = np.zeros((min(block, total), lanes), np.int32)
     mixer = _Mixer(lanes)
     for step in range(len(out)):
-        (a, b), (wa, wb) = mixer.predict()
-        rest = (1 << TOTAL) - wa - wb
+        (a, b), wa, wb = mixer.predict()
+        both = wa + wb
+        rest = (1 << TOTAL) - both
         span >>= _U(TOTAL)
-        value = np.minimum(code // span, _U((1 << TOTAL) - 1)).astype(np.int64)
-        by_a, by_b = value < wa, (value >= wa) & (value < wa + wb)
-        beyond = np.maximum(value - wa - wb, 0)
-        slot = -(-(beyond + 1 << ORDER0) // rest) - 1
-        plain = symbol_at[np.minimum(slot, len(symbol_at) - 1)]
-        symbol = np.where(by_a, a, np.where(by_b, b, plain))
-        start, end = cumulative[plain] * rest >> ORDER0, cumulative[plain + 1] * rest >> ORDER0
-        begin = np.where(by_a, 0, np.where(by_b, wa, wa + wb + start)).astype(_U)
-        width = np.where(by_a, wa, np.where(by_b, wb, end - start)).astype(_U)
+        value = np.minimum(code // span, _U((1 << TOTAL) - 1)).view(np.int64)
+        by_a, plainly = value < wa, value >= both
+        slot = np.ceil((np.maximum(value - both, 0) + 1 << ORDER0) / rest).astype(np.int64) - 1
+        plain = symbol_at.take(slot, mode="clip")
+        symbol = np.where(plainly, plain, np.where(by_a, a, b)).astype(np.int64)
+        start, end = cumulative.take(plain) * rest >> ORDER0, cumulative.take(plain + 1) * rest >> ORDER0
+        begin = np.where(plainly, both + start, np.where(by_a, 0, wa)).view(_U)
+        width = np.where(plainly, end - start, np.where(by_a, wa, wb)).view(_U)
         mixer.learn(symbol)
         out[step] = symbol
         code -= begin * span
         span *= width
-        full = np.flatnonzero(span <= _LOW32)
+        full = (span <= _LOW32).nonzero()[0]
         code[full] = code[full] << _U(32) | stream[np.minimum(place[full], len(stream) - 1)]
         span[full] <<= _U(32)
         place[full] += 1

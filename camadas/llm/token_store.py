@@ -6,14 +6,18 @@ the format of ``range_coder``, beside the documents' ids and lengths. Segments
 are written and read through Spark, so a store lies wherever Spark can write.
 
 A tokenizer that drops white space treats each stretch between blanks by
-itself, so every distinct stretch is tokenized once per task.
+itself, and most also part a word from the punctuation after it. Arrow finds the
+distinct pieces of a text, and each is tokenized once per task.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -27,57 +31,120 @@ from pyspark.sql import functions as F
 from camadas.llm.range_coder import decode, encode
 from camadas.llm.shared import give_back_memory
 
-#: Ids in a segment, about: what one task holds in memory at a time.
-SEGMENT = 1_000_000
-#: Distinct stretches that a task remembers.
+#: Ids in a segment, about: what one task holds in memory at a time. The coder is faster on long segments.
+SEGMENT = 3_000_000
+#: Distinct pieces that a task remembers.
 MEMORY = 300_000
-#: Stretches tokenized at a time; the tokenizer's results take far more room than their ids.
+#: Pieces tokenized at a time; the tokenizer's results take far more room than their ids.
 BATCH = 10_000
+#: Words that the tokenizer gets as one text: a call costs more than a word, and long texts cost more than their share.
+JOINED = 16
 SCHEMA = "part int, place int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
 
 
-class _Vocabulary:
-    """Ids of stretches of text, tokenized when first met."""
+class _Tokenizer:
+    """A tokenizer, and where its texts can be cut without changing their ids."""
 
-    def __init__(self, definition: str, end_id: int) -> None:
+    def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         # Spark runs a task per core: threads of the tokenizer would only add memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.blank, self.letter, self.mark = (np.zeros(256, bool) for _ in range(3))
+        self.blank[list(b" \n")] = self.letter[list(string.ascii_letters.encode())] = True
+        self.mark[[ord(c) for c in string.punctuation if c != "'" and self._parts_words(c)]] = True
+        # Where every byte has a token and the last one of each word is marked, words can be told apart by their ids.
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.closing = None
+        if suffix and '"ByteLevel"' in definition and not any(t.isalpha() for t in self.added):
+            vocabulary = self.tokenizer.get_vocab()
+            self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.closing[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _parts_words(self, mark: str) -> bool:
+        """Whether a word always ends before this punctuation mark."""
+        split = self.tokenizer.pre_tokenizer and self.tokenizer.pre_tokenizer.pre_tokenize_str
+        return bool(split) and all(any(at == 1 for _, (at, _) in split(f"a{mark}{after}")) for after in ("", "a", "1", mark))
+
+    def pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of all texts in a row, and how many come before the end of each text."""
+        _, ends, data = texts.buffers()
+        ends = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        first = self.blank[data]
+        if not any(pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py() for token in self.added):
+            first[1:] |= self.letter[data[:-1]] & self.mark[data[1:]]
+        first = np.append(first, True)
+        first[ends] = True
+        starts = np.flatnonzero(first)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
+        return pieces.dictionary_encode(), np.searchsorted(starts, ends[1:])
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and their numbers."""
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), BATCH):
+            coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + BATCH], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+            ids.append(np.fromiter(chain.from_iterable(coded), np.uint32, sizes[-1].sum()))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def encode(self, pieces: list[str]) -> tuple[list[str], pa.ListArray]:
+        """The ids of distinct pieces, which come back in another order."""
+        words = [p for p in pieces if p.strip(" \n").isalpha()] if self.closing is not None else []
+        whole = len(words) // JOINED * JOINED
+        groups = [words[at : at + JOINED] for at in range(0, whole, JOINED)]
+        ids, sizes = self._encode_each([" ".join(g) for g in groups])
+        if groups:
+            closing = self.closing[ids]
+            # A group in which some word has several closing ids is tokenized word by word.
+            told = np.add.reduceat(closing, np.cumsum(sizes) - sizes, dtype=np.int64) == JOINED
+            inside = np.repeat(told, sizes)
+            ids, sizes = ids[inside], np.diff(np.flatnonzero(closing[inside]), prepend=-1)
+            groups = [g for g, t in zip(groups, told.tolist(), strict=True) if t]
+        told_apart = list(chain.from_iterable(groups))
+        rest = list(set(pieces).difference(told_apart))
+        more, their_sizes = self._encode_each(rest)
+        offsets = np.cumsum(np.concatenate([[0], sizes, their_sizes])).astype(np.int32)
+        return told_apart + rest, pa.ListArray.from_arrays(offsets, np.concatenate([ids, more]))
+
+
+@lru_cache(maxsize=1)
+def _loaded(definition: str) -> _Tokenizer:
+    """Spark reuses its Python workers, so each loads a tokenizer once, not for every task."""
+    return _Tokenizer(definition)
+
+
+class _Vocabulary:
+    """Ids of pieces of text, tokenized when first met."""
+
+    def __init__(self, definition: str, end_id: int) -> None:
+        self.tokenizer, self.end_id = _loaded(definition), end_id
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[str | None, int] = {None: 0}
-        self.ids, self.sizes = [np.array([self.end_id], np.uint32)], [np.array([1])]
+        self.coded = pa.array([[self.end_id]], pa.list_(pa.uint32()))
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed with the end id, and their numbers."""
         if len(self.known) > MEMORY:
             self.clear()
-        stretches: list[str | None] = []
-        counts = []
-        for text in texts:
-            found = (text or "").replace("\n", " ").split(" ")
-            found.append(None)
-            stretches += found
-            counts.append(len(found))
-        new = [s for s in set(stretches) if s not in self.known]
+        pieces, upto = self.tokenizer.pieces(pc.fill_null(texts, "").cast(pa.large_string()))
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [p for p in distinct if p not in self.known]
         if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            for at in range(0, len(new), BATCH):
-                coded = [e.ids for e in self.tokenizer.encode_batch_fast(new[at : at + BATCH], add_special_tokens=False)]
-                self.sizes.append(np.fromiter(map(len, coded), np.int64, len(coded)))
-                self.ids.append(np.fromiter(chain.from_iterable(coded), np.uint32, self.sizes[-1].sum()))
-            self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
-        which = np.fromiter(map(self.known.__getitem__, stretches), np.int64, len(stretches))
-        sizes = self.sizes[0]
-        own = sizes[which]
-        ends = np.cumsum(own)
-        starts = np.cumsum(sizes) - sizes
-        at = np.repeat(starts[which] - ends + own, own) + np.arange(ends[-1] if len(ends) else 0)
-        upto = np.concatenate(([0], ends))[np.cumsum([0, *counts])]
-        return self.ids[0][at], np.diff(upto)
+            new, coded = self.tokenizer.encode(new)
+            self.known.update(zip(new, range(len(self.coded), len(self.coded) + len(new)), strict=True))
+            self.coded = pa.concat_arrays([self.coded, coded])
+        which = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        which = np.insert(which, upto, self.known[None])
+        ends = np.cumsum(self.coded.value_lengths().to_numpy()[which])[upto + np.arange(len(upto))]
+        return self.coded.take(pa.array(which)).flatten().to_numpy(), np.diff(ends, prepend=0)
 
 
 def write_tokens(
@@ -112,7 +179,7 @@ def write_tokens(
             changes = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // (SEGMENT // 2))) + 1
             for first, last in pairwise([0, *changes.tolist(), batch.num_rows]):
                 part = batch.slice(first, last - first)
-                ids, lengths = vocabulary.encode(part["text"].to_pylist())
+                ids, lengths = vocabulary.encode(part["text"])
                 waiting.append((part["doc_id"].to_pylist(), lengths, ids))
                 if sum(len(w[2]) for w in waiting) >= SEGMENT:
                     yield closed()

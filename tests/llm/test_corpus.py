@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from camadas.llm import (
@@ -257,6 +258,31 @@ def test_tokens_round_trip(docs, rows, empty, spark, tmp_path):
     assert token_store.read_tokens(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_pieces_get_the_ids_of_whole_texts():
+    from os import environ
+
+    from tokenizers import Tokenizer
+
+    with open(f"{environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        definition = file.read()
+    words = [f"{a}{b}" for a in ("north", "Straße", "né", "слово", "J\u030c", "İs", "東京") for b in ("", "ern", "ли", ",", ".»", "—,", "'s", "'re,", "-2.5")]
+    # Texts made up for the test.
+    texts = [
+        " ".join(words), "\n".join(words[::-1]), None, "", " ", "\n\n", "a\tb\u00a0c,\u2003d.", "(see: [it's] 'tis,'s) U.S. e.g.,x",
+        "x" * 300 + "," * 300, " ".join(f"w{chr(97 + i % 26)}{'o' * (i // 26)}" for i in range(100)),
+    ]
+    marked = ["an <|endoftext|>, end<|startoftext|>.", *texts]
+    expected = Tokenizer.from_str(definition)
+    for some in (texts, marked, texts[2:6], [None], []):
+        for column in (pa.array(some, pa.string()), pa.array(["skipped, ", *some], pa.string())[1:]):
+            ids, lengths = token_store._Vocabulary(definition, 2).encode(column)
+            coded = [[*expected.encode(t or "", add_special_tokens=False).ids, 2] for t in some]
+            assert ids.tolist() == sum(coded, []) and lengths.tolist() == [len(c) for c in coded]
+    vocabulary = token_store._Vocabulary(definition, 2)
+    vocabulary.encode(pa.array(["the word, the word. the word; the word"]))
+    assert sorted(p for p in vocabulary.known if p) == [" the", " word", ",", ".", ";", "the"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 1025, 9000])
 def test_range_coder(n):
     for ids in (np.zeros(n, int), np.random.default_rng(n).integers(0, 1 << 32, n), np.resize([5, 5, 9, 70000], n)):
