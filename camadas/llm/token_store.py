@@ -35,8 +35,8 @@ from camadas.llm.shared import give_back_memory
 SEGMENT = 3_000_000
 #: Distinct pieces that a task remembers.
 MEMORY = 300_000
-#: Pieces tokenized at a time; the tokenizer's results take far more room than their ids.
-BATCH = 10_000
+#: Texts tokenized at a time; the tokenizer's results take far more room than their ids.
+BATCH = 500
 #: Words that the tokenizer gets as one text: a call costs more than a word, and long texts cost more than their share.
 JOINED = 16
 SCHEMA = "part int, place int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
@@ -176,7 +176,7 @@ def write_tokens(
 
         for batch in batches:
             size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-            changes = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // (SEGMENT // 2))) + 1
+            changes = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // SEGMENT)) + 1
             for first, last in pairwise([0, *changes.tolist(), batch.num_rows]):
                 part = batch.slice(first, last - first)
                 ids, lengths = vocabulary.encode(part["text"])
