@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from camadas.operators import erasure
 from camadas.operators.erasure import create_erasable, erase
 from camadas.plans import people
 
@@ -79,3 +80,18 @@ def test_partition_left_empty(spark):
     assert erase(spark, "t_erase.few", spark.range(3), "id", "t_erase.log_few") == 3
     assert spark.table("t_erase.few").count() == 0
     assert erase(spark, "t_erase.few", spark.range(3), "id", "t_erase.log_few") == 0
+
+
+def test_erasing_moves_the_keys_and_not_the_rows(spark, monkeypatch):
+    plans, write = [], erasure._write
+    monkeypatch.setattr(erasure, "_write", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, *a))
+    rows = spark.createDataFrame([(i % 50 if i % 7 else None, f"v{i}") for i in range(400)], "id long, v string")
+    create_erasable(rows.union(rows), "t_erase.moved", "id", parts=16)
+    left = rows.union(rows).where("id is null or id not in (3, 11)")
+    for key in (3, 11):  # the second one reads what the first has written
+        keys = spark.createDataFrame([(key,), (key,), (None,)], "id long")
+        assert erase(spark, "t_erase.moved", keys, "id", "t_erase.log_moved") == rows.where(F.col("id") == key).count() * 2
+    assert sorted(map(str, spark.table("t_erase.moved").select("id", "v").collect())) == sorted(map(str, left.collect()))
+    assert len(plans) == 3
+    for plan in plans[1:]:
+        assert "hashpartitioning(_erased" in plan and "hashpartitioning(id" not in plan and "hashpartitioning(_part" not in plan
