job_postings_dependencies: count the pairs of one column at a time

Symptom: job_postings_dependencies spilled 1454 MB to disk over 2.04 million postings (64 MB), with 4 tasks in 4 GB.
Evidence: Each task held every different pair of values of all 105 pairs of columns at once, several KB for each row it read.
Fix: A task now counts the pairs of one column with the later ones, so what it holds grows with the number of columns and no longer with its square. The table is read once per column, with only the columns needed.
Effect: at 1 GB of input CPU 1006 -> 818 s, shuffle 3.72 -> 3.72 GB, spill 1.19 -> 0.00 GB, read 0.06 -> 0.54 GB, longest task 79 -> 11 s, peak JVM execution memory of a task 973 -> 403 MB; at 6 GB of input CPU 6004 -> 3813 s, shuffle 18.91 -> 20.36 GB, spill 11.26 -> 3.12 GB, read 0.36 -> 3.26 GB, longest task 316 -> 66 s, peak JVM execution memory of a task 3490 -> 973 MB; with hot keys, at 1 GB of input CPU 948 -> 788 s, shuffle 3.86 -> 3.63 GB, spill 0.68 -> 0.00 GB, read 0.06 -> 0.54 GB, longest task 82 -> 10 s, peak JVM execution memory of a task 940 -> 403 MB.

@@ -5,6 +5,7 @@ block nothing; only :func:`check_contract` raises, because it gates writes."""
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -180,17 +181,23 @@ def column_dependencies(df: DataFrame) -> DataFrame:
     determinant value those with its most frequent dependent value can stay.
     Each pair of columns is counted once for both directions, over digests of
     the values, and counts combine before every shuffle, so neither long texts
-    nor frequent values weigh on a task.
+    nor frequent values weigh on a task. A task counts the pairs of one column
+    only, since it holds each different pair that it meets: ``df`` is read once
+    per column.
 
     Columns: determinant, dependent, n_exceptions.
     """
     names = df.columns
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
     hashed = df.select(*[_digest(df, c).alias(f"_{i}") for i, c in enumerate(names)])
-    cells = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"_{i}").alias("a"), F.col(f"_{j}").alias("b")) for i, j in pairs
-    ])
-    counts = hashed.select(F.inline(cells)).groupBy("i", "j", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+    def pairs_of(i: int) -> DataFrame:
+        later = range(i + 1, len(names))
+        cells = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"_{i}").alias("a"), F.col(f"_{j}").alias("b")) for j in later]
+        return hashed.select(F.inline(F.array(*cells)))
+
+    met = reduce(DataFrame.unionAll, map(pairs_of, range(len(names) - 1)))
+    counts = met.groupBy("i", "j", "a", "b").agg(F.count(F.lit(1)).alias("n"))
     both = F.array(
         F.struct(F.col("i").alias("x"), F.col("j").alias("y"), F.col("a").alias("v")),
         F.struct(F.col("j").alias("x"), F.col("i").alias("y"), F.col("b").alias("v")),

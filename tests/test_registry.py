@@ -43,3 +43,10 @@ def test_dependencies_match_brute_force(spark):
     assert {(r[0], r[1]): r[2] for r in column_dependencies(df).collect()} == want
     assert {(r[0], r[1]): r[2] for r in column_dependencies(df.union(df)).collect()} == {k: 2 * n for k, n in want.items()}
     assert [r[2] for r in column_dependencies(df.limit(0)).collect()] == [0] * 6
+
+
+def test_a_row_meets_the_pairs_of_one_column_at_a_time(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4, 5)], "a int, b int, c int, d int, e int")
+    plan = column_dependencies(df)._jdf.queryExecution().analyzed().toString()
+    made = [line.count("struct(i,") for line in plan.splitlines() if "Generate inline(array(" in line and "struct(i," in line]
+    assert sorted(made) == [1, 2, 3, 4]
