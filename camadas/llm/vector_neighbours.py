op7_vectors: name each link of a dense group once, not from both ends

Symptom: With one large group of near copies, the task that compares the group took 1.6 to 1.9 s in op7_vectors where the median task took 0.1 s.
Evidence: The group meets in one cell, and its links, about the square of its size, were written out by both of their ends, then hashed and shuffled twice over, in each round.
Fix: A comparison names a link by its smaller end only. The other direction is added after the links of all cells are merged, when they are spread over all tasks. Neighbours that are no links are named as before.
Effect: at 0.6 GB of input CPU 720 -> 716 s, shuffle 2.75 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 10025 -> 9915 s, shuffle 59.88 -> 56.34 GB, spill 6.75 -> 3.80 GB, read 10.69 -> 10.69 GB, longest task 86 -> 54 s, peak JVM execution memory of a task 2156 -> 1216 MB; with hot keys, at 0.6 GB of input CPU 4780 -> 3223 s, shuffle 31.04 -> 20.34 GB, spill 18.29 -> 7.30 GB, read 6.45 -> 6.45 GB, longest task 109 -> 52 s, peak JVM execution memory of a task 3022 -> 2217 MB.

@@ -39,7 +39,11 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def _compare(visits: DataFrame, neighbours: int, least: float) -> DataFrame:
-    """visits(cell, node, vector) -> node, other, cosine within each cell."""
+    """visits(cell, node, vector) -> node, other, cosine within each cell.
+
+    A link is named once, by its smaller end: a dense group has about the
+    square of its size of them, all in one task.
+    """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in stream_groups(batches, ["cell"]):
@@ -51,13 +55,21 @@ def _compare(visits: DataFrame, neighbours: int, least: float) -> DataFrame:
                 mine = np.arange(len(cosine))
                 cosine[mine, start + mine] = -2
                 floor = np.minimum(np.partition(cosine, -k, 1)[:, -k], least)
-                a, b = np.nonzero((cosine >= floor[:, None]) & (cosine > -2))
+                named = (cosine < least) | (nodes[start + mine][:, None] < nodes)
+                a, b = np.nonzero((cosine >= floor[:, None]) & (cosine > -2) & named)
                 yield pd.DataFrame({"node": nodes[start + a], "other": nodes[b], "cosine": cosine[a, b]})
 
     dealt = visits.repartition("cell").sortWithinPartitions("cell")
     return dealt.mapInPandas(search, "node bigint, other bigint, cosine double")
 
 
+def _both_ways(found: DataFrame, least: float) -> DataFrame:
+    """found(node, other, cosine), links by their smaller end -> the same with links from either end."""
+    as_is = F.struct("node", "other", "cosine")
+    back = F.struct(F.col("other").alias("node"), F.col("node").alias("other"), "cosine")
+    return found.select(F.inline(F.when(F.col("cosine") >= least, F.array(as_is, back)).otherwise(F.array(as_is))))
+
+
 def _in_cells(nodes: DataFrame, seed: int) -> DataFrame:
     """nodes(node, family, vector, planes) -> node, cell."""
 
@@ -91,7 +103,9 @@ def _descend(nodes: DataFrame, seed: int, least: float, neighbours: int, rounds:
             places = cells.select(F.col("node").alias("other"), "cell")
             visits = cells.unionByName(graph.join(places, "other").select("node", "cell")).distinct()
         met = _compare(visits.join(nodes.select("node", "vector"), "node"), neighbours, least)
-        both = (met if graph is None else met.unionByName(graph)).groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
+        if graph is not None:
+            met = met.unionByName(graph.where((F.col("cosine") < least) | (F.col("node") < F.col("other"))))
+        both = _both_ways(met.groupBy("node", "other").agg(F.max("cosine").alias("cosine")), least)
         nearest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "other"))
         graph = materialized(
             both.withColumn("nearest", nearest).where((F.col("nearest") <= neighbours) | (F.col("cosine") >= least)).drop("nearest")

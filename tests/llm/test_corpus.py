@@ -241,6 +241,19 @@ def test_a_dense_group_hides_no_lost_pairs(spark, monkeypatch, options):
     assert all(got[i] == 399 for i in range(400, 800))
 
 
+def test_a_dense_cell_names_each_link_once(spark):
+    r = np.random.default_rng(7)
+    x = np.vstack([np.ones(16) + r.standard_normal((30, 16)) * 0.01, r.standard_normal((5, 16))])
+    visits = spark.createDataFrame([(1, i, v.tolist()) for i, v in enumerate(x)], "cell long, node long, vector array<double>")
+    found = vector_neighbours._compare(visits, 4, 0.98)
+    links = {(r.node, r.other) for r in found.where("cosine >= 0.98").collect()}
+    assert links == {(a, b) for a in range(30) for b in range(a + 1, 30)}
+    assert found.where("cosine >= 0.98").count() == len(links)
+    ways = vector_neighbours._both_ways(found, 0.98)
+    assert {(r.node, r.other) for r in ways.where("cosine >= 0.98").collect()} == links | {(b, a) for a, b in links}
+    assert ways.where("cosine < 0.98").groupBy("node").count().where("count >= 4").count() == 5
+
+
 def test_tokens_round_trip(docs, rows, empty, spark, tmp_path):
     from os import environ
 
